@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.session import materialize
+
 # Rows per window partition of a hot key; larger keys are split into chunks.
 DEFAULT_ROWS_PER_CHUNK = 250_000
 
@@ -85,25 +87,25 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk: int) -> DataFrame:
     """Add ``_chunk``: 0 for cold keys, an equal-time-span slice for hot keys."""
     t = _numeric(df, order[0])
-    base = df.withColumn("_t", t)
+    base = df.withColumn("__t", t)
     stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_t0"), F.max("_t").alias("_t1")
+        F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__t0"), F.max("__t").alias("__t1")
     )
-    nchunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk))
-    hot = stats.where(F.col("_n") > F.lit(rows_per_chunk)).select(
+    nchunks = F.ceil(F.col("__n") / F.lit(rows_per_chunk))
+    hot = stats.where(F.col("__n") > F.lit(rows_per_chunk)).select(
         *keys,
-        "_t0",
-        nchunks.alias("_k"),
-        ((F.col("_t1") - F.col("_t0")) / nchunks).alias("_w"),
+        "__t0",
+        nchunks.alias("__k"),
+        ((F.col("__t1") - F.col("__t0")) / nchunks).alias("__w"),
     )
     chunk = F.least(
-        F.floor((F.col("_t") - F.col("_t0")) / F.col("_w")), F.col("_k") - F.lit(1)
+        F.floor((F.col("__t") - F.col("__t0")) / F.col("__w")), F.col("__k") - F.lit(1)
     )
     return (
         base.join(hot, keys, "left")
-        .withColumn("_chunk", F.coalesce(F.when(F.col("_w") > 0, chunk), F.lit(0)).cast("bigint"))
-        .withColumn("_hot", F.col("_k").isNotNull())
-        .drop("_t", "_t0", "_k", "_w")
+        .withColumn("__chunk", F.coalesce(F.when(F.col("__w") > 0, chunk), F.lit(0)).cast("bigint"))
+        .withColumn("__hot", F.col("__k").isNotNull())
+        .drop("__t", "__t0", "__k", "__w")
     )
 
 
@@ -122,43 +124,44 @@ def running(
     """
     keys = list(keys)
     order = list(order)
+    df = materialize(df)
     no_keys = not keys
     if no_keys:
-        df = df.withColumn("_g", F.lit(0))
-        keys = ["_g"]
+        df = df.withColumn("__g", F.lit(0))
+        keys = ["__g"]
     chunked = _with_chunks(df, keys, order, rows_per_chunk)
     ordering = [F.col(c) for c in order]
-    local_w = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
+    local_w = Window.partitionBy(*keys, "__chunk").orderBy(*ordering)
     inclusive = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     exclusive = local_w.rowsBetween(Window.unboundedPreceding, -1)
 
     scanned = chunked
     for a in aggs:
         w = exclusive if a.exclusive else inclusive
-        scanned = scanned.withColumn(f"_local_{a.name}", _window_value(a.kind, a.expr, w))
+        scanned = scanned.withColumn(f"__local_{a.name}", _window_value(a.kind, a.expr, w))
 
     # Per-chunk totals of hot keys, folded over earlier chunks into a carry-in.
     order_struct = F.struct(*ordering)
     totals = []
     for a in aggs:
         if a.kind == "first":
-            totals.append(F.min_by(a.expr, order_struct).alias(f"_tot_{a.name}"))
+            totals.append(F.min_by(a.expr, order_struct).alias(f"__tot_{a.name}"))
         else:
-            totals.append(getattr(F, a.kind)(a.expr).alias(f"_tot_{a.name}"))
-    per_chunk = chunked.where(F.col("_hot")).groupBy(*keys, "_chunk").agg(*totals)
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+            totals.append(getattr(F, a.kind)(a.expr).alias(f"__tot_{a.name}"))
+    per_chunk = chunked.where(F.col("__hot")).groupBy(*keys, "__chunk").agg(*totals)
+    earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
         *keys,
-        "_chunk",
-        *[_window_value(a.kind, F.col(f"_tot_{a.name}"), earlier).alias(f"_carry_{a.name}") for a in aggs],
+        "__chunk",
+        *[_window_value(a.kind, F.col(f"__tot_{a.name}"), earlier).alias(f"__carry_{a.name}") for a in aggs],
     )
 
-    out = scanned.join(carry, [*keys, "_chunk"], "left")
+    out = scanned.join(carry, [*keys, "__chunk"], "left")
     for a in aggs:
-        out = out.withColumn(a.name, _combine(a.kind, F.col(f"_carry_{a.name}"), F.col(f"_local_{a.name}")))
-    drop = ["_chunk", "_hot"] + [f"_local_{a.name}" for a in aggs] + [f"_carry_{a.name}" for a in aggs]
+        out = out.withColumn(a.name, _combine(a.kind, F.col(f"__carry_{a.name}"), F.col(f"__local_{a.name}")))
+    drop = ["__chunk", "__hot"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
     if no_keys:
-        drop.append("_g")
+        drop.append("__g")
     return out.drop(*drop)
 
 
@@ -186,15 +189,15 @@ def row_frames(
     keys = list(keys)
     block = max(int(rows_per_chunk), preceding + 1)
     numbered = running(df, keys, order, [Agg(row_number, "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
-    numbered = numbered.withColumn("_block", F.floor((F.col(row_number) - 1) / block).cast("bigint"))
-    numbered = numbered.withColumn("_halo", F.lit(False))
+    numbered = numbered.withColumn("__block", F.floor((F.col(row_number) - 1) / block).cast("bigint"))
+    numbered = numbered.withColumn("__halo", F.lit(False))
     if preceding > 0:
         tail = numbered.where(F.pmod(F.col(row_number) - 1, F.lit(block)) >= block - preceding)
-        halo = tail.withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True))
+        halo = tail.withColumn("__block", F.col("__block") + 1).withColumn("__halo", F.lit(True))
         numbered = numbered.unionByName(halo)
-    ordered = Window.partitionBy(*keys, "_block").orderBy(row_number)
+    ordered = Window.partitionBy(*keys, "__block").orderBy(row_number)
     frame = ordered.rowsBetween(-preceding, Window.currentRow)
     out = numbered
     for name, fn in columns.items():
         out = out.withColumn(name, fn(frame, ordered))
-    return out.where(~F.col("_halo")).drop("_block", "_halo")
+    return out.where(~F.col("__halo")).drop("__block", "__halo")

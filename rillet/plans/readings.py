@@ -79,3 +79,299 @@ def retract_changelog_count_avg(spark: SparkSession, tables_dir: str) -> DataFra
     """Retract/add changelog of per-sensor count and mean temperature."""
     out = run.retract_changelog(readings(spark, tables_dir), "id", ARRIVAL, "temp")
     return out.select("id", "step", "is_add", "ct", "avg_temp")
+
+
+def top2_temps(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """For each sensor, its ``n`` highest non-NaN temperatures with ranks 1..n.
+
+    ``row_number`` over a descending temperature with a ``rank <= n`` filter is
+    planned as a window group limit, so each task keeps only ``n`` rows per
+    sensor before the shuffle and a hot sensor costs no more than a cold one.
+    """
+    from pyspark.sql import Window
+
+    r = readings(spark, tables_dir).where(~F.isnan("temp"))
+    w = Window.partitionBy("id").orderBy(F.col("temp").desc())
+    return r.select("id", "temp", F.row_number().over(w).alias("rank")).where(F.col("rank") <= n).select(
+        "id", F.col("rank").cast("int"), "temp"
+    )
+
+
+def temp_jump_alert(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Readings whose temperature jumps by more than ``threshold`` from the sensor's previous one."""
+    from rillet.operators.alerts import jump_alert
+
+    out = jump_alert(readings(spark, tables_dir), ["id"], "temp", ARRIVAL, threshold)
+    return out.select("feed", "msg_offset", "id", "previous", "current")
+
+
+def _millis(ts):
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us - F.pmod(us, F.lit(1000)))
+
+
+def delayed_timer_echo(spark: SparkSession, tables_dir: str, delay_seconds: float = 5.0) -> DataFrame:
+    """Echo each reading's sensor at once, plus one timer row per sensor and due time."""
+    from rillet.operators.alerts import delayed_timer
+
+    r = readings(spark, tables_dir).withColumn("pt", _millis(F.col("arrived_at")))
+    return delayed_timer(r, "id", "pt", delay_seconds).select("kind", "id", "at", "feed", "msg_offset")
+
+
+def no_drop_alert(spark: SparkSession, tables_dir: str, horizon_seconds: float = 5.0) -> DataFrame:
+    """Alerts for sensors whose temperature has not fallen for ``horizon`` of arrival time."""
+    from rillet.operators.alerts import no_drop_alert as alert
+
+    return alert(readings(spark, tables_dir), "id", "temp", "arrived_at", ARRIVAL, horizon_seconds)
+
+
+def watermark_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watermark of the whole feed assuming ascending event times, and out-of-order readings."""
+    from rillet.operators import watermarks as wm
+
+    out = wm.watermark_ascending(readings(spark, tables_dir), "rt", ARRIVAL)
+    return out.select("feed", "msg_offset", "rt", "watermark", "out_of_order")
+
+
+def watermark_bounded(spark: SparkSession, tables_dir: str, delay_seconds: float = 2.0) -> DataFrame:
+    """Watermark tolerating ``delay`` of disorder, and the readings that fall behind it."""
+    from rillet.operators import watermarks as wm
+
+    out = wm.watermark_bounded(readings(spark, tables_dir), "rt", ARRIVAL, delay_seconds)
+    return out.select("feed", "msg_offset", "rt", "watermark_before", "watermark", "behind")
+
+
+def watermark_min_of_feeds(spark: SparkSession, tables_dir: str, delay_seconds: float = 2.0) -> DataFrame:
+    """Per-feed watermarks and the combined one that the slowest feed holds back.
+
+    The set of feeds (message-queue partitions) is read from the data; it is
+    small metadata, one value per partition.
+    """
+    from rillet.operators import watermarks as wm
+
+    r = readings(spark, tables_dir)
+    feed_ids = sorted(row.feed for row in r.select("feed").distinct().collect())
+    out = wm.watermark_min_of_feeds(r, "rt", ARRIVAL, "feed", feed_ids, delay_seconds)
+    return out.select("feed", "msg_offset", "rt", "feed_watermark", "combined")
+
+
+def classified(spark: SparkSession, tables_dir: str, size: float = 5.0, delay: float = 2.0,
+               lateness: float = 2.0, slide: float | None = None) -> DataFrame:
+    from rillet.operators import watermarks as wm
+
+    return wm.classify_lateness(readings(spark, tables_dir), "rt", ARRIVAL, size, delay, lateness, slide)
+
+
+def lateness_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading as on_time, late_update or too_late for its 5 s event-time window."""
+    return classified(spark, tables_dir).select("feed", "msg_offset", "id", "window_end", "class")
+
+
+def allowed_lateness_firings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every firing of a 5 s window count with 2 s delay and 2 s allowed lateness."""
+    from rillet.operators import watermarks as wm
+
+    out = wm.lateness_firings(classified(spark, tables_dir), ["id"], ARRIVAL)
+    return out.select("id", "window_start", "window_end", "firing", "count")
+
+
+def late_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings too late to be counted in their event-time window."""
+    c = classified(spark, tables_dir)
+    return c.where(F.col("class") == "too_late").select("feed", "msg_offset", "id", "ts", "temp")
+
+
+def slide_lateness_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings too late for every one of their 30 s windows sliding every 5 s."""
+    c = classified(spark, tables_dir, size=30.0, slide=5.0)
+    return c.where(F.col("class") == "too_late").select("feed", "msg_offset", "id", "ts", "temp")
+
+
+def split_readings_feed(spark: SparkSession, tables_dir: str, threshold: float = 30.0,
+                        out_dir: str | None = None) -> DataFrame:
+    """Parse the feed and route every reading to a ``high`` or a ``low`` output.
+
+    One write produces both outputs, as folders partitioned by label; the
+    result is the two outputs read back.
+    """
+    from rillet.operators.routing import split_high_low
+    from rillet.session import fresh_dir
+
+    folder = out_dir or fresh_dir(spark, "split_readings")
+    tagged = split_high_low(readings(spark, tables_dir), "temp", threshold)
+    tagged.select("label", "id", "ts", "temp", "feed", "msg_offset").write.mode("overwrite").partitionBy(
+        "label").parquet(folder)
+    back = spark.read.schema("id string, ts bigint, temp double, feed int, msg_offset bigint, label string") \
+        .parquet(folder)
+    return back.select("label", "id", "ts", "temp", "feed", "msg_offset")
+
+
+def route_temperature_bands(spark: SparkSession, tables_dir: str, high: float = 30.0, low: float = 20.0,
+                            out_dir: str | None = None) -> DataFrame:
+    """Route readings to a main output and medium and low side outputs."""
+    from rillet.operators.routing import route_bands
+    from rillet.session import fresh_dir
+
+    folder = out_dir or fresh_dir(spark, "temperature_bands")
+    banded = route_bands(readings(spark, tables_dir), "temp", high, low)
+    banded.select("feed", "msg_offset", "band", "id", "ts", "temp").write.mode("overwrite").partitionBy(
+        "band").parquet(folder)
+    back = spark.read.schema("feed int, msg_offset bigint, id string, ts bigint, temp double, band string") \
+        .parquet(folder)
+    return back.select("feed", "msg_offset", "band", "id", "ts", "temp")
+
+
+def count_avg_per_sensor(spark: SparkSession, tables_dir: str, use_sql: bool = False) -> DataFrame:
+    """Count and mean temperature per sensor, by the DataFrame API or by SQL over a view."""
+    r = readings(spark, tables_dir)
+    if use_sql:
+        r.createOrReplaceTempView("readings")
+        return spark.sql(COUNT_AVG_SQL)
+    return r.groupBy("id").agg(F.count(F.lit(1)).alias("ct"), F.avg("temp").alias("avg_temp"))
+
+
+# Count and mean temperature per sensor over the view ``readings``.
+COUNT_AVG_SQL = "SELECT id, count(*) AS ct, avg(temp) AS avg_temp FROM readings GROUP BY id"
+
+
+def readings_above_threshold(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Raw feed lines whose temperature exceeds ``threshold``, byte for byte."""
+    from rillet.operators.routing import filter_above
+
+    r = feeds.with_lines(read_table(spark, tables_dir, "reading_lines"))
+    return filter_above(r, "temp", threshold).select("feed", "msg_offset", "line")
+
+
+def explode_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per comma-separated field of each distinct raw message."""
+    from rillet.operators.routing import explode_fields as explode
+
+    return explode(dedupe_redelivered(spark, tables_dir), "line").select("feed", "msg_offset", "pos", "field")
+
+
+def first_field_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first comma-separated field of each distinct raw message, paired with 1."""
+    from rillet.operators.routing import first_field
+
+    return first_field(dedupe_redelivered(spark, tables_dir), "line").select(
+        "feed", "msg_offset", "first_field", "one")
+
+
+def lateral_split_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading joined laterally with the '_'-separated pieces of its id."""
+    from rillet.operators.routing import lateral_split
+
+    return lateral_split(readings(spark, tables_dir), "id").select(
+        "feed", "msg_offset", "pos", "id", "word", "length")
+
+
+def connect_high_low(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
+    """Warnings with temperature and healthy ids, merged into one schema."""
+    from rillet.operators.routing import connect_high_low as connect
+
+    return connect(readings(spark, tables_dir), "temp", threshold).select(
+        "feed", "msg_offset", "id", "temp", "status")
+
+
+def processing_time_tumble(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
+    """Readings per sensor per tumbling window of arrival time."""
+    from rillet.operators.windows import window_count
+
+    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size)
+
+
+def processing_time_tumble_offset(spark: SparkSession, tables_dir: str, size: str = "5 seconds",
+                                  offset: str = "1 second") -> DataFrame:
+    """Readings per sensor per arrival-time window shifted by ``offset``."""
+    from rillet.operators.windows import window_count
+
+    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, offset=offset)
+
+
+def processing_time_slide(spark: SparkSession, tables_dir: str, size: str = "6 seconds",
+                          slide: str = "2 seconds") -> DataFrame:
+    """Readings per sensor per sliding window of arrival time."""
+    from rillet.operators.windows import window_count
+
+    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, slide)
+
+
+def processing_time_session(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.0) -> DataFrame:
+    """Readings per sensor per burst of arrivals closed by ``gap`` of silence."""
+    from rillet.operators.windows import sessions
+
+    return sessions(readings(spark, tables_dir), ["id"], "arrived_at", gap_seconds, ARRIVAL)
+
+
+def count_tumble_window(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:
+    """Per sensor, one result per ``size`` consecutive readings."""
+    from rillet.operators.windows import count_tumble
+
+    return count_tumble(readings(spark, tables_dir), ["id"], ARRIVAL, "temp", size).select(
+        "id", "window_no", "count", "avg_temp")
+
+
+def count_slide_window(spark: SparkSession, tables_dir: str, size: int = 5, slide: int = 2) -> DataFrame:
+    """Per sensor, on every ``slide``-th reading, a result over the last ``size``."""
+    from rillet.operators.windows import count_slide
+
+    return count_slide(readings(spark, tables_dir), ["id"], ARRIVAL, "temp", size, slide)
+
+
+def _count_rows(key, rows):
+    """The window function of :func:`window_apply_count`: one row with the number of readings."""
+    return [(*key, len(rows))]
+
+
+def window_apply_count(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
+    """Hand each sensor's arrival-time window to a function that counts its readings."""
+    from rillet.operators.windows import window_apply
+
+    r = readings(spark, tables_dir).select("id", "arrived_at", "temp")
+    return window_apply(r, ["id"], "arrived_at", size, _count_rows,
+                        "id string, window_start timestamp, window_end timestamp, count bigint")
+
+
+def event_time_tumble_count(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
+    """Readings per sensor per tumbling window of event time (nothing dropped)."""
+    from rillet.operators.windows import window_count
+
+    return window_count(readings(spark, tables_dir), ["id"], "rt", size)
+
+
+def event_time_tumble_sum(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
+    """Sum of temperature per sensor per event-time window, with the first arrival's ts."""
+    from rillet.operators.windows import window_aggregate
+
+    first_ts = F.min_by("ts", F.struct(*[F.col(c) for c in ARRIVAL]))
+    return window_aggregate(readings(spark, tables_dir), ["id"], "rt", size,
+                            [first_ts.alias("ts"), F.sum("temp").alias("sum_temp")])
+
+
+def event_time_slide_count(spark: SparkSession, tables_dir: str, size: str = "6 seconds",
+                           slide: str = "2 seconds") -> DataFrame:
+    """Readings per sensor per sliding event-time window."""
+    from rillet.operators.windows import window_count
+
+    return window_count(readings(spark, tables_dir), ["id"], "rt", size, slide)
+
+
+def event_time_session_count(spark: SparkSession, tables_dir: str, gap_seconds: float = 10.0) -> DataFrame:
+    """Readings per sensor per event-time session closed by ``gap`` without readings."""
+    from rillet.operators.windows import sessions
+
+    return sessions(readings(spark, tables_dir), ["id"], "rt", gap_seconds, ["rt", *ARRIVAL])
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and hour: how far arrival trails event time."""
+    from rillet.operators.profiles import arrival_delay_profile as profile
+
+    return profile(readings(spark, tables_dir))
+
+
+def approx_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of temperature per sensor."""
+    from rillet.operators.profiles import approx_quantiles
+
+    return approx_quantiles(readings(spark, tables_dir), "id", "temp")

@@ -52,3 +52,43 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Operators that read their input several times (statistics, then the
+    scan, then per-chunk totals) call this first, so the input is computed
+    once and a lost executor is recovered from the written copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (once per Spark application).
+
+    Functions that run in Python workers are pickled by reference to their
+    module, so the workers need the package. It is zipped from its installed
+    location and handed to ``addPyFile``, which distributes it to every
+    executor, including ones added later.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="rillet-pkg-")
+    archive = os.path.join(out_dir, "rillet.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -78,7 +78,7 @@ def reading_parse_errors(reading_lines: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*ERROR_COLUMNS)
 
 
-def with_lines(readings: DataFrame, reading_lines: DataFrame) -> DataFrame:
+def with_lines(reading_lines: DataFrame) -> DataFrame:
     """Readings decoded together with their raw line (for pass-through outputs)."""
     classified = classify_lines(dedupe_messages(reading_lines))
     return classified.where(F.col("reason").isNull()).select(*READING_COLUMNS, "line")
