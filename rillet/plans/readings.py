@@ -375,3 +375,130 @@ def approx_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rillet.operators.profiles import approx_quantiles
 
     return approx_quantiles(readings(spark, tables_dir), "id", "temp")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# their own names. Each states what one job returns; tests compare the job's
+# rows with it.
+
+# Distinct messages of the CSV feed with every field check decoded.
+CLASSIFIED_LINES_SQL = r"""
+WITH msgs AS (
+  SELECT * FROM reading_lines
+  QUALIFY row_number() OVER (PARTITION BY feed, msg_offset ORDER BY arrived_at) = 1
+), split AS (
+  SELECT *, string_split(line, ',') AS f FROM msgs
+), trimmed AS (
+  SELECT *, trim(f[2], ' ' || chr(9) || chr(13)) AS ts_txt, trim(f[3], ' ' || chr(9) || chr(13)) AS temp_txt
+  FROM split
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_txt, '[+-]?[0-9]+') THEN TRY_CAST(ts_txt AS BIGINT) END AS ts_v,
+    CASE WHEN temp_txt = 'NaN' THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(temp_txt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(temp_txt AS DOUBLE) END AS temp_v
+  FROM trimmed
+)
+SELECT *,
+  CASE WHEN line IS NULL THEN 'null_line'
+       WHEN len(f) < 3 THEN 'too_few_fields'
+       WHEN ts_v IS NULL THEN 'bad_ts'
+       WHEN temp_v IS NULL THEN 'bad_temp' END AS reason
+FROM typed
+"""
+
+# Typed readings: one row per valid distinct message.
+READINGS_SQL = f"""
+SELECT f[1] AS id, ts_v AS ts, temp_v AS temp, to_timestamp(ts_v) AS rt, arrived_at, feed, msg_offset
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+# The quarantine with the first failed check.
+READING_ERRORS_SQL = f"""
+SELECT feed, msg_offset, arrived_at, line, reason FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
+
+# Running maximum temperature per sensor with the first reading's ts.
+RUNNING_MAX_TEMP_SQL = f"""
+SELECT feed, msg_offset, id,
+  first_value(ts) OVER w AS first_ts,
+  max(temp) OVER w AS max_temp
+FROM ({READINGS_SQL})
+WINDOW w AS (PARTITION BY id ORDER BY arrived_at, feed, msg_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# Running count of readings per sensor in arrival order.
+CUMULATIVE_COUNT_SQL = f"""
+SELECT feed, msg_offset, id,
+  count(*) OVER (PARTITION BY id ORDER BY arrived_at, feed, msg_offset
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ct
+FROM ({READINGS_SQL})
+"""
+
+# Count and mean over each reading and the three before it, in arrival order.
+ROLLING_COUNT_ROWS_SQL = f"""
+SELECT feed, msg_offset, id,
+  count(*) OVER w AS ct,
+  CASE WHEN sum(CASE WHEN isnan(temp) THEN 1 ELSE 0 END) OVER w > 0 THEN 'NaN'::DOUBLE
+       ELSE avg(temp) OVER w END AS avg_temp
+FROM ({READINGS_SQL})
+WINDOW w AS (PARTITION BY id ORDER BY arrived_at, feed, msg_offset ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+# Count and mean temperature per sensor.
+COUNT_AVG_PER_SENSOR_SQL = f"""
+SELECT id, count(*) AS ct,
+  CASE WHEN bool_or(isnan(temp)) THEN 'NaN'::DOUBLE ELSE avg(temp) END AS avg_temp
+FROM ({READINGS_SQL}) GROUP BY id
+"""
+
+# Two highest non-NaN temperatures per sensor.
+TOP2_TEMPS_SQL = f"""
+SELECT id, rank::INTEGER AS rank, temp FROM (
+  SELECT id, temp, row_number() OVER (PARTITION BY id ORDER BY temp DESC) AS rank
+  FROM ({READINGS_SQL}) WHERE NOT isnan(temp)
+) WHERE rank <= 2
+"""
+
+# Readings per sensor per 5 s tumbling window of event time.
+EVENT_TIME_TUMBLE_COUNT_SQL = f"""
+SELECT id, to_timestamp(ts - ts % 5) AS window_start, to_timestamp(ts - ts % 5 + 5) AS window_end,
+  count(*) AS count
+FROM ({READINGS_SQL}) GROUP BY ALL
+"""
+
+# Readings per sensor per 5 s tumbling window of arrival time.
+PROCESSING_TIME_TUMBLE_SQL = f"""
+SELECT id, make_timestamptz(us - us % 5000000) AS window_start,
+  make_timestamptz(us - us % 5000000 + 5000000) AS window_end, count(*) AS count
+FROM (SELECT id, epoch_us(arrived_at) AS us FROM ({READINGS_SQL})) GROUP BY ALL
+"""
+
+# Raw lines of readings above 30 degrees.
+READINGS_ABOVE_THRESHOLD_SQL = f"""
+SELECT feed, msg_offset, line FROM ({CLASSIFIED_LINES_SQL})
+WHERE reason IS NULL AND NOT isnan(temp_v) AND temp_v > 30
+"""
+
+# First comma-separated field of each distinct raw message.
+FIRST_FIELD_PAIRS_SQL = """
+SELECT feed, msg_offset, split_part(line, ',', 1) AS first_field, 1 AS one FROM (
+  SELECT * FROM reading_lines
+  QUALIFY row_number() OVER (PARTITION BY feed, msg_offset ORDER BY arrived_at) = 1
+) WHERE line IS NOT NULL
+"""
+
+# Lateness class of each reading: 5 s windows, 2 s delay, 2 s lateness.
+LATENESS_CLASSES_SQL = f"""
+SELECT feed, msg_offset, id, to_timestamp(ts - ts % 5 + 5) AS window_end,
+  CASE WHEN wm IS NULL OR wm < ts - ts % 5 + 5 THEN 'on_time'
+       WHEN wm < ts - ts % 5 + 5 + 2 THEN 'late_update'
+       ELSE 'too_late' END AS class
+FROM (
+  SELECT *, max(ts) OVER (ORDER BY arrived_at, feed, msg_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm
+  FROM ({READINGS_SQL})
+)
+"""

@@ -121,3 +121,29 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rillet.operators.profiles import heavy_hitters
 
     return heavy_hitters(tokens(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+
+# Tokens: split on single spaces, trailing empty tokens dropped.
+TOKENS_SQL = r"""
+WITH pieces AS (
+  SELECT line_id, arrived_at,
+    CASE WHEN line = '' THEN ['']
+         WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks
+  FROM text_lines
+)
+SELECT line_id, arrived_at, pos::INTEGER AS pos, toks[pos] AS word, 1 AS one
+FROM (SELECT line_id, arrived_at, toks, generate_subscripts(toks, 1) AS pos FROM pieces)
+"""
+
+# Occurrences of every distinct word.
+BATCH_WORD_COUNT_SQL = f"SELECT word, count(*) AS count FROM ({TOKENS_SQL}) GROUP BY word"
+
+# Each word at its first occurrence in arrival order.
+FIRST_SEEN_WORDS_SQL = f"""
+SELECT word, line_id, pos FROM ({TOKENS_SQL})
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY arrived_at, line_id, pos) = 1
+"""
