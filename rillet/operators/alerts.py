@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Agg, row_frames, running
+from rillet.operators.scan import Agg, row_frames, running
 
 
 def jump_alert(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], threshold: float = 10.0,
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+               rows_per_chunk: int | None = None) -> DataFrame:
     """Rows whose ``value`` differs from the key's previous row by more than ``threshold``.
 
     Adds ``previous`` and ``current``. A first row never alerts, a difference
@@ -54,7 +54,7 @@ def delayed_timer(df: DataFrame, key: str, time: str, delay_seconds: float = 5.0
 
 
 def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequence[str],
-                  horizon_seconds: float = 5.0, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  horizon_seconds: float = 5.0, rows_per_chunk: int | None = None) -> DataFrame:
     """Alerts when a key's ``value`` has not fallen for ``horizon`` of ``time``.
 
     Per key in order: a row that finds no timer armed arms one at

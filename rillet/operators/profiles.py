@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Agg, running
+from rillet.operators.scan import Agg, running
 
 
 def truncate_seconds(ts: Column, seconds: int) -> Column:
@@ -24,7 +24,7 @@ def truncate_seconds(ts: Column, seconds: int) -> Column:
 
 
 def exact_quantiles(df: DataFrame, key: Sequence[str], value: str, tiebreak: Sequence[str],
-                    quantiles: dict[str, float], rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    quantiles: dict[str, float], rows_per_chunk: int | None = None) -> DataFrame:
     """Nearest-rank quantiles per key: the smallest value with at least ``q`` of rows at or below it.
 
     Rows are ranked by ``(value, tiebreak)`` with the chunked running count;

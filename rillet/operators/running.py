@@ -13,23 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Agg, row_frames, running
+from rillet.operators.scan import Agg, row_frames, running
 
 
 def running_sum(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], out: str = "total",
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = None) -> DataFrame:
     """Total of ``value`` so far per key (a streaming word count's output)."""
     return running(df, key, order, [Agg(out, "sum", F.col(value))], rows_per_chunk)
 
 
 def running_count(df: DataFrame, key: Sequence[str], order: Sequence[str], out: str = "ct",
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  rows_per_chunk: int | None = None) -> DataFrame:
     """Number of the key's rows up to and including each row (1, 2, 3, ...)."""
     return running(df, key, order, [Agg(out, "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
 
 
 def running_max(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], keep: str,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = None) -> DataFrame:
     """Highest ``value`` so far, with ``keep`` taken from the key's first row.
 
     This is what a keyed ``max`` does: it updates one field and leaves the
@@ -43,7 +43,7 @@ def running_max(df: DataFrame, key: Sequence[str], value: str, order: Sequence[s
 
 
 def running_max_by(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], carry: Sequence[str],
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int | None = None) -> DataFrame:
     """The whole row with the highest ``value`` so far; ties go to the earliest row.
 
     The maximum is taken over ``struct(value, reversed order, carried fields)``
@@ -62,13 +62,13 @@ def running_max_by(df: DataFrame, key: Sequence[str], value: str, order: Sequenc
 
 
 def running_reduce_max(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str],
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int | None = None) -> DataFrame:
     """An adding ``reduce``: highest ``value`` so far, other fields from the row itself."""
     return running(df, key, order, [Agg(f"max_{value}", "max", F.col(value))], rows_per_chunk)
 
 
 def rolling_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, preceding: int = 3,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                 rows_per_chunk: int | None = None) -> DataFrame:
     """Count and mean of ``value`` over each row and up to ``preceding`` rows before it."""
     return row_frames(
         df, key, order, preceding,
@@ -81,14 +81,14 @@ def rolling_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
 
 
 def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, out: str = "previous",
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  rows_per_chunk: int | None = None) -> DataFrame:
     """The key's previous row's ``value`` (null on the first row), skew-safe ``lag``."""
     return row_frames(df, key, order, 1, {out: lambda _, ordered: F.lag(F.col(value), 1).over(ordered)},
                       rows_per_chunk)
 
 
 def retract_changelog(df: DataFrame, key: str, order: Sequence[str], value: str,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int | None = None) -> DataFrame:
     """Retract/add changelog of the running ``(count, mean of value)`` per key.
 
     Step ``n`` of a key emits a retract of the aggregate after step ``n - 1``

@@ -37,9 +37,19 @@ from rillet.session import materialize
 # Rows per window partition of a hot key; larger keys are split into chunks.
 DEFAULT_ROWS_PER_CHUNK = 250_000
 
+# Session setting that overrides the default chunk size.
+ROWS_PER_CHUNK_CONF = "spark.rillet.scan.rowsPerChunk"
+
 _KINDS = ("sum", "max", "min", "first")
 
 
+def resolve_rows_per_chunk(df: DataFrame, rows_per_chunk: int | None) -> int:
+    """The explicit value, else the session setting, else the default."""
+    if rows_per_chunk is not None:
+        return int(rows_per_chunk)
+    return int(df.sparkSession.conf.get(ROWS_PER_CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))
+
+
 @dataclass(frozen=True)
 class Agg:
     """One running aggregate: ``kind`` of ``expr`` over the key's rows so far.
@@ -114,7 +124,7 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     aggs: Sequence[Agg],
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
@@ -124,6 +134,7 @@ def running(
     """
     keys = list(keys)
     order = list(order)
+    rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
     df = materialize(df)
     no_keys = not keys
     if no_keys:
@@ -174,7 +185,7 @@ def row_frames(
     order: Sequence[str],
     preceding: int,
     columns: dict[str, FrameSpec],
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = None,
     row_number: str = "_rn",
 ) -> DataFrame:
     """Add columns computed over each row and up to ``preceding`` rows before it.
@@ -187,7 +198,8 @@ def row_frames(
     if preceding < 0:
         raise ValueError("preceding must be >= 0")
     keys = list(keys)
-    block = max(int(rows_per_chunk), preceding + 1)
+    rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
+    block = max(rows_per_chunk, preceding + 1)
     numbered = running(df, keys, order, [Agg(row_number, "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
     numbered = numbered.withColumn("__block", F.floor((F.col(row_number) - 1) / block).cast("bigint"))
     numbered = numbered.withColumn("__halo", F.lit(False))

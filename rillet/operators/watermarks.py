@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Agg, running
+from rillet.operators.scan import Agg, running
 
 
 def _minus_us(ts: Column, micros: int) -> Column:
@@ -29,7 +29,7 @@ def _us(seconds: float) -> int:
 
 
 def watermark_ascending(df: DataFrame, time: str, order: Sequence[str],
-                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                        rows_per_chunk: int | None = None) -> DataFrame:
     """Ascending-timestamp watermark: highest time so far less 1 ms.
 
     ``out_of_order`` flags rows whose time is below the highest time among
@@ -48,7 +48,7 @@ def watermark_ascending(df: DataFrame, time: str, order: Sequence[str],
 
 
 def watermark_bounded(df: DataFrame, time: str, order: Sequence[str], delay_seconds: float = 2.0,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int | None = None) -> DataFrame:
     """Bounded-disorder watermark: highest time so far less ``delay``.
 
     ``watermark_before`` leaves the row out, ``watermark`` includes it, and
@@ -69,7 +69,7 @@ def watermark_bounded(df: DataFrame, time: str, order: Sequence[str], delay_seco
 
 
 def watermark_min_of_feeds(df: DataFrame, time: str, order: Sequence[str], feed: str, feeds: Sequence,
-                           delay_seconds: float = 2.0, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                           delay_seconds: float = 2.0, rows_per_chunk: int | None = None) -> DataFrame:
     """Watermark of several feeds merged: the slowest feed holds it back.
 
     ``feed_watermark`` is the row's own feed's highest time so far less the
@@ -98,7 +98,7 @@ def watermark_min_of_feeds(df: DataFrame, time: str, order: Sequence[str], feed:
 
 def classify_lateness(df: DataFrame, time: str, order: Sequence[str], size_seconds: float = 5.0,
                       delay_seconds: float = 2.0, lateness_seconds: float = 2.0, slide_seconds: float | None = None,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int | None = None) -> DataFrame:
     """Class of each row against its event-time window given the watermark.
 
     ``wm`` is the highest time among strictly earlier rows (all keys) less

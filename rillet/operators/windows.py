@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.session import ship_package
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Agg, row_frames, running
+from rillet.operators.scan import Agg, row_frames, running
 
 
 def time_window(df: DataFrame, key: Sequence[str], time: str, size: str, slide: str | None = None,
@@ -49,7 +49,7 @@ def window_count(df: DataFrame, key: Sequence[str], time: str, size: str, slide:
 
 
 def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float, order: Sequence[str] | None = None,
-             rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+             rows_per_chunk: int | None = None) -> DataFrame:
     """Count per session: a new session starts when a row comes more than
     ``gap_seconds`` after the previous row of its key; rows exactly ``gap``
     apart stay together. A session spans ``[first, last + gap)``.
@@ -77,7 +77,7 @@ def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float, o
 
 
 def count_tumble(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, size: int = 5,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                 rows_per_chunk: int | None = None) -> DataFrame:
     """One result per ``size`` consecutive rows of a key; a partial tail gives nothing."""
     numbered = running(df, key, order, [Agg("_rn", "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
     return (
@@ -89,7 +89,7 @@ def count_tumble(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
 
 
 def count_slide(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, size: int = 5,
-                slide: int = 2, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                slide: int = 2, rows_per_chunk: int | None = None) -> DataFrame:
     """On every ``slide``-th row of a key, a result over it and up to ``size - 1`` rows before."""
     framed = row_frames(
         df, key, order, size - 1,

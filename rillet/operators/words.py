@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import split_keep_inner
-from rillet.operators.scan import DEFAULT_ROWS_PER_CHUNK, Agg, running
+from rillet.operators.scan import Agg, running
 
 TOKEN_ORDER = ["arrived_at", "line_id", "pos"]
 
@@ -34,7 +34,7 @@ def word_count(tokens: DataFrame) -> DataFrame:
 
 
 def running_word_count(tokens: DataFrame, order: Sequence[str] = TOKEN_ORDER,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int | None = None) -> DataFrame:
     """Each occurrence with its word's count so far: the n-th occurrence has count n."""
     return running(tokens, ["word"], order, [Agg("count", "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
 
@@ -64,7 +64,7 @@ def first_seen_not_in(tokens: DataFrame, seen: DataFrame, order: Sequence[str] =
 
 
 def vocabulary_growth(lines: DataFrame, tokens: DataFrame, line_order: Sequence[str] = ("arrived_at", "line_id"),
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int | None = None) -> DataFrame:
     """Per line: words first seen in it, and the vocabulary size so far.
 
     First occurrences come from a grouped aggregate, are counted per line,
