@@ -70,7 +70,8 @@ def aggregate_udf(df: DataFrame, key: str, value: str, agg: Accumulator, out: st
     """Group ``df`` by ``key`` and reduce ``value`` with a user accumulator.
 
     Each task folds its Arrow batches into one accumulator per key; the
-    partial accumulators are shuffled by key and merged, then finished.
+    partial accumulators (at most one per key and task) are shuffled by key,
+    merged per partition and finished.
     """
     ship_package(df.sparkSession)
     key_type = df.schema[key].dataType
@@ -86,15 +87,19 @@ def aggregate_udf(df: DataFrame, key: str, value: str, agg: Accumulator, out: st
             rows = [(k, *map(float, acc)) for k, acc in state.items()]
             yield pd.DataFrame(rows, columns=acc_schema.fieldNames())
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.zero()
-        for row in pdf.itertuples(index=False):
-            acc = agg.merge(acc, tuple(row[1:]))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], out: [agg.finish(acc)]})
+    out_schema = T.StructType([T.StructField(key, key_type), T.StructField(out, T.DoubleType())])
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                k, acc = row[0], tuple(row[1:])
+                merged[k] = agg.merge(merged[k], acc) if k in merged else acc
+        if merged:
+            yield pd.DataFrame({key: list(merged), out: [agg.finish(a) for a in merged.values()]})
 
     partials = df.select(key, value).mapInPandas(partial, acc_schema)
-    return partials.groupBy(key).applyInPandas(final, T.StructType([T.StructField(key, key_type),
-                                                                    T.StructField(out, T.DoubleType())]))
+    return partials.repartition(key).mapInPandas(final, out_schema)
 
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object],

@@ -98,7 +98,7 @@ def watermark_min_of_feeds(df: DataFrame, time: str, order: Sequence[str], feed:
 
 def classify_lateness(df: DataFrame, time: str, order: Sequence[str], size_seconds: float = 5.0,
                       delay_seconds: float = 2.0, lateness_seconds: float = 2.0, slide_seconds: float | None = None,
-                      rows_per_chunk: int | None = None) -> DataFrame:
+                      rows_per_chunk: int | None = None, seen_max_us: int | None = None) -> DataFrame:
     """Class of each row against its event-time window given the watermark.
 
     ``wm`` is the highest time among strictly earlier rows (all keys) less
@@ -106,11 +106,15 @@ def classify_lateness(df: DataFrame, time: str, order: Sequence[str], size_secon
     windows, the latest-ending window that holds the row): ``on_time`` when
     there is no earlier row or ``wm < window_end``; ``late_update`` when
     ``window_end <= wm < window_end + lateness``; ``too_late`` otherwise.
+    ``seen_max_us`` carries the highest time of rows that came before ``df``
+    (earlier micro-batches of a stream).
     """
     size = _us(size_seconds)
     step = _us(slide_seconds) if slide_seconds else size
     late = _us(lateness_seconds)
     out = running(df, [], order, [Agg("_max_before", "max", F.col(time), exclusive=True)], rows_per_chunk)
+    if seen_max_us is not None:
+        out = out.withColumn("_max_before", F.greatest("_max_before", F.timestamp_micros(F.lit(seen_max_us))))
     t = F.unix_micros(F.col(time))
     last_start = t - F.pmod(t, F.lit(step))
     wm = F.unix_micros(F.col("_max_before")) - F.lit(_us(delay_seconds))
