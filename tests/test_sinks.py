@@ -64,7 +64,7 @@ def test_fixture_splits_and_bands(spark):
     lines = spark.createDataFrame([(1, "a,,b,"), (2, ",a"), (3, ",,"), (4, ""), (5, None)], "k int, line string")
     got = sorted((r.k, r.pos, r.field) for r in explode_fields(lines, "line").collect())
     assert got == [(1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 1, ""), (2, 2, "a"), (4, 1, "")]
-    temps = spark.createDataFrame([("s", 1, 30.1), ("s", 2, 30.0), ("s", 3, 20.1), ("s", 4, 20.0),
-                                   ("s", 5, float("nan"))], "id string, ts bigint, temp double")
-    bands = [r.band for r in route_bands(temps, "temp").orderBy("ts").collect()]
+    temps = spark.createDataFrame([(1, "s", 1, 30.1), (2, "s", 2, 30.0), (3, "s", 3, 20.1), (4, "s", 4, 20.0),
+                                   (5, "s", 5, float("nan"))], "k int, id string, ts bigint, temp double")
+    bands = [r.band for r in route_bands(temps, "temp").orderBy("k").collect()]
     assert bands == ["main", "medium", "medium", "low", "low"]
