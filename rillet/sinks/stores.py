@@ -96,27 +96,32 @@ class KeyedTable:
     def _versions(self) -> list[int]:
         return _list_versions(self.spark, self.folder, "v=")
 
-    def read(self) -> DataFrame:
-        versions = self._versions()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest snapshot, or the newest one older than version ``before``."""
+        versions = [v for v in self._versions() if before is None or v < before]
         if versions:
             return self.spark.read.schema(self.schema).parquet(f"{self.folder}/v={versions[-1]:012d}")
         if self.seed is not None:
             return self.seed.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         return self.spark.createDataFrame([], self.schema)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Insert or replace ``rows`` (one per key) and return the new contents.
 
-        The merge is an anti-join of the current snapshot with the new keys
-        plus the new rows, written as the next snapshot.
+        The merge is an anti-join of the base snapshot with the new keys plus
+        the new rows, written as a new snapshot. With ``version`` (a stream's
+        batch id) the base is the newest snapshot before it and the result is
+        written as that version, so a replayed batch rewrites the same
+        snapshot from the same base.
         """
         names = [f.name for f in self.schema.fields]
         new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        current = self.read()
+        current = self.read(before=version)
         merged = current.join(new.select(*self.key), self.key, "left_anti").select(*names).unionByName(new)
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        merged.write.mode("overwrite").parquet(f"{self.folder}/v={nxt:012d}")
+        if version is None:
+            versions = self._versions()
+            version = (versions[-1] + 1) if versions else 1
+        merged.write.mode("overwrite").parquet(f"{self.folder}/v={version:012d}")
         return self.read()
 
 
@@ -149,29 +154,88 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, start: str = "late
     )
 
 
-def jdbc_upsert(rows: DataFrame, url: str, table: str, key: Sequence[str], properties: dict[str, str],
-                merge_sql: str) -> None:
-    """Upsert ``rows`` into a database table through a staging table and one MERGE.
+def jdbc_apply(rows: DataFrame, url: str, table: str, properties: dict[str, str], statements: Sequence[str]) -> None:
+    """Stage ``rows`` in ``<table>_staging`` and apply them with set-based SQL in one transaction.
 
-    Rows are written in parallel to ``<table>_staging``; ``merge_sql`` (the
-    database's own MERGE or ``INSERT ... ON CONFLICT``) then applies them in
-    one set-based statement, so a replayed batch leaves the table unchanged.
+    Rows are written in parallel by the executors. ``statements`` run on one
+    connection and commit together: a single ``MERGE`` (or the dialect's
+    ``INSERT ... ON CONFLICT``), or an ``UPDATE`` from the staging table
+    followed by ``INSERT ... WHERE NOT EXISTS`` for databases without an
+    upsert. Replaying a batch leaves the table unchanged.
     """
-    staging = f"{table}_staging"
-    rows.write.mode("overwrite").jdbc(url, staging, properties=properties)
+    rows.write.mode("overwrite").jdbc(url, f"{table}_staging", properties=properties)
     jvm = rows.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
+        conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(merge_sql)
+        for sql in statements:
+            stmt.executeUpdate(sql)
+        conn.commit()
         stmt.close()
     finally:
         conn.close()
 
 
+def update_then_insert_sql(table: str, key: Sequence[str], values: Sequence[str]) -> list[str]:
+    """Upsert as two set-based statements, for databases without ``MERGE``."""
+    staging = f"{table}_staging"
+    match = " AND ".join(f"t.{k} = s.{k}" for k in key)
+    sets = ", ".join(f"{v} = (SELECT s.{v} FROM {staging} s WHERE {match})" for v in values)
+    cols = ", ".join([*key, *values])
+    return [
+        f"UPDATE {table} t SET {sets} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
+        f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {match})",
+    ]
+
+
+def merge_sql(table: str, key: Sequence[str], values: Sequence[str]) -> list[str]:
+    """Upsert as one standard ``MERGE`` from the staging table."""
+    staging = f"{table}_staging"
+    match = " AND ".join(f"t.{k} = s.{k}" for k in key)
+    sets = ", ".join(f"{v} = s.{v}" for v in values)
+    cols = ", ".join([*key, *values])
+    vals = ", ".join(f"s.{c}" for c in [*key, *values])
+    return [f"MERGE INTO {table} t USING {staging} s ON {match} WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})"]
+
+
+def labelled(outputs: dict[str, DataFrame], label: str = "label") -> DataFrame:
+    """Several results as one output, each row under its result's label."""
+    frames = [df.withColumn(label, F.lit(name)) for name, df in outputs.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def csv_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows as CSV message values (unkeyed)."""
+    return df.select(F.to_csv(F.struct(*[F.col(c) for c in columns])).alias("value"))
+
+
+def text_documents(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Documents whose fields are all strings, with the key as document id."""
+    doc = F.to_json(F.create_map(*[x for c in fields for x in (F.lit(c), F.col(c).cast("string"))]))
+    return df.select(F.col(key).cast("string").alias("doc_id"), doc.alias("document"))
+
+
+def typed_documents(df: DataFrame, id_columns: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Typed JSON documents whose id joins ``id_columns`` with ``_`` (replay-safe ids)."""
+    doc_id = F.concat_ws("_", *[F.col(c).cast("string") for c in id_columns])
+    return df.select(doc_id.alias("doc_id"), F.to_json(F.struct(*[F.col(c) for c in fields])).alias("document"))
+
+
+def hash_entries(df: DataFrame, field: str, value: str, order: Sequence[str]) -> DataFrame:
+    """Field/value pairs of a hash: the value of each field's last row, as text."""
+    last = latest_per_key(df, [field], order, [value])
+    return last.select(F.col(field).alias("field"), F.col(value).cast("string").alias("value"))
+
+
 def write_partitions(df: DataFrame, open_client: Callable[[], object],
                      write_rows: Callable[[object, Iterable], None]) -> None:
     """Write each partition through one client, opened and closed per task.
