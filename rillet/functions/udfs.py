@@ -87,7 +87,9 @@ def aggregate_udf(df: DataFrame, key: str, value: str, agg: Accumulator, out: st
             rows = [(k, *map(float, acc)) for k, acc in state.items()]
             yield pd.DataFrame(rows, columns=acc_schema.fieldNames())
 
-    out_schema = T.StructType([T.StructField(key, key_type), T.StructField(out, T.DoubleType())])
+    # Arrow reads NaN in a pandas float column as null, so NaN travels as a flag.
+    out_schema = T.StructType([T.StructField(key, key_type), T.StructField(out, T.DoubleType()),
+                               T.StructField("__nan", T.BooleanType())])
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         merged: dict = {}
@@ -96,10 +98,13 @@ def aggregate_udf(df: DataFrame, key: str, value: str, agg: Accumulator, out: st
                 k, acc = row[0], tuple(row[1:])
                 merged[k] = agg.merge(merged[k], acc) if k in merged else acc
         if merged:
-            yield pd.DataFrame({key: list(merged), out: [agg.finish(a) for a in merged.values()]})
+            values = [agg.finish(a) for a in merged.values()]
+            yield pd.DataFrame({key: list(merged), out: values,
+                                "__nan": [v is not None and v != v for v in values]})
 
     partials = df.select(key, value).mapInPandas(partial, acc_schema)
-    return partials.repartition(key).mapInPandas(final, out_schema)
+    finished = partials.repartition(key).mapInPandas(final, out_schema)
+    return finished.select(key, F.when(F.col("__nan"), F.lit(float("nan"))).otherwise(F.col(out)).alias(out))
 
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object],

@@ -502,3 +502,270 @@ FROM (
   FROM ({READINGS_SQL})
 )
 """
+
+# The distinct messages of the feed, any copy of each.
+DEDUPE_REDELIVERED_SQL = """
+SELECT msg_offset, feed, arrived_at, msg_key, line FROM reading_lines
+QUALIFY row_number() OVER (PARTITION BY feed, msg_offset ORDER BY arrived_at) = 1
+"""
+
+# Arrival order of a sensor's readings, as a named window.
+_BY_ARRIVAL = "PARTITION BY id ORDER BY arrived_at, feed, msg_offset"
+
+# Whole reading with the highest temperature so far; earliest wins ties.
+RUNNING_MAX_BY_TEMP_SQL = f"""
+SELECT feed, msg_offset, id, best.ts AS max_ts, best.t AS max_temp FROM (
+  SELECT feed, msg_offset, id,
+    max({{'t': temp, 'a': -epoch_us(arrived_at), 'f': -feed, 'o': -msg_offset, 'ts': ts}})
+      OVER ({_BY_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM ({READINGS_SQL}))
+"""
+
+# Own ts with the highest temperature so far.
+RUNNING_REDUCE_TEMP_SQL = f"""
+SELECT feed, msg_offset, id, ts,
+  max(temp) OVER ({_BY_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_temp
+FROM ({READINGS_SQL})
+"""
+
+# Count and mean over each reading and the three before it in event-time order.
+ROLLING_COUNT_EVENT_TIME_SQL = f"""
+SELECT feed, msg_offset, id, rt, count(*) OVER w AS ct,
+  CASE WHEN sum(CASE WHEN isnan(temp) THEN 1 ELSE 0 END) OVER w > 0 THEN 'NaN'::DOUBLE
+       ELSE avg(temp) OVER w END AS avg_temp
+FROM ({READINGS_SQL})
+WINDOW w AS (PARTITION BY id ORDER BY rt, arrived_at, feed, msg_offset ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+"""
+
+# Jumps of more than 10 degrees between successive readings of a sensor.
+TEMP_JUMP_ALERT_SQL = f"""
+SELECT feed, msg_offset, id, previous, temp AS current FROM (
+  SELECT *, lag(temp) OVER ({_BY_ARRIVAL}) AS previous FROM ({READINGS_SQL}))
+WHERE previous IS NOT NULL AND NOT isnan(previous) AND NOT isnan(temp) AND abs(temp - previous) > 10
+"""
+
+# One result per 5 consecutive readings of a sensor.
+COUNT_TUMBLE_WINDOW_SQL = f"""
+SELECT id, window_no, count(*) AS count,
+  CASE WHEN bool_or(isnan(temp)) THEN 'NaN'::DOUBLE ELSE avg(temp) END AS avg_temp
+FROM (SELECT id, temp, (row_number() OVER ({_BY_ARRIVAL}) - 1) // 5 + 1 AS window_no FROM ({READINGS_SQL}))
+GROUP BY id, window_no HAVING count(*) = 5
+"""
+
+# On every 2nd reading, count and mean over the last 5.
+COUNT_SLIDE_WINDOW_SQL = f"""
+SELECT id, n, count AS count, avg_temp FROM (
+  SELECT id, row_number() OVER ({_BY_ARRIVAL}) AS n, count(*) OVER w AS count,
+    CASE WHEN sum(CASE WHEN isnan(temp) THEN 1 ELSE 0 END) OVER w > 0 THEN 'NaN'::DOUBLE
+         ELSE avg(temp) OVER w END AS avg_temp
+  FROM ({READINGS_SQL})
+  WINDOW w AS ({_BY_ARRIVAL} ROWS BETWEEN 4 PRECEDING AND CURRENT ROW))
+WHERE n % 2 = 0
+"""
+
+# Sum of temperature per sensor per 5 s event-time window with the first arrival's ts.
+EVENT_TIME_TUMBLE_SUM_SQL = f"""
+SELECT id, to_timestamp(ts - ts % 5) AS window_start, to_timestamp(ts - ts % 5 + 5) AS window_end,
+  arg_min(ts, {{'a': arrived_at, 'f': feed, 'o': msg_offset}}) AS ts, sum(temp) AS sum_temp
+FROM ({READINGS_SQL}) GROUP BY id, ts - ts % 5
+"""
+
+# Readings per sensor per 6 s event-time window sliding every 2 s.
+EVENT_TIME_SLIDE_COUNT_SQL = f"""
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 6) AS window_end, count(*) AS count
+FROM (SELECT id, unnest([ts - ts % 2 - 4, ts - ts % 2 - 2, ts - ts % 2]) AS s FROM ({READINGS_SQL}))
+GROUP BY id, s
+"""
+
+# Readings per sensor per 5 s arrival-time window shifted by 1 s.
+PROCESSING_TIME_TUMBLE_OFFSET_SQL = f"""
+SELECT id, make_timestamptz(s) AS window_start, make_timestamptz(s + 5000000) AS window_end, count(*) AS count
+FROM (SELECT id, epoch_us(arrived_at) - ((epoch_us(arrived_at) - 1000000) % 5000000) AS s FROM ({READINGS_SQL}))
+GROUP BY id, s
+"""
+
+# Readings per sensor per 6 s arrival-time window sliding every 2 s.
+PROCESSING_TIME_SLIDE_SQL = f"""
+SELECT id, make_timestamptz(s) AS window_start, make_timestamptz(s + 6000000) AS window_end, count(*) AS count
+FROM (SELECT id, unnest([b - 4000000, b - 2000000, b]) AS s
+      FROM (SELECT id, epoch_us(arrived_at) - epoch_us(arrived_at) % 2000000 AS b FROM ({READINGS_SQL})))
+GROUP BY id, s
+"""
+
+
+def _sessions_sql(time_us: str, order: str, gap_us: int) -> str:
+    return f"""
+SELECT id, make_timestamptz(min(t)) AS session_start, make_timestamptz(max(t) + {gap_us}) AS session_end,
+  count(*) AS count
+FROM (
+  SELECT id, t, sum(CASE WHEN prev IS NULL OR t - prev > {gap_us} THEN 1 ELSE 0 END)
+    OVER (PARTITION BY id ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+  FROM (SELECT id, {time_us} AS t, arrived_at, feed, msg_offset, rt,
+          lag({time_us}) OVER (PARTITION BY id ORDER BY {order}) AS prev FROM ({READINGS_SQL})))
+GROUP BY id, session
+"""
+
+
+# Sessions of arrival time per sensor, closed by 5 s of silence.
+PROCESSING_TIME_SESSION_SQL = _sessions_sql("epoch_us(arrived_at)", "arrived_at, feed, msg_offset", 5_000_000)
+
+# Sessions of event time per sensor, closed by 10 s without readings.
+EVENT_TIME_SESSION_COUNT_SQL = _sessions_sql("epoch_us(rt)", "rt, arrived_at, feed, msg_offset", 10_000_000)
+
+# One row per comma-separated field, trailing empty fields dropped.
+EXPLODE_FIELDS_SQL = f"""
+SELECT feed, msg_offset, pos::INTEGER AS pos, parts[pos] AS field FROM (
+  SELECT feed, msg_offset, parts, generate_subscripts(parts, 1) AS pos FROM (
+    SELECT feed, msg_offset,
+      CASE WHEN line = '' THEN ['']
+           WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+           ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
+    FROM ({DEDUPE_REDELIVERED_SQL}) WHERE line IS NOT NULL))
+"""
+
+# Each reading joined with the '_'-separated pieces of its id.
+LATERAL_SPLIT_IDS_SQL = f"""
+SELECT feed, msg_offset, pos::INTEGER AS pos, id, parts[pos] AS word, length(parts[pos])::INTEGER AS length FROM (
+  SELECT feed, msg_offset, id, parts, generate_subscripts(parts, 1) AS pos FROM (
+    SELECT feed, msg_offset, id,
+      CASE WHEN id = '' THEN ['']
+           WHEN regexp_replace(id, '_+$', '') = '' THEN []::VARCHAR[]
+           ELSE string_split(regexp_replace(id, '_+$', ''), '_') END AS parts
+    FROM ({READINGS_SQL})))
+"""
+
+# High readings as warnings with temperature, the rest as healthy ids.
+CONNECT_HIGH_LOW_SQL = f"""
+SELECT feed, msg_offset, id,
+  CASE WHEN NOT isnan(temp) AND temp > 30 THEN temp END AS temp,
+  CASE WHEN NOT isnan(temp) AND temp > 30 THEN 'warn' ELSE 'healthy' END AS status
+FROM ({READINGS_SQL})
+"""
+
+# Every reading labelled high or low.
+SPLIT_READINGS_FEED_SQL = f"""
+SELECT CASE WHEN NOT isnan(temp) AND temp > 30 THEN 'high' ELSE 'low' END AS label, id, ts, temp, feed, msg_offset
+FROM ({READINGS_SQL})
+"""
+
+# Every reading in its band; side outputs carry only the id.
+ROUTE_TEMPERATURE_BANDS_SQL = f"""
+SELECT feed, msg_offset, band, id, CASE WHEN band = 'main' THEN ts END AS ts,
+  CASE WHEN band = 'main' THEN temp END AS temp
+FROM (SELECT *, CASE WHEN NOT isnan(temp) AND temp > 30 THEN 'main'
+                     WHEN NOT isnan(temp) AND temp > 20 THEN 'medium' ELSE 'low' END AS band
+      FROM ({READINGS_SQL}))
+"""
+
+# Length of each reading's id in code points.
+SCALAR_UDF_ID_LENGTH_SQL = f"SELECT feed, msg_offset, id, length(id)::INTEGER AS id_length FROM ({READINGS_SQL})"
+
+# Mean temperature per sensor.
+AGGREGATE_UDF_AVG_TEMP_SQL = f"SELECT id, avg_temp FROM ({COUNT_AVG_PER_SENSOR_SQL})"
+
+# Readings too late for their 5 s window (2 s delay, 2 s lateness).
+LATE_SIDE_OUTPUT_SQL = f"""
+SELECT r.feed, r.msg_offset, r.id, r.ts, r.temp
+FROM ({READINGS_SQL}) r JOIN ({LATENESS_CLASSES_SQL}) c USING (feed, msg_offset) WHERE c.class = 'too_late'
+"""
+
+# Readings too late for all of their 30 s windows sliding every 5 s.
+SLIDE_LATENESS_SIDE_OUTPUT_SQL = f"""
+SELECT feed, msg_offset, id, ts, temp FROM (
+  SELECT *, max(ts) OVER (ORDER BY arrived_at, feed, msg_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm
+  FROM ({READINGS_SQL}))
+WHERE wm IS NOT NULL AND wm >= ts - ts % 5 + 30 + 2
+"""
+
+# Every firing of a 5 s window count with allowed lateness.
+ALLOWED_LATENESS_FIRINGS_SQL = f"""
+WITH c AS (
+  SELECT r.id, r.ts - r.ts % 5 AS s, r.arrived_at, r.feed, r.msg_offset, k.class
+  FROM ({READINGS_SQL}) r JOIN ({LATENESS_CLASSES_SQL}) k USING (feed, msg_offset)
+), g AS (
+  SELECT id, s, sum(CASE WHEN class = 'on_time' THEN 1 ELSE 0 END) AS on_time FROM c
+  WHERE class <> 'too_late' GROUP BY id, s
+)
+SELECT id, to_timestamp(s) AS window_start, to_timestamp(s + 5) AS window_end, 0::BIGINT AS firing,
+  on_time::BIGINT AS count FROM g WHERE on_time > 0
+UNION ALL
+SELECT c.id, to_timestamp(c.s), to_timestamp(c.s + 5), f AS firing, (g.on_time + f)::BIGINT AS count
+FROM (SELECT *, row_number() OVER (PARTITION BY id, s ORDER BY arrived_at, feed, msg_offset) AS f
+      FROM c WHERE class = 'late_update') c JOIN g USING (id, s)
+"""
+
+# Watermark assuming ascending event times.
+WATERMARK_ASCENDING_SQL = f"""
+SELECT feed, msg_offset, rt, make_timestamptz(epoch_us(m) - 1000) AS watermark,
+  coalesce(rt < mb, false) AS out_of_order FROM (
+  SELECT *, max(rt) OVER (ORDER BY arrived_at, feed, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
+    max(rt) OVER (ORDER BY arrived_at, feed, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
+  FROM ({READINGS_SQL}))
+"""
+
+# Watermark with 2 s of tolerated disorder.
+WATERMARK_BOUNDED_SQL = f"""
+SELECT feed, msg_offset, rt, make_timestamptz(epoch_us(mb) - 2000000) AS watermark_before,
+  make_timestamptz(epoch_us(m) - 2000000) AS watermark,
+  coalesce(epoch_us(rt) < epoch_us(mb) - 2000000, false) AS behind FROM (
+  SELECT *, max(rt) OVER (ORDER BY arrived_at, feed, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m,
+    max(rt) OVER (ORDER BY arrived_at, feed, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
+  FROM ({READINGS_SQL}))
+"""
+
+# Echo rows at processing time (ms) and one timer per sensor and due time.
+DELAYED_TIMER_ECHO_SQL = f"""
+SELECT 'echo' AS kind, id, make_timestamptz(epoch_us(arrived_at) // 1000 * 1000) AS at, feed, msg_offset
+FROM ({READINGS_SQL})
+UNION ALL
+SELECT DISTINCT 'timer', id, make_timestamptz(epoch_us(arrived_at) // 1000 * 1000 + 5000000), NULL::INTEGER,
+  NULL::BIGINT FROM ({READINGS_SQL})
+"""
+
+# Retract/add changelog of per-sensor count and mean.
+RETRACT_CHANGELOG_COUNT_AVG_SQL = f"""
+WITH a AS (
+  SELECT id, row_number() OVER w AS step,
+    CASE WHEN sum(CASE WHEN isnan(temp) THEN 1 ELSE 0 END) OVER w > 0 THEN 'NaN'::DOUBLE
+         ELSE avg(temp) OVER w END AS avg_temp
+  FROM ({READINGS_SQL}) WINDOW w AS ({_BY_ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, step, true AS is_add, step AS ct, avg_temp FROM a
+UNION ALL
+SELECT id, step + 1, false, step, avg_temp FROM a
+WHERE step < (SELECT max(step) FROM a b WHERE b.id = a.id)
+"""
+
+# Count per sensor and second, keyed id_ts.
+COUNT_PER_INSTANT_INDEX_UPSERT_SQL = f"""
+SELECT id || '_' || ts AS doc_id, id, ts, count(*) AS ct FROM ({READINGS_SQL}) GROUP BY id, ts
+"""
+
+# Reading counts per sensor.
+SENSOR_COUNT_DB_TABLE_SQL = f"SELECT id, count(*) AS ct FROM ({READINGS_SQL}) GROUP BY id"
+
+# Documents of sensor_1's readings keyed feed_offset.
+READINGS_INDEX_APPEND_SQL = f"""
+SELECT feed || '_' || msg_offset AS doc_id, id, temp FROM ({READINGS_SQL}) WHERE id = 'sensor_1'
+"""
+
+# Id and temperature of sensor_1's readings.
+SENSOR_FILTER_TO_CSV_SQL = f"SELECT id, temp FROM ({READINGS_SQL}) WHERE id = 'sensor_1'"
+
+# Each sensor's latest temperature text in arrival order.
+LATEST_TEMP_HASH_SQL = f"""
+SELECT f[1] AS id, arg_max(f[3], {{'a': arrived_at, 'f': feed, 'o': msg_offset}}) AS temp_text
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL GROUP BY f[1]
+"""
+
+# Latest-temperature table after the merge.
+LATEST_TEMP_DB_MERGE_SQL = f"""
+WITH latest AS (
+  SELECT id, arg_max(temp, {{'a': arrived_at, 'f': feed, 'o': msg_offset}}) AS temp FROM ({READINGS_SQL}) GROUP BY id
+)
+SELECT id, temp FROM latest
+UNION ALL
+SELECT id, temp FROM sensor_latest WHERE id NOT IN (SELECT id FROM latest)
+"""
+

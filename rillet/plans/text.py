@@ -147,3 +147,46 @@ FIRST_SEEN_WORDS_SQL = f"""
 SELECT word, line_id, pos FROM ({TOKENS_SQL})
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY arrived_at, line_id, pos) = 1
 """
+
+# Every token with its position.
+TOKENIZE_LINES_SQL = f"SELECT line_id, pos, word, one FROM ({TOKENS_SQL})"
+
+# Each occurrence with its word's count so far.
+RUNNING_WORD_COUNT_SQL = f"""
+SELECT line_id, pos, word,
+  count(*) OVER (PARTITION BY word ORDER BY arrived_at, line_id, pos
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM ({TOKENS_SQL})
+"""
+
+# Word counts per 30 s arrival window sliding every 5 s.
+SLIDING_WORD_COUNT_SQL = f"""
+SELECT word, make_timestamptz(s) AS window_start, make_timestamptz(s + 30000000) AS window_end, count(*) AS count
+FROM (SELECT word, unnest([b - 25000000, b - 20000000, b - 15000000, b - 10000000, b - 5000000, b]) AS s
+      FROM (SELECT word, epoch_us(arrived_at) - epoch_us(arrived_at) % 5000000 AS b FROM ({TOKENS_SQL})))
+GROUP BY word, s
+"""
+
+# First occurrences of words not yet in the shared set.
+FIRST_SEEN_WORDS_ACROSS_RUNS_SQL = f"""
+SELECT word, line_id, pos FROM ({FIRST_SEEN_WORDS_SQL}) WHERE word NOT IN (SELECT word FROM seen_words)
+"""
+
+# New words per line and vocabulary size so far.
+VOCABULARY_GROWTH_SQL = f"""
+SELECT l.line_id, coalesce(n.new_words, 0) AS new_words,
+  sum(coalesce(n.new_words, 0)) OVER (ORDER BY l.arrived_at, l.line_id
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS vocabulary
+FROM text_lines l LEFT JOIN (SELECT line_id, count(*) AS new_words FROM ({FIRST_SEEN_WORDS_SQL}) GROUP BY line_id) n
+  USING (line_id)
+"""
+
+# The word-count table after upserting every word's count.
+WORD_COUNT_TO_DB_SQL = f"""
+SELECT word, count AS ct FROM ({BATCH_WORD_COUNT_SQL})
+UNION ALL
+SELECT word, ct FROM word_totals WHERE word NOT IN (SELECT word FROM ({BATCH_WORD_COUNT_SQL}))
+"""
+
+# Messages of every inbox line.
+FILE_LINES_TO_TOPIC_SQL = "SELECT line_id, line AS value FROM text_lines"

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import sys
@@ -46,7 +47,7 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
@@ -55,6 +56,8 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return float(f"{v:.10g}")
     if hasattr(v, "item"):
         return _norm_value(v.item())
@@ -64,21 +67,39 @@ def _norm_value(v):
 def rows(pdf: pd.DataFrame, columns) -> list:
     out = []
     for rec in pdf[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm_value(x) if not (isinstance(x, float) and math.isnan(x)) else "NaN" for x in rec))
+        out.append(tuple(_norm_value(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
 def spark_rows(df) -> list:
-    pdf = df.toPandas()
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
-    return rows(pdf, df.columns)
+    """Rows collected as Python values, so nulls and NaN stay distinct."""
+    out = []
+    for r in df.collect():
+        vals = []
+        for v in r:
+            if isinstance(v, datetime.datetime):
+                v = pd.Timestamp(v.replace(tzinfo=datetime.timezone.utc) if v.tzinfo is None else v)
+            vals.append(v)
+        out.append(tuple(vals))
+    return rows(pd.DataFrame(out, columns=df.columns, dtype=object), df.columns)
 
 
 def duck_rows(tables_dir: str, sql: str, columns) -> list:
-    pdf = duck(tables_dir, sql)
-    for c in pdf.columns:
-        if pd.api.types.is_datetime64_any_dtype(pdf[c]):
-            pdf[c] = pdf[c].astype(object).where(pdf[c].notna(), None)
-    return rows(pdf, columns)
+    """DuckDB's rows as Python values (nulls and NaN distinct), in ``columns`` order."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    out = []
+    for rec in cur.fetchall():
+        vals = []
+        for v in rec:
+            if isinstance(v, datetime.datetime):
+                v = pd.Timestamp(v.replace(tzinfo=datetime.timezone.utc) if v.tzinfo is None else v)
+            vals.append(v)
+        out.append(tuple(vals))
+    return rows(pd.DataFrame(out, columns=names, dtype=object), columns)
