@@ -769,3 +769,19 @@ UNION ALL
 SELECT id, temp FROM sensor_latest WHERE id NOT IN (SELECT id FROM latest)
 """
 
+
+# Per feed and event-time hour: exact nearest-rank delay quantiles.
+ARRIVAL_DELAY_PROFILE_SQL = f"""
+WITH d AS (
+  SELECT feed, epoch_us(rt) - epoch_us(rt) % 3600000000 AS h, msg_offset,
+    (epoch_us(arrived_at) - epoch_us(rt)) / 1000000.0 AS delay FROM ({READINGS_SQL})
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY feed, h ORDER BY delay, msg_offset) AS k,
+    count(*) OVER (PARTITION BY feed, h) AS n FROM d
+)
+SELECT feed, make_timestamptz(h) AS hour, n,
+  max(delay) FILTER (WHERE k = greatest(ceil(0.5 * n), 1)) AS p50,
+  max(delay) FILTER (WHERE k = greatest(ceil(0.99 * n), 1)) AS p99,
+  max(delay) AS max_delay, count(*) FILTER (WHERE delay > 10) AS late_10s
+FROM r GROUP BY feed, h, n
+"""

@@ -190,3 +190,14 @@ SELECT word, ct FROM word_totals WHERE word NOT IN (SELECT word FROM ({BATCH_WOR
 
 # Messages of every inbox line.
 FILE_LINES_TO_TOPIC_SQL = "SELECT line_id, line AS value FROM text_lines"
+
+# Every (word, count so far) pair of comma-separated words.
+WORD_COUNT_TO_INDEX_SQL = r"""
+WITH pieces AS (
+  SELECT CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS toks
+  FROM text_lines
+), words AS (SELECT unnest(toks) AS word FROM pieces)
+SELECT word, unnest(generate_series(1, count(*))) AS count FROM words GROUP BY word
+"""
