@@ -49,7 +49,7 @@ def gt(a, b):
 
 def check(spark_df, expected, columns):
     got = spark_rows(spark_df)
-    want = rows(pd.DataFrame(expected, columns=columns), columns)
+    want = rows(pd.DataFrame(expected, columns=columns, dtype=object), columns)
     assert len(got) == len(want)
     assert got == want
 
