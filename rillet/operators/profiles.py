@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Agg, running
+from rillet.session import materialize
 
 
 def truncate_seconds(ts: Column, seconds: int) -> Column:
@@ -24,14 +25,18 @@ def truncate_seconds(ts: Column, seconds: int) -> Column:
 
 
 def exact_quantiles(df: DataFrame, key: Sequence[str], value: str, tiebreak: Sequence[str],
-                    quantiles: dict[str, float], rows_per_chunk: int | None = None) -> DataFrame:
+                    quantiles: dict[str, float], rows_per_chunk: int | None = None,
+                    checkpoint: bool = True) -> DataFrame:
     """Nearest-rank quantiles per key: the smallest value with at least ``q`` of rows at or below it.
 
     Rows are ranked by ``(value, tiebreak)`` with the chunked running count;
     the row at rank ``ceil(q * n)`` is the answer. No group is collected.
     """
     key = list(key)
-    ranked = running(df, key, [value, *tiebreak], [Agg("_rank", "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
+    if checkpoint:
+        df = materialize(df)
+    ranked = running(df, key, [value, *tiebreak], [Agg("_rank", "sum", F.lit(1).cast("bigint"))], rows_per_chunk,
+                     checkpoint=False)
     sizes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     picks = []
     for name, q in quantiles.items():
@@ -46,13 +51,14 @@ def arrival_delay_profile(readings: DataFrame, hour_seconds: int = 3600) -> Data
     """Per feed and event-time hour: count, exact p50/p99 and maximum of arrival delay,
     and the number of readings more than 10 seconds late."""
     delay = (F.unix_micros("arrived_at") - F.unix_micros("rt")) / F.lit(1_000_000.0)
-    d = readings.withColumn("delay", delay).withColumn("hour", truncate_seconds(F.col("rt"), hour_seconds))
+    d = readings.select("feed", "msg_offset", "rt", "arrived_at").withColumn("delay", delay)
+    d = materialize(d.withColumn("hour", truncate_seconds(F.col("rt"), hour_seconds)))
     base = d.groupBy("feed", "hour").agg(
         F.count(F.lit(1)).alias("n"),
         F.max("delay").alias("max_delay"),
         F.sum(F.when(F.col("delay") > 10, 1).otherwise(0)).cast("bigint").alias("late_10s"),
     )
-    qs = exact_quantiles(d, ["feed", "hour"], "delay", ["msg_offset"], {"p50": 0.5, "p99": 0.99})
+    qs = exact_quantiles(d, ["feed", "hour"], "delay", ["msg_offset"], {"p50": 0.5, "p99": 0.99}, checkpoint=False)
     return base.join(qs, ["feed", "hour"]).select("feed", "hour", "n", "p50", "p99", "max_delay", "late_10s")
 
 

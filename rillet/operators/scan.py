@@ -125,17 +125,21 @@ def running(
     order: Sequence[str],
     aggs: Sequence[Agg],
     rows_per_chunk: int | None = None,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
     ``order`` must be a total order within the key (unique per row). With no
     keys the whole input is one ordered sequence, split into time chunks in
     the same way, so a global prefix value never runs in a single task.
+    The input is read three times (statistics, scan, chunk totals), so it is
+    checkpointed first unless the caller says it already is.
     """
     keys = list(keys)
     order = list(order)
     rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
-    df = materialize(df)
+    if checkpoint:
+        df = materialize(df)
     no_keys = not keys
     if no_keys:
         df = df.withColumn("__g", F.lit(0))
