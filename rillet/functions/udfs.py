@@ -107,6 +107,69 @@ def aggregate_udf(df: DataFrame, key: str, value: str, agg: Accumulator, out: st
     return finished.select(key, F.when(F.col("__nan"), F.lit(float("nan"))).otherwise(F.col(out)).alias(out))
 
 
+class TableAccumulator(Protocol):
+    def zero(self) -> tuple: ...
+    def accumulate(self, acc: tuple, values: pd.Series) -> tuple: ...
+    def merge(self, a: tuple, b: tuple) -> tuple: ...
+    def emit(self, acc: tuple) -> list[tuple]: ...
+
+
+class TopN:
+    """Table-aggregate accumulator: the ``n`` largest non-NaN values with ranks 1..n."""
+
+    def __init__(self, n: int = 2):
+        self.n = n
+
+    def zero(self):
+        return ()
+
+    def accumulate(self, acc, values):
+        clean = values[values.notna()]
+        return tuple(sorted([*acc, *clean.nlargest(self.n).tolist()], reverse=True)[: self.n])
+
+    def merge(self, a, b):
+        return tuple(sorted([*a, *b], reverse=True)[: self.n])
+
+    def emit(self, acc):
+        return [(v, rank) for rank, v in enumerate(acc, 1)]
+
+
+def table_aggregate_udf(df: DataFrame, key: str, value: str, agg: TableAccumulator,
+                        out_schema: T.StructType) -> DataFrame:
+    """Group by ``key`` and turn each group into several rows with a user accumulator.
+
+    As with :func:`aggregate_udf`, each task accumulates its Arrow batches per
+    key and only the partial accumulators are shuffled; ``emit`` then turns a
+    key's merged accumulator into rows ``(key, *row)`` of ``out_schema``.
+    Accumulators travel as pickled bytes, so they may hold any Python value.
+    """
+    import pickle
+
+    ship_package(df.sparkSession)
+    key_type = df.schema[key].dataType
+    partial_schema = T.StructType([T.StructField(key, key_type), T.StructField("acc", T.BinaryType())])
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict = {}
+        for pdf in batches:
+            for k, vals in pdf.groupby(key, sort=False, dropna=False)[value]:
+                state[k] = agg.accumulate(state.get(k, agg.zero()), vals)
+        if state:
+            yield pd.DataFrame({key: list(state), "acc": [pickle.dumps(a) for a in state.values()]})
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        merged: dict = {}
+        for pdf in batches:
+            for k, blob in zip(pdf[key], pdf["acc"]):
+                acc = pickle.loads(blob)
+                merged[k] = agg.merge(merged[k], acc) if k in merged else acc
+        out = [(k, *row) for k, acc in merged.items() for row in agg.emit(acc)]
+        yield pd.DataFrame.from_records(out, columns=out_schema.fieldNames())
+
+    partials = df.select(key, value).mapInPandas(partial, partial_schema)
+    return partials.repartition(key).mapInPandas(final, out_schema)
+
+
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object],
                       fn: Callable[[object, pd.DataFrame], pd.DataFrame],
                       close_resource: Callable[[object], None], schema: T.StructType | str) -> DataFrame:

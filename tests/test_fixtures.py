@@ -137,3 +137,27 @@ def test_tokens_keep_inner_empties(spark):
     df = spark.createDataFrame([(1, "  a  b "), (2, ""), (3, "   "), (4, "x\ty,z\r")], "line_id bigint, line string")
     got = sorted((r.line_id, r.pos, r.word) for r in words.tokenize(df).collect())
     assert got == [(1, 1, ""), (1, 2, ""), (1, 3, "a"), (1, 4, ""), (1, 5, "b"), (2, 1, ""), (4, 1, "x\ty,z\r")]
+
+
+def test_table_aggregate_top_two_equals_native(spark):
+    from pyspark.sql import types as T
+
+    from rillet.functions.udfs import TopN, table_aggregate_udf
+
+    # Made-up temperatures, spread over several partitions.
+    df = spark.createDataFrame([("a", 7.0), ("a", 7.0), ("a", 3.0), ("b", -5.0), ("b", -2.0), ("c", float("nan")),
+                                ("d", 1.0)], "id string, temp double").repartition(3)
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("temp", T.DoubleType()),
+                           T.StructField("rank", T.LongType())])
+    got = sorted(tuple(r) for r in table_aggregate_udf(df, "id", "temp", TopN(2), schema).collect())
+    assert got == [("a", 7.0, 1), ("a", 7.0, 2), ("b", -5.0, 2), ("b", -2.0, 1), ("d", 1.0, 1)]
+
+
+def test_sql_over_view_and_grouping(spark):
+    from rillet.operators.grouping import group_count, group_distinct, sql_over_view
+
+    df = readings(spark, [(1, 2.0), (1, 4.0), (2, 6.0)])
+    got = sql_over_view(df, "r", "SELECT id, count(*) AS ct, avg(temp) AS a FROM r GROUP BY id").first()
+    assert (got.ct, got.a) == (3, 4.0)
+    assert sorted((r.ts, r.ct) for r in group_count(df, ["id", "ts"]).collect()) == [(1, 2), (2, 1)]
+    assert group_distinct(df, ["id", "ts"]).count() == 2
