@@ -42,7 +42,7 @@ def sensor_minute_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 # Distinct JSON messages with their validity decided from JSON value types.
 CLASSIFIED_JSON_SQL = """

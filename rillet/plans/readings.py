@@ -378,7 +378,7 @@ def approx_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views under
 # their own names. Each states what one job returns; tests compare the job's
 # rows with it.
 

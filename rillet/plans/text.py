@@ -124,7 +124,7 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the raw tables registered as views.
+# Expected-result SQL (DuckDB dialect) over the raw tables registered as views.
 
 # Tokens: split on single spaces, trailing empty tokens dropped.
 TOKENS_SQL = r"""

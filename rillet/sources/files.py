@@ -39,7 +39,7 @@ def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
 
 
 def from_records(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
-    """A typed table from literal records (small reference data, tests)."""
+    """A typed table from literal records (small lookup data, tests)."""
     return spark.createDataFrame(list(rows), schema)
 
 
