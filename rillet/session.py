@@ -55,14 +55,16 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 
     Operators that read their input several times (statistics, then the
     scan, then per-chunk totals) call this first, so the input is computed
-    once and a lost executor is recovered from the written copy.
+    once; a lost executor is recovered from the written files rather than by
+    recomputing the input, and later reads keep column pruning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
