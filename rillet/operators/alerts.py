@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Agg, row_frames, running
+from rillet.operators.scan import Agg, running
 
 
 def jump_alert(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], threshold: float = 10.0,
@@ -24,8 +24,7 @@ def jump_alert(df: DataFrame, key: Sequence[str], value: str, order: Sequence[st
     Adds ``previous`` and ``current``. A first row never alerts, a difference
     of exactly ``threshold`` does not, and a pair with NaN never alerts.
     """
-    framed = row_frames(df, key, order, 1, {"previous": lambda _, o: F.lag(F.col(value), 1).over(o)},
-                        rows_per_chunk)
+    framed = running(df, key, order, [Agg("previous", "prev", F.col(value))], rows_per_chunk)
     cur = F.col(value)
     prev = F.col("previous")
     return framed.where(
@@ -71,14 +70,8 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
     when there is no next segment.
     """
     h = int(round(horizon_seconds * 1_000_000))
-    framed = row_frames(
-        df, [key], order, 1,
-        {
-            "_pv": lambda _, o: F.lag(F.col(value), 1).over(o),
-            "_pt": lambda _, o: F.lag(F.col(time), 1).over(o),
-        },
-        rows_per_chunk,
-    )
+    framed = running(df, [key], order, [Agg("_pv", "prev", F.col(value)), Agg("_pt", "prev", F.col(time))],
+                     rows_per_chunk)
     t = F.unix_micros(F.col(time))
     starts = framed.withColumn(
         "_cut",

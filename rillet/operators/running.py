@@ -83,8 +83,7 @@ def rolling_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
 def with_previous(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, out: str = "previous",
                   rows_per_chunk: int | None = None) -> DataFrame:
     """The key's previous row's ``value`` (null on the first row), skew-safe ``lag``."""
-    return row_frames(df, key, order, 1, {out: lambda _, ordered: F.lag(F.col(value), 1).over(ordered)},
-                      rows_per_chunk)
+    return running(df, key, order, [Agg(out, "prev", F.col(value))], rows_per_chunk)
 
 
 def retract_changelog(df: DataFrame, key: str, order: Sequence[str], value: str,

@@ -16,7 +16,9 @@ here give the same exact results while splitting hot keys:
    window over earlier chunks into a carry-in, joined back on
    ``(key, chunk)`` and folded into the local value.
 
-Only associative aggregates are offered: sum, max, min and first. Bounded
+Only associative aggregates are offered: sum, max, min, first and the
+previous row's value (inside a chunk a ``lag``; at a chunk's first row the
+last value of the nearest earlier chunk). Longer bounded
 frames (``rows BETWEEN k PRECEDING AND CURRENT ROW``, ``lag``) first number
 the rows of each key exactly with the running count, then cut the numbered
 rows into fixed blocks whose first ``k`` rows see a copy of the previous
@@ -40,7 +42,7 @@ DEFAULT_ROWS_PER_CHUNK = 250_000
 # Session setting that overrides the default chunk size.
 ROWS_PER_CHUNK_CONF = "spark.rillet.scan.rowsPerChunk"
 
-_KINDS = ("sum", "max", "min", "first")
+_KINDS = ("sum", "max", "min", "first", "prev")
 
 
 def resolve_rows_per_chunk(df: DataFrame, rows_per_chunk: int | None) -> int:
@@ -55,6 +57,8 @@ class Agg:
     """One running aggregate: ``kind`` of ``expr`` over the key's rows so far.
 
     ``exclusive`` leaves the current row out (rows strictly before it).
+    ``prev`` is the previous row's value (``lag`` by one), null on a key's
+    first row.
     """
 
     name: str
@@ -152,8 +156,11 @@ def running(
 
     scanned = chunked
     for a in aggs:
-        w = exclusive if a.exclusive else inclusive
-        scanned = scanned.withColumn(f"__local_{a.name}", _window_value(a.kind, a.expr, w))
+        if a.kind == "prev":
+            local = F.lag(F.struct(a.expr.alias("v")), 1).over(local_w)
+        else:
+            local = _window_value(a.kind, a.expr, exclusive if a.exclusive else inclusive)
+        scanned = scanned.withColumn(f"__local_{a.name}", local)
 
     # Per-chunk totals of hot keys, folded over earlier chunks into a carry-in.
     order_struct = F.struct(*ordering)
@@ -161,6 +168,8 @@ def running(
     for a in aggs:
         if a.kind == "first":
             totals.append(F.min_by(a.expr, order_struct).alias(f"__tot_{a.name}"))
+        elif a.kind == "prev":
+            totals.append(F.max_by(F.struct(a.expr.alias("v")), order_struct).alias(f"__tot_{a.name}"))
         else:
             totals.append(getattr(F, a.kind)(a.expr).alias(f"__tot_{a.name}"))
     per_chunk = chunked.where(F.col("__hot")).groupBy(*keys, "__chunk").agg(*totals)
@@ -168,12 +177,17 @@ def running(
     carry = per_chunk.select(
         *keys,
         "__chunk",
-        *[_window_value(a.kind, F.col(f"__tot_{a.name}"), earlier).alias(f"__carry_{a.name}") for a in aggs],
+        *[(F.last(F.col(f"__tot_{a.name}")).over(earlier) if a.kind == "prev"
+           else _window_value(a.kind, F.col(f"__tot_{a.name}"), earlier)).alias(f"__carry_{a.name}") for a in aggs],
     )
 
     out = scanned.join(carry, [*keys, "__chunk"], "left")
     for a in aggs:
-        out = out.withColumn(a.name, _combine(a.kind, F.col(f"__carry_{a.name}"), F.col(f"__local_{a.name}")))
+        if a.kind == "prev":
+            value = F.coalesce(F.col(f"__local_{a.name}"), F.col(f"__carry_{a.name}"))["v"]
+        else:
+            value = _combine(a.kind, F.col(f"__carry_{a.name}"), F.col(f"__local_{a.name}"))
+        out = out.withColumn(a.name, value)
     drop = ["__chunk", "__hot"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
     if no_keys:
         drop.append("__g")

@@ -60,9 +60,7 @@ def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float, o
     """
     order = list(order or [time])
     gap_us = int(round(gap_seconds * 1_000_000))
-    with_prev = row_frames(
-        df, key, order, 1, {"_prev": lambda _, ordered: F.lag(F.col(time), 1).over(ordered)}, rows_per_chunk
-    )
+    with_prev = running(df, key, order, [Agg("_prev", "prev", F.col(time))], rows_per_chunk)
     starts = with_prev.withColumn(
         "_new",
         (F.col("_prev").isNull() | (F.unix_micros(time) - F.unix_micros("_prev") > gap_us)).cast("bigint"),
