@@ -19,7 +19,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     splitting it, so the order of lines is known; each file must fit in a
     task's memory. Columns: ``file_name``, ``line_no`` (from 1), ``line``.
     """
-    whole = spark.read.option("wholetext", "true").text(path).select(
+    whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     return whole.select(
         "file_name",
