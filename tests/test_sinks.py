@@ -68,3 +68,21 @@ def test_fixture_splits_and_bands(spark):
                                    (5, "s", 5, float("nan"))], "k int, id string, ts bigint, temp double")
     bands = [r.band for r in route_bands(temps, "temp").orderBy("k").collect()]
     assert bands == ["main", "medium", "medium", "low", "low"]
+
+
+def test_first_seen_across_runs_outputs_nothing_the_second_time(spark):
+    tables = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="seen-")
+    first = text.first_seen_words_across_runs(spark, tables, out_dir=out).count()
+    second = text.first_seen_words_across_runs(spark, tables, out_dir=out).count()
+    assert first > 0 and second == 0
+
+
+def test_sql_forms_equal_api_forms(spark):
+    from rillet.plans import readings, user_functions
+
+    tables = data_dir("odd")
+    assert spark_rows(readings.count_avg_per_sensor(spark, tables, use_sql=True)) == \
+        spark_rows(readings.count_avg_per_sensor(spark, tables))
+    assert spark_rows(user_functions.scalar_udf_id_length(spark, tables, use_sql=True)) == \
+        spark_rows(user_functions.scalar_udf_id_length(spark, tables))
