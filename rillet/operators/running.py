@@ -93,21 +93,21 @@ def retract_changelog(df: DataFrame, key: str, order: Sequence[str], value: str,
     Step ``n`` of a key emits a retract of the aggregate after step ``n - 1``
     and an add of the new one; the first step emits only the add. Because the
     count grows on every row, consecutive aggregates always differ. The
-    retract of step ``n`` is the add of step ``n - 1`` moved one step on, so it
-    comes from a join on ``(key, step)`` rather than an ordered window.
+    retracted aggregate is the sum over the rows strictly before, taken in
+    the same scan, so the changelog needs no join back to the key.
     """
-    adds = running(
+    scanned = running(
         df, [key], order,
-        [Agg("step", "sum", F.lit(1).cast("bigint")), Agg("_sum", "sum", F.col(value))],
+        [
+            Agg("step", "sum", F.lit(1).cast("bigint")),
+            Agg("_sum", "sum", F.col(value)),
+            Agg("_sum_before", "sum", F.col(value), exclusive=True),
+        ],
         rows_per_chunk,
-    ).select(
-        key, "step", F.lit(True).alias("is_add"), F.col("step").alias("ct"),
-        (F.col("_sum") / F.col("step")).alias(f"avg_{value}"),
-    )
-    last = adds.groupBy(key).agg(F.max("step").alias("_last"))
-    retracts = (
-        adds.join(last, key)
-        .where(F.col("step") < F.col("_last"))
-        .select(key, (F.col("step") + 1).alias("step"), F.lit(False).alias("is_add"), "ct", f"avg_{value}")
     )
+    adds = scanned.select(key, "step", F.lit(True).alias("is_add"), F.col("step").alias("ct"),
+                          (F.col("_sum") / F.col("step")).alias(f"avg_{value}"))
+    retracts = scanned.where(F.col("step") > 1).select(
+        key, "step", F.lit(False).alias("is_add"), (F.col("step") - 1).alias("ct"),
+        (F.col("_sum_before") / (F.col("step") - 1)).alias(f"avg_{value}"))
     return adds.unionByName(retracts)
