@@ -64,5 +64,8 @@ def word_count_documents(messages: DataFrame) -> DataFrame:
 def run_word_count_stream(spark: SparkSession, messages: DataFrame, counts: KeyedTable, target: KeyedTable,
                           checkpoint: str):
     """Start the streaming word count into ``target``; returns the query."""
-    return (messages.writeStream.foreachBatch(word_count_to_table(counts, target))
-            .option("checkpointLocation", checkpoint).start())
+    from rillet.streaming.jobs import start
+
+    writer = messages.writeStream.foreachBatch(word_count_to_table(counts, target)).option(
+        "checkpointLocation", checkpoint)
+    return start(writer, spark)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from rillet.operators.scan import Agg, _combine, running
 from rillet.sinks.stores import KeyedTable
+from rillet.streaming.jobs import start
 
 
 def _batch_total(a: Agg, order: Sequence[str]):
@@ -76,6 +77,6 @@ def running_stream(spark: SparkSession, stream: DataFrame, keys: Sequence[str],
                      for a in aggs])
         state.upsert(merged, version=version)
 
-    query = (stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    return query, occurrences
+    writer = (stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{out_dir}/checkpoint")
+              .trigger(availableNow=True))
+    return start(writer, spark), occurrences

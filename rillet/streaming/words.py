@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from rillet.operators import words as W
 from rillet.operators.scan import Agg, running
 from rillet.sinks.stores import KeyedTable
+from rillet.streaming.jobs import start
 
 _TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
@@ -36,6 +37,6 @@ def running_word_count_stream(spark: SparkSession, lines: DataFrame, out_dir: st
         written = spark.read.parquet(f"{occurrences}/batch={batch_id:012d}")
         totals.upsert(written.groupBy("word").agg(F.max("count").alias("count")), version=version)
 
-    query = (lines.writeStream.foreachBatch(step).option("checkpointLocation", f"{out_dir}/checkpoint")
-             .trigger(availableNow=True).start())
-    return query, occurrences
+    writer = (lines.writeStream.foreachBatch(step).option("checkpointLocation", f"{out_dir}/checkpoint")
+              .trigger(availableNow=True))
+    return start(writer, spark), occurrences
