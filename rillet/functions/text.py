@@ -58,11 +58,6 @@ def parse_double(field: Column) -> Column:
     )
 
 
-def utf16_safe_length(c: Column) -> Column:
-    """Length in Unicode code points (Spark's ``length``)."""
-    return F.length(c)
-
-
 def double_text(c: Column) -> Column:
     """A double as shortest decimal text that reads back to the same value."""
     return c.cast("string")

@@ -117,3 +117,39 @@ def heavy_hitters(tokens: DataFrame, report_share: float = 0.0075) -> DataFrame:
         .where(F.col("est_count") >= F.col("_n") * F.lit(report_share))
         .select("word", "est_count")
     )
+
+
+def feed_quality(raw: DataFrame, fault_value: float = -127.0, late_seconds: float = 10.0) -> DataFrame:
+    """Per feed and arrival hour: what the feed delivered and how much of it was usable.
+
+    ``delivered`` counts deliveries, copies included; ``messages`` distinct
+    messages and ``redelivered`` the difference. Rejected messages are
+    counted by reason; among valid readings, ``nan_temps`` counts NaN,
+    ``fault_temps`` the sensors' fault value and ``late`` readings arriving
+    more than ``late_seconds`` after their event time. Both sides are partial
+    aggregates joined on the small ``(feed, hour)`` key.
+    """
+    from rillet.sources.feeds import classify_lines, dedupe_messages
+
+    hour = truncate_seconds(F.col("arrived_at"), 3600)
+    delivered = raw.groupBy("feed", hour.alias("hour")).agg(F.count(F.lit(1)).alias("delivered"))
+    c = classify_lines(dedupe_messages(raw))
+    ok = F.col("reason").isNull()
+    delay = F.unix_micros("arrived_at") - F.unix_micros("rt")
+
+    def n(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    stats = c.groupBy("feed", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        n(F.col("reason") == "null_line").alias("null_line"),
+        n(F.col("reason") == "too_few_fields").alias("too_few_fields"),
+        n(F.col("reason") == "bad_ts").alias("bad_ts"),
+        n(F.col("reason") == "bad_temp").alias("bad_temp"),
+        n(ok & F.isnan("temp")).alias("nan_temps"),
+        n(ok & (F.col("temp") == F.lit(fault_value))).alias("fault_temps"),
+        n(ok & (delay > F.lit(int(late_seconds * 1_000_000)))).alias("late"),
+    )
+    return delivered.join(stats, ["feed", "hour"]).select(
+        "feed", "hour", "delivered", "messages", (F.col("delivered") - F.col("messages")).alias("redelivered"),
+        "null_line", "too_few_fields", "bad_ts", "bad_temp", "nan_temps", "fault_temps", "late")

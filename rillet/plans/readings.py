@@ -785,3 +785,32 @@ SELECT feed, make_timestamptz(h) AS hour, n,
   max(delay) AS max_delay, count(*) FILTER (WHERE delay > 10) AS late_10s
 FROM r GROUP BY feed, h, n
 """
+
+
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and arrival hour: deliveries, copies, rejects by reason, NaN and fault readings, late arrivals."""
+    from rillet.operators.profiles import feed_quality
+
+    return feed_quality(read_table(spark, tables_dir, "reading_lines"))
+
+
+# Per feed and arrival hour: deliveries, rejects by reason and questionable readings.
+FEED_QUALITY_REPORT_SQL = f"""
+WITH d AS (
+  SELECT feed, epoch_us(arrived_at) - epoch_us(arrived_at) % 3600000000 AS h, count(*) AS delivered
+  FROM reading_lines GROUP BY ALL
+), c AS (
+  SELECT feed, epoch_us(arrived_at) - epoch_us(arrived_at) % 3600000000 AS h, count(*) AS messages,
+    count(*) FILTER (WHERE reason = 'null_line') AS null_line,
+    count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+    count(*) FILTER (WHERE reason = 'bad_ts') AS bad_ts,
+    count(*) FILTER (WHERE reason = 'bad_temp') AS bad_temp,
+    count(*) FILTER (WHERE reason IS NULL AND isnan(temp_v)) AS nan_temps,
+    count(*) FILTER (WHERE reason IS NULL AND temp_v = -127.0) AS fault_temps,
+    count(*) FILTER (WHERE reason IS NULL AND epoch_us(arrived_at) - ts_v * 1000000 > 10000000) AS late
+  FROM ({CLASSIFIED_LINES_SQL}) GROUP BY ALL
+)
+SELECT feed, make_timestamptz(h) AS hour, delivered, messages, delivered - messages AS redelivered,
+  null_line, too_few_fields, bad_ts, bad_temp, nan_temps, fault_temps, late
+FROM d JOIN c USING (feed, h)
+"""
