@@ -22,8 +22,9 @@ READING_COLUMNS = ["id", "ts", "temp", "rt", "arrived_at", "feed", "msg_offset"]
 ERROR_COLUMNS = ["feed", "msg_offset", "arrived_at", "line", "reason"]
 JSON_ERROR_COLUMNS = ["feed", "msg_offset", "arrived_at", "payload"]
 
-# Largest magnitude of epoch seconds that still fits a microsecond timestamp.
+# Largest magnitudes of epoch seconds and milliseconds that still fit a microsecond timestamp.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
+_MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 
 def dedupe_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -110,7 +111,8 @@ def classify_json(messages: DataFrame) -> DataFrame:
         .withColumn("id", F.when(F.col("valid"), F.try_variant_get(v, "$.id", "string")))
         .withColumn("ts", F.when(F.col("valid"), ts))
         .withColumn("temp", F.when(F.col("valid"), F.try_variant_get(v, "$.temp", "double")))
-        .withColumn("rt", F.when(F.col("valid"), F.timestamp_millis(F.col("ts"))))
+        .withColumn("rt", F.when(F.col("valid") & (F.abs(F.col("ts")) <= F.lit(_MAX_EPOCH_MILLIS)),
+                                 F.timestamp_millis(F.col("ts"))))
     )
 
 

@@ -161,3 +161,19 @@ def test_sql_over_view_and_grouping(spark):
     assert (got.ct, got.a) == (3, 4.0)
     assert sorted((r.ts, r.ct) for r in group_count(df, ["id", "ts"]).collect()) == [(1, 2), (2, 1)]
     assert group_distinct(df, ["id", "ts"]).count() == 2
+
+
+def test_json_rules(spark):
+    # Made-up payloads covering the JSON validity rules.
+    payloads = ['{"id":"a","ts":1000,"temp":1.5}', '{"ts":2000,"temp":3,"id":"b","unit":"C"}',
+                '{"id":"c","ts":"3000","temp":1}', '{"id":"d","ts":4000,"temp":"2.5"}', '{"id":"e","ts":5000}',
+                '{"id":"f","ts":6000,"temp":null}', '{"id":7,"ts":7000,"temp":1}', '{"id":"g","ts":8.5,"temp":1}',
+                '[1,2]', '{"id":"h","ts":9000', None, '{\n  "id": "i",\n  "ts": 10000,\n  "temp": -0.5e1\n}',
+                '{"id":"j","ts":9000000000000000000,"temp":1}']
+    raw = spark.createDataFrame([(i, 0, T0, p) for i, p in enumerate(payloads)],
+                                "msg_offset bigint, feed int, arrived_at timestamp, payload string")
+    c = {r.msg_offset: r for r in feeds.classify_json(raw).collect()}
+    assert [i for i, r in sorted(c.items()) if r.valid] == [0, 1, 11, 12]
+    assert (c[1].id, c[1].ts, c[1].temp) == ("b", 2000, 3.0)
+    assert c[11].temp == -5.0 and c[0].rt.timestamp() == 1.0
+    assert c[12].rt is None
