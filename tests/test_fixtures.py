@@ -177,3 +177,25 @@ def test_json_rules(spark):
     assert (c[1].id, c[1].ts, c[1].temp) == ("b", 2000, 3.0)
     assert c[11].temp == -5.0 and c[0].rt.timestamp() == 1.0
     assert c[12].rt is None
+
+
+def test_hot_key_is_split_and_results_stay_exact(spark):
+    from pyspark.sql import Window
+
+    from rillet.operators.scan import Agg, _with_chunks, running
+
+    # Made-up readings: key "hot" holds a third of all rows, the rest are spread thin.
+    rows = [("hot" if i % 3 == 0 else f"k{i % 97}", i, float((i * 37) % 101), T0 + dt.timedelta(seconds=i), 0, i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id string, ts bigint, temp double, arrived_at timestamp, feed int, "
+                                     "msg_offset bigint")
+    chunks = _with_chunks(df, ["id"], ORDER, 100).where("id = 'hot'").select("__chunk").distinct().count()
+    assert chunks == 10
+    got = running(df, ["id"], ORDER, [Agg("n", "sum", F.lit(1).cast("bigint")), Agg("m", "max", F.col("temp")),
+                                      Agg("p", "prev", F.col("temp"))], rows_per_chunk=100)
+    w = Window.partitionBy("id").orderBy(*ORDER)
+    want = df.select("msg_offset", F.row_number().over(w).cast("bigint").alias("n"),
+                     F.max("temp").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("m"),
+                     F.lag("temp").over(w).alias("p"))
+    assert got.select("msg_offset", "n", "m", "p").exceptAll(want).count() == 0
+    assert want.exceptAll(got.select("msg_offset", "n", "m", "p")).count() == 0
