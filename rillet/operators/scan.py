@@ -18,11 +18,11 @@ here give the same exact results while splitting hot keys:
 
 Only associative aggregates are offered: sum, max, min, first and the
 previous row's value (inside a chunk a ``lag``; at a chunk's first row the
-last value of the nearest earlier chunk). Longer bounded
-frames (``rows BETWEEN k PRECEDING AND CURRENT ROW``, ``lag``) first number
-the rows of each key exactly with the running count, then cut the numbered
-rows into fixed blocks whose first ``k`` rows see a copy of the previous
-block's last ``k`` rows.
+last value of the nearest earlier chunk). Longer bounded frames
+(``rows BETWEEN k PRECEDING AND CURRENT ROW``) first number the rows of each
+key exactly with the running count, then cut the numbered rows into fixed
+blocks whose first ``k`` rows see a copy of the previous block's last ``k``
+rows. Keys are matched null-safely, so a null key is one key like any other.
 """
 
 from __future__ import annotations
@@ -98,8 +98,15 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(carry, local)
 
 
+def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Left join on ``cols`` treating null as a value (``<=>``), keeping one copy of each column."""
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in cols]
+    return left.join(renamed, cond, "left").drop(*[f"__r_{c}" for c in cols])
+
+
 def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk: int) -> DataFrame:
-    """Add ``_chunk``: 0 for cold keys, an equal-time-span slice for hot keys."""
+    """Add ``__chunk``: 0 for cold keys, an equal-time-span slice for hot keys."""
     t = _numeric(df, order[0])
     base = df.withColumn("__t", t)
     stats = base.groupBy(*keys).agg(
@@ -116,7 +123,7 @@ def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chun
         F.floor((F.col("__t") - F.col("__t0")) / F.col("__w")), F.col("__k") - F.lit(1)
     )
     return (
-        base.join(hot, keys, "left")
+        _join_on(base, hot, keys)
         .withColumn("__chunk", F.coalesce(F.when(F.col("__w") > 0, chunk), F.lit(0)).cast("bigint"))
         .withColumn("__hot", F.col("__k").isNotNull())
         .drop("__t", "__t0", "__k", "__w")
@@ -181,7 +188,7 @@ def running(
            else _window_value(a.kind, F.col(f"__tot_{a.name}"), earlier)).alias(f"__carry_{a.name}") for a in aggs],
     )
 
-    out = scanned.join(carry, [*keys, "__chunk"], "left")
+    out = _join_on(scanned, carry, [*keys, "__chunk"])
     for a in aggs:
         if a.kind == "prev":
             value = F.coalesce(F.col(f"__local_{a.name}"), F.col(f"__carry_{a.name}"))["v"]
