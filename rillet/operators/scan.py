@@ -22,7 +22,9 @@ last value of the nearest earlier chunk). Longer bounded frames
 (``rows BETWEEN k PRECEDING AND CURRENT ROW``) first number the rows of each
 key exactly with the running count, then cut the numbered rows into fixed
 blocks whose first ``k`` rows see a copy of the previous block's last ``k``
-rows. Keys are matched null-safely, so a null key is one key like any other.
+rows. Internally the keys travel as one struct column, which is never null
+and compares null fields as equal, so a null key is one key like any other
+and every join stays a plain equi-join on the window's own partitioning.
 """
 
 from __future__ import annotations
@@ -98,13 +100,6 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(carry, local)
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    """Left join on ``cols`` treating null as a value (``<=>``), keeping one copy of each column."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in cols else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"__r_{c}"]) for c in cols]
-    return left.join(renamed, cond, "left").drop(*[f"__r_{c}" for c in cols])
-
-
 def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk: int) -> DataFrame:
     """Add ``__chunk``: 0 for cold keys, an equal-time-span slice for hot keys."""
     t = _numeric(df, order[0])
@@ -123,7 +118,7 @@ def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chun
         F.floor((F.col("__t") - F.col("__t0")) / F.col("__w")), F.col("__k") - F.lit(1)
     )
     return (
-        _join_on(base, hot, keys)
+        base.join(hot, keys, "left")
         .withColumn("__chunk", F.coalesce(F.when(F.col("__w") > 0, chunk), F.lit(0)).cast("bigint"))
         .withColumn("__hot", F.col("__k").isNotNull())
         .drop("__t", "__t0", "__k", "__w")
@@ -151,10 +146,11 @@ def running(
     rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
     if checkpoint:
         df = materialize(df)
-    no_keys = not keys
-    if no_keys:
-        df = df.withColumn("__g", F.lit(0))
-        keys = ["__g"]
+    if keys:
+        df = df.withColumn("__kid", F.struct(*[F.col(k) for k in keys]))
+    else:
+        df = df.withColumn("__kid", F.lit(0))
+    keys = ["__kid"]
     chunked = _with_chunks(df, keys, order, rows_per_chunk)
     ordering = [F.col(c) for c in order]
     local_w = Window.partitionBy(*keys, "__chunk").orderBy(*ordering)
@@ -188,16 +184,14 @@ def running(
            else _window_value(a.kind, F.col(f"__tot_{a.name}"), earlier)).alias(f"__carry_{a.name}") for a in aggs],
     )
 
-    out = _join_on(scanned, carry, [*keys, "__chunk"])
+    out = scanned.join(carry, [*keys, "__chunk"], "left")
     for a in aggs:
         if a.kind == "prev":
             value = F.coalesce(F.col(f"__local_{a.name}"), F.col(f"__carry_{a.name}"))["v"]
         else:
             value = _combine(a.kind, F.col(f"__carry_{a.name}"), F.col(f"__local_{a.name}"))
         out = out.withColumn(a.name, value)
-    drop = ["__chunk", "__hot"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
-    if no_keys:
-        drop.append("__g")
+    drop = ["__kid", "__chunk", "__hot"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
     return out.drop(*drop)
 
 

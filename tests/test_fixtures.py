@@ -207,6 +207,7 @@ def test_null_key_is_split_like_any_other(spark):
     # Made-up rows whose key is null for half of them.
     rows = [(None if i % 2 else "a", T0 + dt.timedelta(seconds=i), 0, i) for i in range(400)]
     df = spark.createDataFrame(rows, "id string, arrived_at timestamp, feed int, msg_offset bigint")
-    assert _with_chunks(df, ["id"], ORDER, 50).where("id IS NULL").select("__chunk").distinct().count() == 4
+    keyed = df.withColumn("__kid", F.struct("id"))
+    assert _with_chunks(keyed, ["__kid"], ORDER, 50).where("id IS NULL").select("__chunk").distinct().count() == 4
     got = running(df, ["id"], ORDER, [Agg("n", "sum", F.lit(1).cast("bigint"))], rows_per_chunk=50)
     assert sorted(r.n for r in got.where("id IS NULL").collect()) == list(range(1, 201))
