@@ -82,7 +82,8 @@ def exact_copies(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     # Written once: numbers the rows for good, and the later steps do not read the texts again.
     rows = materialize(recipes(docs, id_bits).withColumn("row", F.monotonically_increasing_id()))
     chunks = rows.select("row", F.explode("chunks").alias("chunk")).select("row", "chunk.id", "chunk.digest")
-    shared = chunks.select("id", "digest").distinct().groupBy("id").count().where("count > 1").select("id")
+    # Almost always empty; written, so that its size is known and the join need not deal out the chunks.
+    shared = materialize(chunks.select("id", "digest").distinct().groupBy("id").count().where("count > 1").select("id"))
     unsure = chunks.join(shared, "id", "left_semi").select("row").distinct().withColumn("unsure", F.lit(True))
     listed = rows.join(unsure, "row", "left").select(
         "row", "doc_id", "points", "text_sha256",
