@@ -108,9 +108,15 @@ def _sets(docs: DataFrame) -> DataFrame:
     return map_slices(docs, "text", make, "text_key binary, hashes binary, counts binary")
 
 
+def _paired(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with the shingles of both."""
+    for n in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(n), F.col("hashes").alias(f"{n}_hashes"), F.col("counts").alias(f"{n}_counts")), n)
+    return pairs.select("a", "b", "a_hashes", "a_counts", "b_hashes", "b_counts")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, idf, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    left, right = (sets.select(F.col("node").alias(n), F.col("hashes").alias(f"{n}_hashes"), F.col("counts").alias(f"{n}_counts")) for n in "ab")
 
     def make():
         def weighed(hashes: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +132,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, idf, threshold: float) -> DataFra
 
         return step
 
-    return map_slices(pairs.join(left, "a").join(right, "b").select("a", "b", "a_hashes", "a_counts", "b_hashes", "b_counts"), "a_hashes", make, "a long, b long")
+    return map_slices(_paired(pairs, sets), "a_hashes", make, "a long, b long")
+
+
+def _beyond(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pair, the shingles that ``a`` has and ``b`` lacks: ``node``, ``centre``, ``shingle``."""
+
+    def make():
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+            own = [np.setdiff1d(np.frombuffer(a.as_py(), np.int64), np.frombuffer(b.as_py(), np.int64), assume_unique=True) for a, b in zip(batch.column("a_hashes"), batch.column("b_hashes"), strict=True)]
+            lengths = [len(x) for x in own]
+            nodes, centres = (np.repeat(batch.column(c).to_numpy(), lengths) for c in "ab")
+            return pa.record_batch([pa.array(nodes), pa.array(centres), pa.array(np.concatenate(own))], ["node", "centre", "shingle"])
+
+        return step
+
+    return map_slices(_paired(pairs, sets), "a_hashes", make, "node long, centre long, shingle long")
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -140,9 +161,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     id takes part, and is kept only if no other row of its class has an id.
 
     No group of copies is expanded into its pairs. Equal texts are one node.
-    In each bucket of candidates all nodes are first compared with two
-    of them, and only nodes that are still in different classes are then
-    compared with each other, so no similar pair of a bucket stays apart.
+    In each bucket of candidates all nodes are compared with the one that has
+    most company, usually the text that the others are copies of, and with one
+    other. If that leaves the bucket in several classes, two of its texts can
+    still be similar, but then they share words that the centre lacks. So they
+    are grouped by the shingles that they have beyond it and compared once more.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -152,9 +175,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     nodes = materialize(rows.groupBy("text_key").agg(F.min("row").alias("node")))
     chosen = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     placed = chosen.select(F.col("row").alias("node"), "total", F.explode("bands").alias("key"))
-    first, other = F.min("node").alias("first"), F.min(F.struct(F.xxhash64("node", "key"), "node"))["node"].alias("other")
-    crowds = placed.groupBy("key").agg(F.count("*").alias("n"), first, other).where("n > 1").drop("n")
-    crowded = materialize(placed.join(crowds, "key"))
+    sizes = materialize(placed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
+    crowded = placed.join(sizes, "key")
+    # The text that others are copies of shares the most buckets with them, so it is tried first.
+    crowded = crowded.join(crowded.groupBy("node").agg(F.sum("n").alias("company")), "node")
+    first, other = F.max(F.struct("company", "node"))["node"].alias("first"), F.min(F.struct(F.xxhash64("node", "key"), "node"))["node"].alias("other")
+    crowded = materialize(crowded.join(crowded.groupBy("key").agg(first, other), "key").select("key", "node", "total", "company", "first", "other"))
 
     wanted = crowded.select(F.col("node").alias("row")).distinct()
     known = rows.join(wanted, "row", "left_semi").select("doc_id", "text_key", F.col("row").alias("node"))
@@ -166,8 +192,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     stars = stars.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
     links = materialize(_linked(_of_like_weight(stars, totals, threshold), sets, idf, threshold))
 
-    left = materialize(_apart(crowded, components(links), threshold).join(stars, ["a", "b"], "left_anti"))
-    joined = components(links.union(_linked(left, sets, idf, threshold)))
+    pairs = materialize(_through_details(crowded, components(links), sets).join(stars, ["a", "b"], "left_anti"))
+    joined = components(links.union(_linked(_of_like_weight(pairs, totals, threshold), sets, idf, threshold)))
 
     of_row = (
         rows.select("doc_id", "row", "text_key").join(nodes, "text_key").join(joined, "node", "left")
@@ -187,21 +213,22 @@ def _of_like_weight(pairs: DataFrame, totals: DataFrame, threshold: float) -> Da
     return pairs.join(a, "a").join(b, "b").where(like).select("a", "b")
 
 
-def _apart(crowded: DataFrame, joined: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a bucket that are in different components.
+def _through_details(crowded: DataFrame, joined: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs from different components that share a bucket and a shingle which the bucket's centre lacks.
 
-    Each such pair has a node outside the bucket's largest component, so only
-    those nodes are held against the others.
+    Each group of texts with such a shingle is again held against the one with most company only.
     """
-    member = crowded.join(joined, "node", "left").select("key", "node", "total", F.coalesce("component", "node").alias("component"))
-    sizes = member.groupBy("key", "component").count()
-    mixed = sizes.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("count", "component"))["component"].alias("largest")).where("n > 1")
-    member = member.join(mixed.select("key", "largest"), "key")
-    x, y = member.where("component <> largest").alias("x"), member.alias("y")
-    like = F.least("x.total", "y.total") >= F.greatest("x.total", "y.total") * (threshold - 1e-6)
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component")) & like & once)
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    member = crowded.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = member.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"))
+    mixed = materialize(mixed.where("n > 2 and least <> most").select("key"))
+    beside = member.join(mixed, "key", "left_semi").where("node <> first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    known = member.select("node", "company", "component").distinct()
+    details = materialize(_beyond(beside, sets)).join(known, "node")
+    centre = F.max(F.struct("company", "node", "component")).alias("to")
+    centres = details.groupBy("centre", "shingle").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"), centre)
+    centres = centres.where("n > 1 and least <> most").select("centre", "shingle", "to")
+    pairs = details.join(centres, ["centre", "shingle"]).where("component <> to.component")
+    return pairs.select(F.least("node", "to.node").alias("a"), F.greatest("node", "to.node").alias("b")).distinct()
 
 
 def without_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -15,17 +15,17 @@ from rillet.session import ship_package
 #: Words of a shingle. A text with fewer words, but not none, is one shingle.
 SHINGLE = 5
 #: Document frequencies are kept for this many groups of shingles. A group holds a fixed share of all
-#: shingles, so shingles stand out once they occur in more than a fifth of a percent of the documents,
+#: shingles, so shingles stand out once they occur in more than about one percent of the documents,
 #: at any size of the corpus.
-GROUP_BITS = 18
-RARE = 0.005
+GROUP_BITS = 16
+RARE = 0.1
 
 _random = np.random.default_rng(5)
 _LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+_LETTER[65:91] = _LETTER[97:123]
 _WORD = np.zeros(256, np.uint8)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_UP = _DOWN = np.ones(1, np.uint64)
 _BY_PLACE, _BY_WORD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -34,32 +34,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number and of its inverse, modulo 2**64."""
+    global _UP, _DOWN
+    if len(_UP) <= n:
+        inverse = np.uint64(pow(int(_BY_PLACE), -1, 1 << 64))
+        _UP, _DOWN = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * n, x)])) for x in (_BY_PLACE, inverse))
+    return _UP, _DOWN
+
+
 def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash of each word: runs of ASCII letters, digits and other characters, without regard to ASCII case."""
     codes = np.frombuffer(data, np.uint8)
     inside = np.zeros(len(codes) + 2, np.int8)
     inside[1:-1] = _WORD[codes]
-    edges = np.flatnonzero(np.diff(inside))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    if not len(starts):
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if not len(edges):
         return np.empty(0, np.uint64)
-    letters = np.flatnonzero(inside[1:-1])
-    firsts = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    power = np.full(int(lengths.max()), _BY_PLACE)
-    power[0] = 1
-    return mix(np.add.reduceat(_LETTER[_LOWER[codes[letters]]] * np.cumprod(power)[place], firsts))
+    up, down = _powers(len(codes))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(_LETTER[codes] * up[:len(codes)], out=sums[1:])
+    starts = edges[::2]
+    return mix((sums[edges[1::2]] - sums[starts]) * down[starts])
 
 
-def shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes in ascending order, and how often each occurs."""
+def shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """The hashes of all shingles, in the order of the text."""
     size = min(SHINGLE, len(words))
     if not size:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64)
     total = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         total = total * _BY_WORD + words[k:len(words) - size + 1 + k]
-    return np.unique(mix(total), return_counts=True)
+    return mix(total)
+
+
+def shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes in ascending order, and how often each occurs."""
+    return np.unique(shingle_hashes(words), return_counts=True)
 
 
 def group(hashes: np.ndarray) -> np.ndarray:
@@ -80,8 +92,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
             for part in slices(batch, "text"):
                 rows += part.num_rows
                 for text in part.column("text").cast(pa.binary()):
-                    hashes, _ = shingles(word_hashes(text.as_py() or b""))
-                    seen[np.unique(group(hashes))] += 1
+                    # A group that the text has more than once still counts once here.
+                    seen[group(shingle_hashes(word_hashes(text.as_py() or b"")))] += 1
         used = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(np.append(used, -1), pa.int64()), pa.array(np.append(seen[used], rows), pa.int64())], ["part", "n"])
 
