@@ -20,28 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import documents, map_slices, tokenizer_file
-from rillet.llm.words import WordSplitter, byte_level, byte_symbols
-
-#: Words and token pairs whose results a task remembers; a full memory is emptied.
-REMEMBERED = 400_000
+from rillet.llm.words import Remembered, WordSplitter, byte_level, byte_symbols
 
 _END_SHIFT = 0x1000  # the last symbol of a word is another symbol than the same byte elsewhere
 
 
-class _Remembered(dict):
-    """Results by key, computed when first asked for."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 class BpeCodec:
     """Encoder and decoder for a vocabulary file with merges and word ends."""
 
@@ -66,8 +49,8 @@ class BpeCodec:
             if symbols.issuperset(token.removesuffix(self.suffix)) and self._reachable(i):
                 self.automaton.add_word(spelled, (i, len(spelled)))
         self.automaton.make_automaton()
-        self.fits = _Remembered(lambda pair: self.compatible(pair >> 32, pair & 0xFFFFFFFF))
-        self.remembered = _Remembered(lambda word: struct.pack(f"<{len(ids := self.encode_word(word))}I", *ids))
+        self.fits = Remembered(lambda pair: self.compatible(pair >> 32, pair & 0xFFFFFFFF))
+        self.remembered = Remembered(lambda word: struct.pack(f"<{len(ids := self.encode_word(word))}I", *ids))
 
     def _spelled(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):

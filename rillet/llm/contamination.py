@@ -16,6 +16,7 @@ from rillet.llm.batches import documents
 from rillet.session import materialize
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+END = -1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -26,28 +27,42 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
 
 
-def _named(table: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Each row's words under a key that also tells apart different texts with the same id."""
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col("text").cast("string")).alias("text"))
-    return table.select(key.alias(name), words(F.col("text")).alias("words"))
+def vocabulary(texts: DataFrame) -> DataFrame:
+    """``word`` and its number ``term``, for the distinct words of ``texts``.
+
+    The empty word, with number ``END``, stands for the end of a document.
+    """
+    distinct = texts.select(F.explode(words(F.col("text"))).alias("word")).distinct()
+    ended = distinct.union(distinct.sparkSession.createDataFrame([("",)], "word string"))
+    return materialize(ended.select("word", F.when(F.col("word") == "", END).otherwise(F.monotonically_increasing_id()).alias("term")))
 
 
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``doc``, ``pos`` and ``term`` for every occurrence of one of the ``terms`` in ``docs``."""
-    occurrences = _named(docs, "doc_id", "doc").select("doc", F.posexplode("words").alias("pos", "term"))
-    return occurrences.join(terms, "term")
+    """The index: ``doc`` (a number of the row), ``doc_id``, ``pos`` and ``term`` for every occurrence of one of the ``terms``.
+
+    Every row also has a posting of ``END``, whose position is its number of words.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), "doc_id", F.array_append(words(F.col("text")), F.lit("")).alias("words"))
+    return materialize(numbered.select("doc", "doc_id", F.posexplode("words").alias("pos", "word")).join(terms, "word").drop("word"))
+
+
+def passage_terms(passages: DataFrame, terms: DataFrame) -> DataFrame:
+    """``item`` (a number of the row), ``item_id``, ``size``, ``offset`` and ``term`` for every word of the passages."""
+    numbered = passages.select(F.monotonically_increasing_id().alias("item"), "item_id", words(F.col("text")).alias("words"))
+    placed = numbered.select("item", "item_id", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word"))
+    return materialize(placed.join(terms, "word").drop("word"))
 
 
-def passage_matches(index: DataFrame, passages: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
+def passage_matches(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
     """``doc``, ``item`` and ``pos`` of every document word inside an occurrence of a window of a passage.
 
-    ``passages`` has ``item`` and ``words``. A window is ``window`` consecutive
-    words of an item; a shorter item is one window. With a ``slack`` of 0 the
-    window occurs as an exact phrase. With more it occurs in proximity: every
-    word may stand up to ``slack`` words before or after its place.
+    ``index`` comes from ``postings`` and ``items`` from ``passage_terms``. A
+    window is ``window`` consecutive words of an item; a shorter item is one
+    window. With a ``slack`` of 0 the window occurs as an exact phrase. With
+    more it occurs in proximity: every word may stand up to ``slack`` words
+    before or after its place.
     """
-    items = passages.select("item", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term"))
-    counts = index.groupBy("term").agg(F.count("*").alias("uses"))
+    counts = index.select("term").groupBy("term").agg(F.count("*").alias("uses"))
     counted = items.join(counts, "term", "left").groupBy("item", "size").agg(
         F.sort_array(F.collect_list(F.struct("offset", F.coalesce("uses", F.lit(0)).alias("uses"), "term"))).alias("found")
     )
@@ -89,17 +104,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slack
     texts have no words and match nothing. A null benchmark id counts as an
     empty one. Repeated rows get equal results.
     """
-    passages = materialize(_named(benchmark.withColumnRenamed("item_id", "doc_id"), "doc_id", "item").distinct())
-    terms = materialize(passages.select(F.explode("words").alias("term")).distinct())
-    index = materialize(postings(docs, terms))
-    hits = materialize(passage_matches(index, passages, window, slack))
+    terms = vocabulary(benchmark)
+    index, items = postings(docs, terms), passage_terms(benchmark, terms)
+    hits = materialize(passage_matches(index, items, window, slack))
     hit_words = hits.select("doc", "pos").distinct().groupBy("doc").agg(F.count("*").alias("n_hit"))
-    item = F.coalesce(F.col("item.id").cast("string"), F.lit(""))
-    hit_items = hits.groupBy("doc").agg(F.sort_array(F.collect_set(item)).alias("items"))
+    names = items.select("item", F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name")).distinct()
+    hit_items = hits.select("doc", "item").distinct().join(names, "item").groupBy("doc").agg(F.sort_array(F.collect_set("name")).alias("items"))
     found = materialize(hit_words.join(hit_items, "doc"))
-    return _named(docs, "doc_id", "doc").select("doc", F.size("words").cast("long").alias("n_words")).join(found, "doc", "left").select(
-        F.col("doc.id").alias("doc_id"),
-        "n_words",
+    return index.where(F.col("term") == END).join(found, "doc", "left").select(
+        "doc_id",
+        F.col("pos").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")).cast("binary"), 256).alias("items_sha256"),

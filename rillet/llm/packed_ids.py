@@ -13,6 +13,7 @@ number of documents, bits per id, ids per block, and the format's mark.
 
 from __future__ import annotations
 
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -25,12 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import documents, map_slices, slices, tokenizer_file
-from rillet.llm.words import WordSplitter, byte_level
+from rillet.llm.words import Remembered, WordSplitter, byte_level
 from rillet.session import fresh_dir, ship_package
 
 MARK = 0x3153444944454B50
 BLOCK_IDS = 1 << 16
-REMEMBERED = 400_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -123,40 +123,40 @@ class PackedReader:
         return np.concatenate([np.empty(0, "<u4"), *self.pieces(start, int(self.ends[n]))])
 
 
-class _WordIds(dict):
-    """Ids of words from the tokenizer library, asked once per word."""
+class LibraryEncoder:
+    """Texts to ids with the tokenizers library, which is asked once per word."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.splitter = WordSplitter(path)
         self.model = self.splitter.tokenizer.model
+        self.remembered = Remembered(self._word)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
+    def _word(self, word: str) -> bytes:
         special = self.splitter.special.get(word)
         ids = [t.id for t in self.model.tokenize(byte_level(word))] if special is None else [special]
-        value = self[word] = np.array(ids, "<u4").tobytes()
-        return value
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.remembered.__getitem__, self.splitter.words(text or "")))
 
 
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> _WordIds:
-    """One memory of words per Python worker."""
-    return _WordIds(path)
+def _encoder(path: str) -> LibraryEncoder:
+    """One encoder, with its memory, per Python worker."""
+    return LibraryEncoder(path)
 
 
 def encoded(docs: DataFrame, path: str, bits: int, end_id: int) -> DataFrame:
     """``doc_id`` and the packed ids of each text, with ``end_id`` appended, and their number."""
 
     def make():
-        known = _word_ids(path)
+        encoder = _encoder(path)
         end = np.array([end_id], "<u4").tobytes()
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts, packed = [], []
             for text in batch.column("text").to_pylist():
-                ids = np.frombuffer(b"".join(map(known.__getitem__, known.splitter.words(text or ""))) + end, "<u4")
+                ids = np.frombuffer(encoder.encode(text) + end, "<u4")
                 counts.append(len(ids))
                 packed.append(pack(ids, bits))
             return pa.record_batch([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "n", "packed"])

@@ -38,6 +38,28 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in set(own) else chr(next(others)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Results by key, computed when first asked for.
+
+    It holds twice ``half`` results at most: when it is full, those that were
+    not asked for since it was last half full go.
+    """
+
+    def __init__(self, compute, half: int = 250_000):
+        super().__init__()
+        self.compute, self.half, self.older = compute, half, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 class WordSplitter:
     """Cut texts into normalised words, as the tokenizer file at ``path`` does."""
 
