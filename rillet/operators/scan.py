@@ -114,9 +114,9 @@ def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chun
         nchunks.alias("__k"),
         ((F.col("__t1") - F.col("__t0")) / nchunks).alias("__w"),
     )
-    chunk = F.least(
-        F.floor((F.col("__t") - F.col("__t0")) / F.col("__w")), F.col("__k") - F.lit(1)
-    )
+    # Null order values sort first, so they belong to the first chunk.
+    place = F.coalesce(F.floor((F.col("__t") - F.col("__t0")) / F.col("__w")), F.lit(0))
+    chunk = F.least(place, F.col("__k") - F.lit(1))
     return (
         base.join(hot, keys, "left")
         .withColumn("__chunk", F.coalesce(F.when(F.col("__w") > 0, chunk), F.lit(0)).cast("bigint"))
@@ -151,7 +151,8 @@ def running(
     else:
         df = df.withColumn("__kid", F.lit(0))
     keys = ["__kid"]
-    chunked = _with_chunks(df, keys, order, rows_per_chunk)
+    # Dealt out by key and chunk: a window would settle for the join's partitioning by key alone.
+    chunked = _with_chunks(df, keys, order, rows_per_chunk).repartition(*keys, "__chunk")
     ordering = [F.col(c) for c in order]
     local_w = Window.partitionBy(*keys, "__chunk").orderBy(*ordering)
     inclusive = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

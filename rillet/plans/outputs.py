@@ -26,7 +26,7 @@ def sensor_filter_to_csv(spark: SparkSession, tables_dir: str, sensor: str = "se
                          out_dir: str | None = None) -> DataFrame:
     """Append ``id,temp`` of one sensor's readings to a folder of headerless CSV files."""
     folder = out_dir or fresh_dir(spark, "sensor_csv")
-    rows = readings(spark, tables_dir).where(F.col("id") == F.lit(sensor)).select("id", "temp")
+    rows = readings(spark, tables_dir, F.col("id") == F.lit(sensor)).select("id", "temp")
     append_csv(rows, folder)
     return read_csv(spark, folder, T.StructType([T.StructField("id", T.StringType()),
                                                  T.StructField("temp", T.DoubleType())]))
@@ -41,7 +41,7 @@ def sensor_filter_to_topic(spark: SparkSession, tables_dir: str, sensor: str = "
                            out_dir: str | None = None) -> DataFrame:
     """Publish one sensor's readings as unkeyed ``id,temp`` messages; the topic read back."""
     topic = Topic(spark, out_dir or fresh_dir(spark, "sensor_topic"))
-    rows = readings(spark, tables_dir).where(F.col("id") == F.lit(sensor))
+    rows = readings(spark, tables_dir, F.col("id") == F.lit(sensor))
     topic.write(rows.select(csv_message(F.col("id"), F.col("temp")).alias("value")), batch_id=0)
     back = topic.read()
     return back.select(
@@ -59,7 +59,7 @@ def readings_index_append(spark: SparkSession, tables_dir: str, sensor: str = "s
                           out_dir: str | None = None) -> DataFrame:
     """One document per reading of one sensor, keyed ``feed_offset`` so replays add nothing."""
     index = KeyedTable(spark, out_dir or fresh_dir(spark, "readings_index"), ["doc_id"], _DOC)
-    docs = readings(spark, tables_dir).where(F.col("id") == F.lit(sensor)).select(
+    docs = readings(spark, tables_dir, F.col("id") == F.lit(sensor)).select(
         F.concat_ws("_", F.col("feed").cast("string"), F.col("msg_offset").cast("string")).alias("doc_id"),
         "id", "temp")
     return index.upsert(docs)

@@ -8,7 +8,7 @@ invalid lines set aside) and applies one operator. Arrival order is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import running as run
@@ -18,8 +18,8 @@ from rillet.sources.tables import read_table
 ARRIVAL = feeds.ARRIVAL_ORDER
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.parse_readings(read_table(spark, tables_dir, "reading_lines"))
+def readings(spark: SparkSession, tables_dir: str, only: Column | None = None) -> DataFrame:
+    return feeds.parse_readings(read_table(spark, tables_dir, "reading_lines"), only)
 
 
 def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +151,9 @@ def watermark_min_of_feeds(spark: SparkSession, tables_dir: str, delay_seconds:
 
     r = readings(spark, tables_dir)
     feed_ids = sorted(row.feed for row in r.select("feed").distinct().collect())
+    if not feed_ids:
+        none = F.lit(None).cast("timestamp")
+        return r.select("feed", "msg_offset", "rt", none.alias("feed_watermark"), none.alias("combined"))
     out = wm.watermark_min_of_feeds(r, "rt", ARRIVAL, "feed", feed_ids, delay_seconds)
     return out.select("feed", "msg_offset", "rt", "feed_watermark", "combined")
 
@@ -236,10 +239,10 @@ COUNT_AVG_SQL = "SELECT id, count(*) AS ct, avg(temp) AS avg_temp FROM readings
 
 def readings_above_threshold(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
     """Raw feed lines whose temperature exceeds ``threshold``, byte for byte."""
-    from rillet.operators.routing import filter_above
+    from rillet.operators.routing import above
 
-    r = feeds.with_lines(read_table(spark, tables_dir, "reading_lines"))
-    return filter_above(r, "temp", threshold).select("feed", "msg_offset", "line")
+    lines = read_table(spark, tables_dir, "reading_lines")
+    return feeds.with_lines(lines, above(F.col("temp"), threshold)).select("feed", "msg_offset", "line")
 
 
 def explode_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,10 +47,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root, one per job run."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

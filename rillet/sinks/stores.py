@@ -26,14 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Spark's CSV format strips outer spaces of values unless told not to.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def append_csv(df: DataFrame, folder: str) -> None:
     """Append rows as headerless CSV files to ``folder``."""
-    df.write.mode("append").option("header", "false").csv(folder)
+    df.write.mode("append").options(header="false", **_KEEP_SPACES).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV folder back with a fixed schema."""
-    return spark.read.schema(schema).option("header", "false").csv(folder)
+    return spark.read.schema(schema).options(header="false", **_KEEP_SPACES).csv(folder)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -215,7 +219,7 @@ def labelled(outputs: dict[str, DataFrame], label: str = "label") -> DataFrame:
 
 def csv_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows as CSV message values (unkeyed)."""
-    return df.select(F.to_csv(F.struct(*[F.col(c) for c in columns])).alias("value"))
+    return df.select(F.to_csv(F.struct(*[F.col(c) for c in columns]), _KEEP_SPACES).alias("value"))
 
 
 def text_documents(df: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

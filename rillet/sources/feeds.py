@@ -30,15 +30,15 @@ _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 def dedupe_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per message: redelivered copies are identical, so any copy serves.
 
-    This is a hash aggregate on the message identity with a map-side partial
-    step, so copies within a partition collapse before the shuffle.
+    This is an aggregate on the message identity with a map-side partial step,
+    so copies within a partition collapse before the shuffle.
     """
     return df.dropDuplicates(keys or MESSAGE_KEY)
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds as a timestamp; out-of-range values give null instead of failing."""
-    return F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def classify_lines(messages: DataFrame) -> DataFrame:
@@ -67,10 +67,18 @@ def classify_lines(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_readings(reading_lines: DataFrame) -> DataFrame:
-    """Typed readings of the CSV feed, one per valid distinct message."""
-    classified = classify_lines(dedupe_messages(reading_lines))
-    return classified.where(F.col("reason").isNull()).select(*READING_COLUMNS)
+def parse_readings(reading_lines: DataFrame, only: Column | None = None) -> DataFrame:
+    """Typed readings of the CSV feed, one per valid distinct message.
+
+    Copies of a message are identical, so lines are parsed, filtered by the
+    condition ``only`` and dropped before the copies are collapsed.
+    """
+    return dedupe_messages(_valid(reading_lines, only).select(*READING_COLUMNS))
+
+
+def _valid(reading_lines: DataFrame, only: Column | None) -> DataFrame:
+    valid = classify_lines(reading_lines).where(F.col("reason").isNull())
+    return valid if only is None else valid.where(only)
 
 
 def reading_parse_errors(reading_lines: DataFrame) -> DataFrame:
@@ -79,10 +87,9 @@ def reading_parse_errors(reading_lines: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*ERROR_COLUMNS)
 
 
-def with_lines(reading_lines: DataFrame) -> DataFrame:
+def with_lines(reading_lines: DataFrame, only: Column | None = None) -> DataFrame:
     """Readings decoded together with their raw line (for pass-through outputs)."""
-    classified = classify_lines(dedupe_messages(reading_lines))
-    return classified.where(F.col("reason").isNull()).select(*READING_COLUMNS, "line")
+    return dedupe_messages(_valid(reading_lines, only).select(*READING_COLUMNS, "line"))
 
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -97,7 +104,11 @@ def classify_json(messages: DataFrame) -> DataFrame:
     type of each field decides validity; key order, extra keys and white
     space do not matter.
     """
-    v = F.try_parse_json(F.col("payload"))
+    # The parser ignores what follows a value. Inside an array with a 1 after it, the payload must
+    # be a whole value for the 1 to be the second and last element.
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",1]")))
+    alone = (F.try_variant_get(both, "$[1]", "int") == 1) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
     id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
     ts_type = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
     temp_type = F.schema_of_variant(F.try_variant_get(v, "$.temp", "variant"))
@@ -111,7 +122,7 @@ def classify_json(messages: DataFrame) -> DataFrame:
         .withColumn("id", F.when(F.col("valid"), F.try_variant_get(v, "$.id", "string")))
         .withColumn("ts", F.when(F.col("valid"), ts))
         .withColumn("temp", F.when(F.col("valid"), F.try_variant_get(v, "$.temp", "double")))
-        .withColumn("rt", F.when(F.col("valid") & (F.abs(F.col("ts")) <= F.lit(_MAX_EPOCH_MILLIS)),
+        .withColumn("rt", F.when(F.col("valid") & F.col("ts").between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS),
                                  F.timestamp_millis(F.col("ts"))))
     )
 

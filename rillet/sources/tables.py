@@ -70,11 +70,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table read as a stream of new files, for incremental jobs.
 
-    The stream watches ``tables_dir`` for files named like the table, so new
-    files dropped next to it (``<name>.parquet`` or ``<name>*.parquet``) are
+    The table is one file or a folder of files called ``<name>.parquet``. New
+    files in that folder, or next to it and called ``<name>*.parquet``, are
     picked up by later micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
