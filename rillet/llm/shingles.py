@@ -18,7 +18,9 @@ SHINGLE = 5
 #: shingles, so shingles stand out once they occur in more than about one percent of the documents,
 #: at any size of the corpus.
 GROUP_BITS = 16
-RARE = 0.1
+#: Evens out the weights, so that a large group of near copies, whose common shingles are frequent
+#: for that very reason, still counts as similar.
+SMOOTHING = 1.0
 
 _random = np.random.default_rng(5)
 _LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -81,8 +83,7 @@ def group(hashes: np.ndarray) -> np.ndarray:
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """The inverse document frequency of each group of shingles, counted over all rows of ``docs``.
 
-    It is ``log(1 + 1 / (share + RARE))`` for the share of documents with the
-    group; ``RARE`` levels out the chance differences between rare groups.
+    It is ``log(1 + 1 / (share + SMOOTHING))`` for the share of documents with the group.
     """
     ship_package(docs.sparkSession)
 
@@ -102,4 +103,4 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     part, n = (table.column(c).to_numpy() for c in ("part", "n"))
     share = np.zeros(1 << GROUP_BITS)
     share[part[part >= 0]] = n[part >= 0] / max(1, int(n[part < 0].sum()))
-    return np.log1p(1 / (share + RARE)).astype(np.float32)
+    return np.log1p(1 / (share + SMOOTHING)).astype(np.float32)
