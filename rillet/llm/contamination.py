@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from rillet.llm.batches import documents
 from rillet.session import materialize
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 END = -1
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words(text: Column) -> Column:
-    """Runs of ASCII letters, digits and non-ASCII characters; only A to Z are lower-cased. Null has no words."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    lower = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, _UPPER, _LOWER)).otherwise(F.lower(text))
-    return F.array_remove(F.split(lower, _BETWEEN_WORDS), "")
+    """Runs of ASCII letters, digits and non-ASCII characters, as written. Null has no words."""
+    return F.array_remove(F.split(F.coalesce(text.cast("string"), F.lit("")), _BETWEEN_WORDS), "")
+
+
+def lower(word: Column) -> Column:
+    """A to Z in lower case, other letters as they are; few words have any, so the others are passed on."""
+    return F.when(word.rlike("[A-Z]"), F.translate(word, _UPPER, _LOWER)).otherwise(word)
 
 
 def vocabulary(texts: DataFrame) -> DataFrame:
@@ -32,7 +35,7 @@ def vocabulary(texts: DataFrame) -> DataFrame:
 
     The empty word, with number ``END``, stands for the end of a document.
     """
-    distinct = texts.select(F.explode(words(F.col("text"))).alias("word")).distinct()
+    distinct = texts.select(F.explode(words(F.col("text"))).alias("word")).select(lower(F.col("word")).alias("word")).distinct()
     ended = distinct.union(distinct.sparkSession.createDataFrame([("",)], "word string"))
     return materialize(ended.select("word", F.when(F.col("word") == "", END).otherwise(F.monotonically_increasing_id()).alias("term")))
 
@@ -43,14 +46,15 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     Every row also has a posting of ``END``, whose position is its number of words.
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("doc"), "doc_id", F.array_append(words(F.col("text")), F.lit("")).alias("words"))
-    return materialize(numbered.select("doc", "doc_id", F.posexplode("words").alias("pos", "word")).join(terms, "word").drop("word"))
+    placed = numbered.select("doc", "doc_id", F.posexplode("words").alias("pos", "word")).withColumn("word", lower(F.col("word")))
+    return materialize(placed.join(terms, "word").drop("word"))
 
 
 def passage_terms(passages: DataFrame, terms: DataFrame) -> DataFrame:
     """``item`` (a number of the row), ``item_id``, ``size``, ``offset`` and ``term`` for every word of the passages."""
     numbered = passages.select(F.monotonically_increasing_id().alias("item"), "item_id", words(F.col("text")).alias("words"))
     placed = numbered.select("item", "item_id", F.size("words").alias("size"), F.posexplode("words").alias("offset", "word"))
-    return materialize(placed.join(terms, "word").drop("word"))
+    return materialize(placed.withColumn("word", lower(F.col("word"))).join(terms, "word").drop("word"))
 
 
 def passage_matches(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
