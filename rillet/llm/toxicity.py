@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.batches import documents, held_out, map_slices
@@ -99,9 +99,10 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Toxicity
         F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))
     )
     share = usable.agg(F.avg("toxic")).first()[0]
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    # Each task keeps its first per_class rows, so no class is sorted in one task.
+    clean, bad = (usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for kind in (0, 1))
     # Two classes of per_class rows each: small enough to broadcast whatever the input.
-    chosen = usable.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= per_class).drop("nth")
+    chosen = clean.union(bad)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def make():
