@@ -2,19 +2,20 @@
 delayed timer, and a resettable "has not fallen" timer.
 
 These are keyed-state programs in a streaming engine. In batch form each is a
-composition of a skew-safe ``lag``, running counts and grouped aggregates, so
-the result is the same as replaying the rows through the state machine, and
-it is computed without sorting any key in one task.
+composition of a skew-safe ``lag``, running counts and independent segments,
+so the result is the same as replaying the rows through the state machine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Agg, running
+from rillet.session import materialize, ship_package
 
 
 def jump_alert(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], threshold: float = 10.0,
@@ -64,10 +65,10 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
 
     Batch form: a row with a drop, or one that comes ``horizon`` or more after
     its predecessor, always (re-)arms, whatever came before. Those rows cut a
-    key into independent segments, each folded on its own with the
-    ``aggregate`` higher-order function over its sorted times. A segment's
-    last timer fires when the next segment starts at or after it is due, or
-    when there is no next segment.
+    key into independent segments. The sorted times of each are replayed one
+    after the other, so a segment may be of any length. Its last timer fires
+    when the next segment starts at or after it is due, or when there is no
+    next segment.
     """
     h = int(round(horizon_seconds * 1_000_000))
     framed = running(df, [key], order, [Agg("_pv", "prev", F.col(value)), Agg("_pt", "prev", F.col(time))],
@@ -82,27 +83,41 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
         ).cast("bigint"),
     ).withColumn("_t", t)
     numbered = running(starts, [key], order, [Agg("_seg", "sum", F.col("_cut"))], rows_per_chunk)
-    segs = numbered.groupBy(key, "_seg").agg(F.sort_array(F.collect_list("_t")).alias("_ts"))
-    folded = segs.withColumn(
-        "_fold",
-        F.aggregate(
-            F.slice("_ts", 2, F.greatest(F.size("_ts") - 1, F.lit(0))),
-            F.struct(F.element_at("_ts", 1).alias("arm"), F.array().cast("array<bigint>").alias("fired")),
-            lambda acc, x: F.when(
-                x >= acc["arm"] + F.lit(h),
-                F.struct(x.alias("arm"), F.array_append(acc["fired"], acc["arm"] + F.lit(h)).alias("fired")),
-            ).otherwise(acc),
-        ),
-    ).select(key, "_seg", F.element_at("_ts", 1).alias("_start"), F.col("_fold.arm").alias("_arm"),
-             F.col("_fold.fired").alias("_fired"))
-    nxt = folded.select(key, (F.col("_seg") - 1).alias("_seg"), F.col("_start").alias("_next_start"))
-    joined = folded.join(nxt, [key, "_seg"], "left")
-    last_fires = F.col("_next_start").isNull() | (F.col("_next_start") >= F.col("_arm") + F.lit(h))
-    alerts = joined.select(
-        key,
-        F.when(last_fires, F.array_append("_fired", F.col("_arm") + F.lit(h))).otherwise(F.col("_fired"))
-        .alias("_all"),
-    )
-    return alerts.select(key, F.explode("_all").alias("_due")).select(
+    numbered = materialize(numbered.select(key, "_seg", "_t", "_cut"))
+    ship_package(df.sparkSession)
+    in_order = numbered.select(key, "_seg", "_t").repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t")
+    kind = df.schema[key].dataType.simpleString()
+    timers = in_order.mapInArrow(_replay(key, h), f"`{key}` {kind}, _seg bigint, _due bigint, _pending boolean")
+    following = numbered.where("_cut = 1").select(key, (F.col("_seg") - 1).alias("_seg"), F.col("_t").alias("_next"))
+    pending = timers.where("_pending").join(following, [key, "_seg"], "left").where("_next IS NULL OR _next >= _due")
+    return timers.where("NOT _pending").select(key, "_due").unionByName(pending.select(key, "_due")).select(
         F.col(key).alias("id"), F.timestamp_micros("_due").alias("alert_at")
     )
+
+
+def _replay(name: str, horizon: int):
+    """Timers of sorted ``(key, segment, time)`` rows: those that fire within a segment, and its pending last one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment, due, kind = None, 0, None
+        for batch in batches:
+            kind, fired = batch.schema.field(0).type, []
+            for key, number, time in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if segment != (key, number):
+                    if segment:
+                        fired.append((*segment, due, True))
+                    segment, due = (key, number), time + horizon
+                elif time >= due:
+                    fired.append((*segment, due, False))
+                    due = time + horizon
+            if fired:
+                yield table(fired, kind)
+        if segment:
+            yield table([(*segment, due, True)], kind)
+
+    def table(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        types = [kind, pa.int64(), pa.int64(), pa.bool_()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                               [name, "_seg", "_due", "_pending"])
+
+    return run

@@ -4,17 +4,16 @@ A plain ``Window.partitionBy(key).orderBy(order)`` sorts each key in one task,
 so a key holding a third of all rows becomes one enormous task. The functions
 here give the same exact results while splitting hot keys:
 
-1. A per-key count, minimum and maximum of the first order column is taken
-   with a partial aggregate. Keys with more than ``rows_per_chunk`` rows are
-   hot; each is cut into ``ceil(n / rows_per_chunk)`` chunks of equal time
-   span. Cold keys stay in one chunk. The hot-key table has at most
-   ``N / rows_per_chunk`` rows, and adaptive execution broadcasts it when it
-   is small or splits the skewed side of the join otherwise.
-2. The running aggregate is computed inside each ``(key, chunk)``, which is
+1. If no key has more than ``rows_per_chunk`` rows, the plain window is used.
+2. Otherwise the rows are range-partitioned by key and the full order, so
+   chunks hold about equally many rows however skewed or tied the values are.
+   The chunk of each row is written with it.
+3. The running aggregate is computed inside each ``(key, chunk)``, which is
    one bounded window partition.
-3. Per-chunk totals of hot keys (one row per chunk) are combined with a
-   window over earlier chunks into a carry-in, joined back on
-   ``(key, chunk)`` and folded into the local value.
+4. Only a key that spans several chunks needs more. Its totals per chunk are
+   combined with a window over earlier chunks into a carry-in and folded into
+   the local value. Chunks follow the key's order, so there are fewer
+   carry-ins than chunks, and they are broadcast.
 
 Only associative aggregates are offered: sum, max, min, first and the
 previous row's value (inside a chunk a ``lag``; at a chunk's first row the
@@ -24,7 +23,7 @@ key exactly with the running count, then cut the numbered rows into fixed
 blocks whose first ``k`` rows see a copy of the previous block's last ``k``
 rows. Internally the keys travel as one struct column, which is never null
 and compares null fields as equal, so a null key is one key like any other
-and every join stays a plain equi-join on the window's own partitioning.
+and every join stays a plain equi-join.
 """
 
 from __future__ import annotations
@@ -34,13 +33,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillet.session import materialize
 
 # Rows per window partition of a hot key; larger keys are split into chunks.
 DEFAULT_ROWS_PER_CHUNK = 250_000
 
+# Range partitioning keeps its bounds on the driver, so very large inputs get larger chunks, not more.
+MAX_CHUNKS = 10_000
+
 # Session setting that overrides the default chunk size.
 ROWS_PER_CHUNK_CONF = "spark.rillet.scan.rowsPerChunk"
 
@@ -73,13 +74,6 @@ class Agg:
             raise ValueError(f"unsupported running aggregate {self.kind!r}")
 
 
-def _numeric(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
-    return F.col(name).cast("double")
-
-
 def _window_value(kind: str, c: Column, w) -> Column:
     if kind == "sum":
         return F.sum(c).over(w)
@@ -101,28 +95,27 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
 
 
 def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk: int) -> DataFrame:
-    """Add ``__chunk``: 0 for cold keys, an equal-time-span slice for hot keys."""
-    t = _numeric(df, order[0])
-    base = df.withColumn("__t", t)
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__t").alias("__t0"), F.max("__t").alias("__t1")
-    )
-    nchunks = F.ceil(F.col("__n") / F.lit(rows_per_chunk))
-    hot = stats.where(F.col("__n") > F.lit(rows_per_chunk)).select(
-        *keys,
-        "__t0",
-        nchunks.alias("__k"),
-        ((F.col("__t1") - F.col("__t0")) / nchunks).alias("__w"),
-    )
-    # Null order values sort first, so they belong to the first chunk.
-    place = F.coalesce(F.floor((F.col("__t") - F.col("__t0")) / F.col("__w")), F.lit(0))
-    chunk = F.least(place, F.col("__k") - F.lit(1))
-    return (
-        base.join(hot, keys, "left")
-        .withColumn("__chunk", F.coalesce(F.when(F.col("__w") > 0, chunk), F.lit(0)).cast("bigint"))
-        .withColumn("__hot", F.col("__k").isNotNull())
-        .drop("__t", "__t0", "__k", "__w")
-    )
+    """Add ``__chunk``: about ``rows_per_chunk`` rows that follow each other in the order of key and ``order``.
+
+    The bounds come from a sample, which another plan would draw differently,
+    so the rows are written with their chunk.
+    """
+    parts = min(max(1, -(-df.count() // rows_per_chunk)), MAX_CHUNKS)
+    placed = df.repartitionByRange(parts, *keys, *order)
+    return materialize(placed.withColumn("__chunk", F.spark_partition_id().cast("bigint")))
+
+
+def _any_hot(df: DataFrame, rows_per_chunk: int) -> bool:
+    if df.count() <= rows_per_chunk:
+        return False
+    return not df.groupBy("__kid").count().where(F.col("count") > rows_per_chunk).isEmpty()
+
+
+def _local(a: Agg, ordered) -> Column:
+    """The aggregate within one window partition; a previous value is wrapped, so that null is a value too."""
+    if a.kind == "prev":
+        return F.lag(F.struct(a.expr.alias("v")), 1).over(ordered)
+    return _window_value(a.kind, a.expr, ordered.rowsBetween(Window.unboundedPreceding, -1 if a.exclusive else 0))
 
 
 def running(
@@ -136,38 +129,26 @@ def running(
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
     ``order`` must be a total order within the key (unique per row). With no
-    keys the whole input is one ordered sequence, split into time chunks in
-    the same way, so a global prefix value never runs in a single task.
-    The input is read three times (statistics, scan, chunk totals), so it is
-    checkpointed first unless the caller says it already is.
+    keys the whole input is one ordered sequence, always cut into chunks, so
+    a global prefix value never runs in a single task. The input is read
+    several times, so it is written first unless the caller says it already is.
     """
-    keys = list(keys)
-    order = list(order)
+    keys, order = list(keys), list(order)
     rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
     if checkpoint:
         df = materialize(df)
-    if keys:
-        df = df.withColumn("__kid", F.struct(*[F.col(k) for k in keys]))
-    else:
-        df = df.withColumn("__kid", F.lit(0))
-    keys = ["__kid"]
-    # Dealt out by key and chunk: a window would settle for the join's partitioning by key alone.
-    chunked = _with_chunks(df, keys, order, rows_per_chunk).repartition(*keys, "__chunk")
-    ordering = [F.col(c) for c in order]
-    local_w = Window.partitionBy(*keys, "__chunk").orderBy(*ordering)
-    inclusive = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exclusive = local_w.rowsBetween(Window.unboundedPreceding, -1)
-
-    scanned = chunked
-    for a in aggs:
-        if a.kind == "prev":
-            local = F.lag(F.struct(a.expr.alias("v")), 1).over(local_w)
-        else:
-            local = _window_value(a.kind, a.expr, exclusive if a.exclusive else inclusive)
-        scanned = scanned.withColumn(f"__local_{a.name}", local)
-
-    # Per-chunk totals of hot keys, folded over earlier chunks into a carry-in.
-    order_struct = F.struct(*ordering)
+    df = df.withColumn("__kid", F.struct(*keys) if keys else F.lit(0))
+    if keys and not _any_hot(df, rows_per_chunk):
+        ordered = Window.partitionBy("__kid").orderBy(*order)
+        values = {a.name: _local(a, ordered)["v"] if a.kind == "prev" else _local(a, ordered) for a in aggs}
+        return df.withColumns(values).drop("__kid")
+
+    chunked = _with_chunks(df, ["__kid"], order, rows_per_chunk)
+    ordered = Window.partitionBy("__kid", "__chunk").orderBy(*order)
+    scanned = chunked.withColumns({f"__local_{a.name}": _local(a, ordered) for a in aggs})
+
+    # Totals per chunk of the keys that span several, folded over earlier chunks into a carry-in.
+    order_struct = F.struct(*order)
     totals = []
     for a in aggs:
         if a.kind == "first":
@@ -176,23 +157,25 @@ def running(
             totals.append(F.max_by(F.struct(a.expr.alias("v")), order_struct).alias(f"__tot_{a.name}"))
         else:
             totals.append(getattr(F, a.kind)(a.expr).alias(f"__tot_{a.name}"))
-    per_chunk = chunked.where(F.col("__hot")).groupBy(*keys, "__chunk").agg(*totals)
-    earlier = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    spans = chunked.groupBy("__kid").agg(F.min("__chunk").alias("__from"), F.max("__chunk").alias("__to"))
+    split = spans.where("__from < __to").select("__kid")
+    per_chunk = chunked.join(F.broadcast(split), "__kid", "left_semi").groupBy("__kid", "__chunk").agg(*totals)
+    earlier = Window.partitionBy("__kid").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(
-        *keys,
+        "__kid",
         "__chunk",
         *[(F.last(F.col(f"__tot_{a.name}")).over(earlier) if a.kind == "prev"
            else _window_value(a.kind, F.col(f"__tot_{a.name}"), earlier)).alias(f"__carry_{a.name}") for a in aggs],
     )
 
-    out = scanned.join(carry, [*keys, "__chunk"], "left")
+    out = scanned.join(F.broadcast(carry), ["__kid", "__chunk"], "left")
     for a in aggs:
         if a.kind == "prev":
             value = F.coalesce(F.col(f"__local_{a.name}"), F.col(f"__carry_{a.name}"))["v"]
         else:
             value = _combine(a.kind, F.col(f"__carry_{a.name}"), F.col(f"__local_{a.name}"))
         out = out.withColumn(a.name, value)
-    drop = ["__kid", "__chunk", "__hot"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
+    drop = ["__kid", "__chunk"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
     return out.drop(*drop)
 
 
@@ -221,15 +204,14 @@ def row_frames(
     rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
     block = max(rows_per_chunk, preceding + 1)
     numbered = running(df, keys, order, [Agg(row_number, "sum", F.lit(1).cast("bigint"))], rows_per_chunk)
-    numbered = numbered.withColumn("__block", F.floor((F.col(row_number) - 1) / block).cast("bigint"))
-    numbered = numbered.withColumn("__halo", F.lit(False))
-    if preceding > 0:
-        tail = numbered.where(F.pmod(F.col(row_number) - 1, F.lit(block)) >= block - preceding)
-        halo = tail.withColumn("__block", F.col("__block") + 1).withColumn("__halo", F.lit(True))
-        numbered = numbered.unionByName(halo)
+    # The last rows of a block are copied to the next one, where they only serve as preceding rows.
+    last = F.pmod(F.col(row_number) - 1, F.lit(block)) >= block - preceding
+    copies = F.when(last, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    numbered = numbered.withColumn("__copy", F.explode(copies))
+    numbered = numbered.withColumn("__block", F.floor((F.col(row_number) - 1) / block).cast("bigint") + F.col("__copy"))
     ordered = Window.partitionBy(*keys, "__block").orderBy(row_number)
     frame = ordered.rowsBetween(-preceding, Window.currentRow)
     out = numbered
     for name, fn in columns.items():
         out = out.withColumn(name, fn(frame, ordered))
-    return out.where(~F.col("__halo")).drop("__block", "__halo")
+    return out.where(F.col("__copy") == 0).drop("__block", "__copy")

@@ -20,6 +20,9 @@ from rillet.operators.scan import Agg, running
 
 TOKEN_ORDER = ["arrived_at", "line_id", "pos"]
 
+# Numbers that one array may hold when the counts of a word are listed.
+COUNT_BLOCK = 100_000
+
 
 def tokenize(lines: DataFrame, column: str = "line", sep: str = " ", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """One row per token: the ``keep`` columns, ``pos`` (from 1), ``word`` and ``one`` = 1."""
@@ -43,10 +46,13 @@ def count_pairs(tokens: DataFrame) -> DataFrame:
     """Every distinct ``(word, count so far)`` a running count emits: 1 to each word's total.
 
     Upserting running counts keyed by word and count leaves exactly these
-    pairs, so they follow from the totals without ordering anything.
+    pairs, so they follow from the totals without ordering anything. The
+    numbers of a frequent word are made in blocks, spread over the tasks.
     """
-    return word_count(tokens).select("word", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("count")))
-                                     .alias("count"))
+    block = F.lit(COUNT_BLOCK)
+    blocks = word_count(tokens).select("word", "count", F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / block))).alias("_b"))
+    counts = F.sequence(F.col("_b") * block + 1, F.least((F.col("_b") + 1) * block, "count"))
+    return blocks.repartition("word", "_b").select("word", F.explode(counts).alias("count"))
 
 
 def first_seen(tokens: DataFrame, order: Sequence[str] = TOKEN_ORDER,

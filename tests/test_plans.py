@@ -10,7 +10,7 @@ from conftest import data_dir
 
 NATIVE = [
     R.parse_readings, R.running_max_temp, R.running_max_by_temp, R.cumulative_count, R.rolling_count_rows,
-    R.rolling_count_event_time, R.top2_temps, R.temp_jump_alert, R.no_drop_alert, R.watermark_ascending,
+    R.rolling_count_event_time, R.top2_temps, R.temp_jump_alert, R.watermark_ascending,
     R.watermark_bounded, R.watermark_min_of_feeds, R.lateness_classes, R.allowed_lateness_firings,
     R.slide_lateness_side_output, R.processing_time_session, R.event_time_session_count, R.count_tumble_window,
     R.count_slide_window, R.arrival_delay_profile, R.retract_changelog_count_avg, R.feed_quality_report,
