@@ -6,30 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.plans.readings import READINGS_SQL, readings
+from rillet.session import fresh_dir
+from rillet.sinks.stores import write_snapshot
 from rillet.sources import feeds
 from rillet.sources.tables import read_table
 
 
-def json_readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings of the JSON feed, ts in epoch milliseconds."""
+def json_readings_table(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed readings of the JSON feed, ts in epoch milliseconds; other messages go to the quarantine table."""
+    json_reading_errors(spark, tables_dir, quarantine_dir)
+    return _readings(spark, tables_dir)
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.json_readings(read_table(spark, tables_dir, "reading_json"))
 
 
-def json_reading_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON feed's quarantine: distinct messages that are not valid readings."""
-    return feeds.json_reading_errors(read_table(spark, tables_dir, "reading_json"))
+def json_reading_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the JSON feed's quarantine table: distinct messages that are not valid readings."""
+    errors = feeds.json_reading_errors(read_table(spark, tables_dir, "reading_json"))
+    return write_snapshot(errors, out_dir or fresh_dir(spark, "json_errors"))
 
 
 def union_reading_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both feeds as one stream of readings tagged by source (union all)."""
-    return feeds.union_feeds(readings(spark, tables_dir), json_readings_table(spark, tables_dir))
+    return feeds.union_feeds(readings(spark, tables_dir), _readings(spark, tables_dir))
 
 
 def json_event_time_tumble(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
     """Readings and temperature sum per sensor per event-time window of the JSON feed."""
     from rillet.operators.windows import window_aggregate
 
-    return window_aggregate(json_readings_table(spark, tables_dir), ["id"], "rt", size,
+    return window_aggregate(_readings(spark, tables_dir), ["id"], "rt", size,
                             [F.count(F.lit(1)).alias("count"), F.sum("temp").alias("sum_temp")])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from rillet.functions.text import double_text
 from rillet.plans.readings import ARRIVAL, readings
 from rillet.session import fresh_dir
-from rillet.sinks.stores import KeyedTable, Topic, append_csv, latest_per_key, read_csv
+from rillet.sinks.stores import KeyedTable, Topic, append_csv, latest_per_key, read_csv, typed_documents
 from rillet.sources import feeds
 from rillet.sources.tables import SENSOR_LATEST, read_table
 
@@ -51,18 +51,15 @@ def sensor_filter_to_topic(spark: SparkSession, tables_dir: str, sensor: str = "
     )
 
 
-_DOC = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("id", T.StringType()),
-                     T.StructField("temp", T.DoubleType())])
+_DOC = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("document", T.StringType())])
 
 
 def readings_index_append(spark: SparkSession, tables_dir: str, sensor: str = "sensor_1",
                           out_dir: str | None = None) -> DataFrame:
-    """One document per reading of one sensor, keyed ``feed_offset`` so replays add nothing."""
+    """One JSON document per reading of one sensor, keyed ``feed_offset`` so replays add nothing."""
     index = KeyedTable(spark, out_dir or fresh_dir(spark, "readings_index"), ["doc_id"], _DOC)
-    docs = readings(spark, tables_dir, F.col("id") == F.lit(sensor)).select(
-        F.concat_ws("_", F.col("feed").cast("string"), F.col("msg_offset").cast("string")).alias("doc_id"),
-        "id", "temp")
-    return index.upsert(docs)
+    docs = typed_documents(readings(spark, tables_dir, F.col("id") == F.lit(sensor)), ["feed", "msg_offset"], ["id", "temp"])
+    return index.upsert(docs).select("doc_id", F.from_json("document", "id string, temp double").alias("d")).select("doc_id", "d.*")
 
 
 def count_per_instant_index_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators import running as run
+from rillet.session import fresh_dir
+from rillet.sinks.stores import write_snapshot
 from rillet.sources import feeds
 from rillet.sources.tables import read_table
 
@@ -22,18 +24,24 @@ def readings(spark: SparkSession, tables_dir: str, only: Column | None = None) -
     return feeds.parse_readings(read_table(spark, tables_dir, "reading_lines"), only)
 
 
-def parse_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed readings of the CSV feed; invalid lines go to the quarantine instead."""
+def parse_readings(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed readings of the CSV feed; invalid lines are written to the quarantine table instead."""
+    reading_parse_errors(spark, tables_dir, quarantine_dir)
     return readings(spark, tables_dir)
 
 
-def reading_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine: every distinct message that is not a valid reading, with why."""
-    return feeds.reading_parse_errors(read_table(spark, tables_dir, "reading_lines"))
+def reading_parse_errors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table: every distinct message that is not a valid reading, with why."""
+    errors = feeds.reading_parse_errors(read_table(spark, tables_dir, "reading_lines"))
+    return write_snapshot(errors, out_dir or fresh_dir(spark, "reading_errors"))
 
 
-def dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed with each message once, however often it was delivered."""
+def dedupe_redelivered(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed as a table that holds each message once, however often it was delivered."""
+    return write_snapshot(_messages(spark, tables_dir), out_dir or fresh_dir(spark, "messages"))
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, "reading_lines")
     return feeds.dedupe_messages(raw).select("msg_offset", "feed", "arrived_at", "msg_key", "line")
 
@@ -192,16 +200,15 @@ def slide_lateness_side_output(spark: SparkSession, tables_dir: str) -> DataFram
 
 def split_readings_feed(spark: SparkSession, tables_dir: str, threshold: float = 30.0,
                         out_dir: str | None = None) -> DataFrame:
-    """Parse the feed and route every reading to a ``high`` or a ``low`` output.
+    """Parse the feed, quarantine invalid lines and route every reading to a ``high`` or a ``low`` output.
 
     One write produces both outputs, as folders partitioned by label; the
     result is the two outputs read back.
     """
     from rillet.operators.routing import split_high_low
-    from rillet.session import fresh_dir
 
     folder = out_dir or fresh_dir(spark, "split_readings")
-    tagged = split_high_low(readings(spark, tables_dir), "temp", threshold)
+    tagged = split_high_low(parse_readings(spark, tables_dir), "temp", threshold)
     tagged.select("label", "id", "ts", "temp", "feed", "msg_offset").write.mode("overwrite").partitionBy(
         "label").parquet(folder)
     back = spark.read.schema("id string, ts bigint, temp double, feed int, msg_offset bigint, label string") \
@@ -213,7 +220,6 @@ def route_temperature_bands(spark: SparkSession, tables_dir: str, high: float =
                             out_dir: str | None = None) -> DataFrame:
     """Route readings to a main output and medium and low side outputs."""
     from rillet.operators.routing import route_bands
-    from rillet.session import fresh_dir
 
     folder = out_dir or fresh_dir(spark, "temperature_bands")
     banded = route_bands(readings(spark, tables_dir), "temp", high, low)
@@ -249,14 +255,14 @@ def explode_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per comma-separated field of each distinct raw message."""
     from rillet.operators.routing import explode_fields as explode
 
-    return explode(dedupe_redelivered(spark, tables_dir), "line").select("feed", "msg_offset", "pos", "field")
+    return explode(_messages(spark, tables_dir), "line").select("feed", "msg_offset", "pos", "field")
 
 
 def first_field_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first comma-separated field of each distinct raw message, paired with 1."""
     from rillet.operators.routing import first_field
 
-    return first_field(dedupe_redelivered(spark, tables_dir), "line").select(
+    return first_field(_messages(spark, tables_dir), "line").select(
         "feed", "msg_offset", "first_field", "one")
 
 

@@ -80,16 +80,14 @@ def first_seen_words_across_runs(spark: SparkSession, tables_dir: str, out_dir:
     The set's earlier members come from ``seen_words``; the new members are
     added by writing the next version of the set.
     """
-    from rillet.sinks.stores import KeyedTable
+    from rillet.sinks.stores import KeyedTable, write_snapshot
     from rillet.session import fresh_dir
     from rillet.sources.tables import SEEN_WORDS
 
     seen = KeyedTable(spark, out_dir or fresh_dir(spark, "seen_words"), ["word"], SEEN_WORDS,
                       seed=read_table(spark, tables_dir, "seen_words"))
     new = W.first_seen_not_in(tokens(spark, tables_dir), seen.read())
-    new_folder = f"{seen.folder}_output"
-    new.write.mode("overwrite").parquet(new_folder)
-    out = spark.read.schema("word string, line_id bigint, pos int").parquet(new_folder)
+    out = write_snapshot(new, f"{seen.folder}_output")
     seen.upsert(out.select("word"))
     return out
 

@@ -60,6 +60,14 @@ def _list_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+def write_snapshot(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the newest snapshot of the table in ``folder`` and read it back; older ones stay readable."""
+    versions = _list_versions(df.sparkSession, folder, "v=")
+    path = f"{folder.rstrip('/')}/v={(versions[-1] if versions else 0) + 1:012d}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Topic:
     """A message topic kept as a folder: one sub-folder of messages per batch.
 

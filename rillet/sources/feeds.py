@@ -1,7 +1,7 @@
 """Decoding of the raw sensor feeds into typed readings, with a quarantine.
 
 Both feeds are message logs that may redeliver a message as an exact copy, so
-every decoder first collapses copies by the message identity
+every decoder collapses copies by the message identity
 ``(feed, msg_offset)``. Producer retries repeat a payload under a new offset;
 they are distinct messages and stay. Invalid messages never fail a job: each
 one is kept aside with the reason it was rejected, and every distinct message
@@ -83,8 +83,7 @@ def _valid(reading_lines: DataFrame, only: Column | None) -> DataFrame:
 
 def reading_parse_errors(reading_lines: DataFrame) -> DataFrame:
     """Distinct messages of the CSV feed that are not valid readings, with the first failed check."""
-    classified = classify_lines(dedupe_messages(reading_lines))
-    return classified.where(F.col("reason").isNotNull()).select(*ERROR_COLUMNS)
+    return dedupe_messages(classify_lines(reading_lines).where(F.col("reason").isNotNull()).select(*ERROR_COLUMNS))
 
 
 def with_lines(reading_lines: DataFrame, only: Column | None = None) -> DataFrame:
@@ -129,14 +128,12 @@ def classify_json(messages: DataFrame) -> DataFrame:
 
 def json_readings(reading_json: DataFrame) -> DataFrame:
     """Typed readings of the JSON feed; ``ts`` stays in epoch milliseconds."""
-    classified = classify_json(dedupe_messages(reading_json))
-    return classified.where(F.col("valid")).select(*READING_COLUMNS)
+    return dedupe_messages(classify_json(reading_json).where(F.col("valid")).select(*READING_COLUMNS))
 
 
 def json_reading_errors(reading_json: DataFrame) -> DataFrame:
     """Distinct JSON messages that are not valid readings, payload unchanged."""
-    classified = classify_json(dedupe_messages(reading_json))
-    return classified.where(~F.col("valid")).select(*JSON_ERROR_COLUMNS)
+    return dedupe_messages(classify_json(reading_json).where(~F.col("valid")).select(*JSON_ERROR_COLUMNS))
 
 
 def union_feeds(csv_readings: DataFrame, json_readings_df: DataFrame) -> DataFrame:

@@ -86,3 +86,23 @@ def test_sql_forms_equal_api_forms(spark):
         spark_rows(readings.count_avg_per_sensor(spark, tables))
     assert spark_rows(user_functions.scalar_udf_id_length(spark, tables, use_sql=True)) == \
         spark_rows(user_functions.scalar_udf_id_length(spark, tables))
+
+
+def test_quarantine_is_written_and_earlier_results_stay_readable(spark, tmp_path):
+    from rillet.plans import json_feed, readings
+
+    tables = data_dir("odd")
+    for job in (readings.reading_parse_errors, readings.dedupe_redelivered, json_feed.json_reading_errors):
+        out = str(tmp_path / job.__name__)
+        first = job(spark, tables, out)
+        job(spark, tables, out)
+        assert first.count() > 0
+        assert spark.read.parquet(f"{out}/v={2:012d}").count() == first.count()
+    readings.parse_readings(spark, tables, str(tmp_path / "beside"))
+    assert spark.read.parquet(str(tmp_path / "beside")).count() == readings.reading_parse_errors(spark, tables).count()
+
+
+def test_index_holds_json_documents(spark, tmp_path):
+    outputs.readings_index_append(spark, data_dir("odd"), out_dir=str(tmp_path))
+    document = spark.read.parquet(str(tmp_path)).selectExpr("from_json(document, 'id string, temp double') AS d").first().d
+    assert document.id == "sensor_1"
