@@ -11,6 +11,7 @@ candidates are compared exactly.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from rillet.session import materialize
 #: A pair at the similarity of 0.8 agrees in a band with probability 0.8**4, so all 14 bands miss one pair in 1600.
 BANDS, PER_BAND = 14, 4
 
+#: Samples are drawn by the weights' logarithms to the nearest of these steps. Only the later comparison needs exact weights.
+STEPS_PER_UNIT = 8
+
 _random = np.random.default_rng(10)
 _SEEDS = _random.integers(1, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) | np.uint64(1)
 # The three random variables of the sampling, indexed by 16 bits of a shingle's hash under a seed.
@@ -33,20 +37,28 @@ _LOG_COSTS = np.log(_random.standard_gamma(2, 1 << 16)).astype(np.float32)
 _SHIFTS = _random.random(1 << 16, dtype=np.float32)
 
 
+@lru_cache(maxsize=256)
+def _draws(log_weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """For shingles of one weight: what each value of the random variables costs, and the level it reaches."""
+    level = np.floor(np.float32(log_weight) / _STEPS + _SHIFTS)
+    return _LOG_COSTS - _STEPS * (level - _SHIFTS + 1), level.astype(np.int64).astype(np.uint64)
+
+
 def samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One sample per seed: a hash of the drawn shingle and of the level that its weight reaches."""
     best, drawn = np.full(len(_SEEDS), np.inf, np.float32), np.zeros(len(_SEEDS), np.uint64)
-    log_weights, every = np.log(weights).astype(np.float32), np.arange(len(_SEEDS))
-    for start in range(0, len(hashes), 1024):
-        part = hashes[start:start + 1024]
-        bits = (part[:, None] * _SEEDS).view(np.uint16).reshape(len(part), len(_SEEDS), 4)
-        step, shift = _STEPS[bits[:, :, 1]], _SHIFTS[bits[:, :, 2]]
-        level = np.floor(log_weights[start:start + 1024, None] / step + shift)
-        cost = _LOG_COSTS[bits[:, :, 3]] - step * (level - shift + 1)
-        least = cost.argmin(axis=0)
-        better = cost[least, every] < best
-        best = np.where(better, cost[least, every], best)
-        drawn = np.where(better, mix(part[least] + level[least, every].astype(np.int64).astype(np.uint64)), drawn)
+    steps, every = np.rint(np.log(weights) * STEPS_PER_UNIT), np.arange(len(_SEEDS))
+    for step in np.unique(steps):
+        costs, levels = _draws(float(step) / STEPS_PER_UNIT)
+        alike = hashes[steps == step]
+        for start in range(0, len(alike), 1024):
+            part = alike[start:start + 1024]
+            entry = ((_SEEDS[:, None] * part) >> np.uint64(48)).view(np.int64)
+            cost = costs[entry]
+            least = cost.argmin(axis=1)
+            better = cost[every, least] < best
+            best = np.where(better, cost[every, least], best)
+            drawn = np.where(better, mix(part[least] + levels[entry[every, least]]), drawn)
     return drawn
 
 
