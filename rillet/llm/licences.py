@@ -2,9 +2,9 @@
 
 A block of text that repeats a template compresses to almost nothing when the
 compressor has the template as its dictionary. Each candidate block is
-compressed with every template; the template that saves most is the likely
-licence. It is confirmed by the exact differences in wording, since licences
-often differ in one word or number only.
+compressed with the templates of every licence that it names; those that save
+bytes are likely stated there. They are confirmed by the exact differences in
+wording, since licences often differ in one word or number only.
 """
 
 from __future__ import annotations
@@ -20,81 +20,164 @@ from pyspark.sql import functions as F
 
 from rillet.llm.batches import documents, map_slices
 
-#: Licence, the words that a notice of it must have, and usual wordings of the notice.
-TEMPLATES: list[tuple[str, str, list[str]]] = [
-    ("MIT", "mit", ["Released under the MIT License.", "Licensed under the MIT license."]),
-    ("MIT", "permission", ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction."]),
-    ("Apache-2.0", "apache 2 0", ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0."]),
-    ("GPL-2.0", "general public 2", ["This work is licensed under the GNU General Public License, version 2.", "Released under the GNU General Public License version 2."]),
-    ("GPL-3.0", "general public 3", ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU General Public License version 3."]),
-    ("LGPL-3.0", "lesser general public 3", ["This library is licensed under the GNU Lesser General Public License, version 3."]),
-    ("AGPL-3.0", "affero general public 3", ["This work is licensed under the GNU Affero General Public License, version 3."]),
-    ("BSD-3-Clause", "bsd 3", ["Licensed under the BSD 3-Clause License.", "Released under the 3-clause BSD license."]),
-    ("BSD-2-Clause", "bsd 2", ["Licensed under the BSD 2-Clause License.", "Released under the 2-clause BSD license."]),
-    ("MPL-2.0", "mozilla 2 0", ["Licensed under the Mozilla Public License, version 2.0."]),
-    ("CC-BY-4.0", "by 4 0", ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution (BY) 4.0 International License."]),
-    ("CC-BY-SA-4.0", "by sa 4 0", ["Licensed under CC BY-SA 4.0."]),
-    ("CC-BY-NC-4.0", "by nc 4 0", ["Licensed under CC BY-NC 4.0."]),
-    ("CC-BY-ND-4.0", "by nd 4 0", ["Licensed under CC BY-ND 4.0."]),
-    ("CC-BY-NC-SA-4.0", "by nc sa 4 0", ["Licensed under CC BY-NC-SA 4.0."]),
+#: A to Z in lower case, so that no letter changes its length.
+_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def _version(name: str, number: str) -> str:
+    """A licence's name and one of the versions named after it, as a pattern over words."""
+    return rf"{name}(?: licen[cs]e)?(?: l?a?gpl)?(?: as published by the free software foundation)?(?: either)?(?: (?:version|v))?(?: v?[0-9](?: 0)?(?: only)? (?:or|and)(?: version| v)?)? ?v?{number}(?! 1\b)(?: 0)?"
+
+
+#: Licence, a pattern for its name in lower-case words, and usual wordings of a notice. Each also has wordings with its identifier.
+NOTICES: list[tuple[str, str, list[str]]] = [
+    ("MIT", "mit", ["Released under the MIT License.", "Licensed under the MIT license.", "MIT License"]),
+    ("ISC", "isc", ["Licensed under the ISC license.", "ISC License"]),
+    ("Apache-2.0", _version("apache(?: software)?", "2"), ["Licensed under the Apache License, Version 2.0.", "Released under the Apache License 2.0.", "Apache License Version 2.0"]),
+    *((f"{short}-{number}.0", _version(rf"(?:{name}|{short.lower()})", number), [
+        f"This work is licensed under the GNU {title}, version {number}.",
+        f"Released under the GNU {title} version {number}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free Software Foundation, either version {number} of the License, or (at your option) any later version.",
+        f"GNU {title} Version {number}",
+        f"Licensed under the {short}v{number}.",
+    ]) for short, name, title, numbers in [
+        ("GPL", "(?<!lesser )(?<!library )(?<!affero )general public", "General Public License", "23"),
+        ("LGPL", "(?:lesser|library) general public", "Lesser General Public License", "23"),
+        ("AGPL", "affero general public", "Affero General Public License", "3"),
+    ] for number in numbers),
+    ("LGPL-2.1", _version("(?:lesser general public|lgpl)", "2 1"), ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "Licensed under the GNU Lesser General Public License, version 2.1.", "GNU Lesser General Public License Version 2.1"]),
+    ("BSD-3-Clause", "bsd 3|(?:3|three) clause bsd", ["Licensed under the BSD 3-Clause License.", "Released under the 3-clause BSD license.", "BSD 3-Clause License"]),
+    ("BSD-2-Clause", "bsd 2|(?:2|two) clause bsd", ["Licensed under the BSD 2-Clause License.", "Released under the 2-clause BSD license.", "BSD 2-Clause License"]),
+    ("MPL-2.0", _version("(?:mozilla public|mpl)", "2"), ["Licensed under the Mozilla Public License, version 2.0.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"]),
+    *((f"CC-{short.upper()}-4.0", rf"(?:{short.replace('-', ' ')}|{name.lower().replace('-', ' ')}(?: {short.replace('-', ' ')})?) 4 0", [
+        f"Licensed under CC {short.upper()} 4.0.",
+        f"This work is licensed under a Creative Commons {name} ({short.upper()}) 4.0 International License.",
+        f"Creative Commons {name} 4.0 International",
+    ]) for short, name in [
+        ("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial"), ("by-nd", "Attribution-NoDerivatives"),
+        ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    ]),
     ("CC0-1.0", "cc0 1 0", ["Released into the public domain under CC0 1.0."]),
+    ("Unlicense", "free and unencumbered software|unlicense", ["This is free and unencumbered software released into the public domain."]),
 ]
 
-_HINT = re.compile(r"licen[sc]e|permission is hereby|public domain|creative commons", re.I)
+_MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"
+_MIT_RIGHTS = ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = " All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the organization."
+_BSD_NAMES = " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+#: The same for the texts of licences, which go over several sentences and paragraphs. The pattern tells apart those that begin alike.
+FULL_TEXTS: list[tuple[str, str, list[str]]] = [
+    ("MIT", "any person obtaining(?!.* furnished to do so(?! subject))", [_MIT + ".", _MIT + _MIT_RIGHTS + ", subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."]),
+    ("MIT-0", "any person obtaining.* furnished to do so(?! subject)", [_MIT + _MIT_RIGHTS + "."]),
+    ("ISC", "hereby granted provided that", [_ISC + ", provided that the above copyright notice and this permission notice appear in all copies."]),
+    ("0BSD", "hereby granted(?! provided)", [_ISC + "."]),
+    ("BSD-2-Clause", "^(?!.* endorse or promote)(?!.* advertising materials)", [_BSD]),
+    ("BSD-3-Clause", "^(?!.* advertising materials).* endorse or promote", [_BSD + _BSD_NAMES]),
+    ("BSD-4-Clause", "advertising materials.* endorse or promote", [_BSD + _BSD_ADVERTISING + _BSD_NAMES]),
+]
+
+_HINT = re.compile(r"(?P<tag>spdx-licen[sc]e-identifier)|unlicen[sc]e|licen[sc]e(?:[ \t:=#*-]*\n\s*)?|public domain|creative commons|\bCC[ -](?:BY|0)", re.I)
+_FULL_TEXT = re.compile(r"permission\W+is\W+hereby\W+granted|permission\W+to\W+use\W+copy\W+modify|redistribution\W+and\W+use\W+in\W+source", re.I)
 _WORD = re.compile(r"[a-z]+[0-9]*|[0-9]+")
-_STOP = re.compile(r"[.!?](?=\s)|\n")
+# A sentence ends at its mark or at a blank line, which in a comment may hold the comment's marks. Lines are wrapped anywhere.
+_STOP = re.compile(r"(?<!\bv)[.!?](?=\s)|\n[ \t\r*#/;%-]*\n", re.I)
+_LINE_END = re.compile(r"\n")
+#: What a title may have besides the names of licences.
+_TITLE_WORD = re.compile(r"the|gnu|licen[cs]es?|cc|creative|commons|international|public|version|clause|or|and|later|either|january|february|june|november|[0-9]+")
 #: Characters that a block reaches to either side of the words that hint at a licence, when no sentence ends before.
 REACH = 400
+#: Characters that the text of a licence may take up to the end of its conditions.
+FULL_REACH = 2400
 #: Share of a template's words that a block must have, in order.
 SAME_WORDS = 0.75
 
+Template = tuple[str, re.Pattern, list[str], bool, zstandard.ZstdCompressor]
 
-@lru_cache(maxsize=1)
-def _compressors() -> list[tuple[str, frozenset[str], list[str], zstandard.ZstdCompressor]]:
+
+@lru_cache(maxsize=2)
+def _templates(full: bool) -> list[Template]:
+    """Licence, pattern of its name, words, whether they are a bare title, and a compressor that knows them."""
     made = []
-    for name, needed, wordings in TEMPLATES:
-        for wording in wordings:
-            dictionary = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    for licence, name, wordings in FULL_TEXTS if full else NOTICES:
+        for wording in wordings if full else [*wordings, f"Licensed under {licence}.", f"License: {licence}", f"SPDX-License-Identifier: {licence}"]:
+            words = _WORD.findall(wording.lower())
+            dictionary = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False, write_dict_id=False)
-            made.append((name, frozenset(needed.split()), _WORD.findall(wording.lower()), compressor))
+            title = not full and not re.search(r"under|subject|software|SPDX", wording)
+            made.append((licence, re.compile(rf"(?:{name})" if full else rf"\b(?:{name})\b"), words, title, compressor))
     return made
 
 
-def blocks(text: str) -> list[tuple[int, int]]:
-    """The sentences that mention a licence; sentences that touch the same mention are one block."""
-    found: list[tuple[int, int]] = []
+def blocks(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of the sentences that mention a licence, and of passages that begin like the text of one (True)."""
+    found: list[tuple[int, int, bool]] = []
+    last = 0
     for hint in _HINT.finditer(text):
-        if found and hint.start() < found[-1][1]:
+        if hint.start() < last:
             continue
-        low = max(found[-1][1] if found else 0, hint.start() - REACH)
+        low = max(last, hint.start() - REACH)
         before = [m.end() for m in _STOP.finditer(text, low, hint.start())]
-        after = _STOP.search(text, hint.end(), hint.end() + REACH)
-        start, end = before[-1] if before else low, after.end() if after else min(len(text), hint.end() + REACH)
-        while start < end and text[start].isspace():
-            start += 1
-        found.append((start, start + len(text[start:end].rstrip())))
+        after = (_LINE_END if hint["tag"] else _STOP).search(text, hint.end(), hint.end() + REACH)
+        last = after.end() if after else min(len(text), hint.end() + REACH)
+        found.append((before[-1] if before else low, last, False))
+    openings = [m.start() for m in _FULL_TEXT.finditer(text)]
+    for start, following in zip(openings, [*openings, len(text)][1:], strict=True):
+        found.append((start, min(following, start + FULL_REACH), True))
     return found
 
 
-def match(block: str) -> tuple[str, float, list[str], list[str]] | None:
-    """Licence, share of bytes saved, template words that are missing and words that were added; None if unconfirmed."""
-    data, said = block.lower().encode("utf-8", "surrogatepass"), _WORD.findall(block.lower())
+def _is_title(block: str, start: int, end: int) -> bool:
+    """Whether the lines from ``start`` to ``end`` hold nothing but names of licences."""
+    stop = block.find("\n", end)
+    line = " ".join(_WORD.findall(block[block.rfind("\n", 0, start) + 1:stop if stop >= 0 else len(block)]))
+    for _, name, *_ in _templates(False):
+        line = name.sub(" ", line)
+    return all(_TITLE_WORD.fullmatch(word) for word in line.split())
+
+
+def matches(block: str, full: bool = False) -> list[tuple[int, int, str, float, list[str], list[str]]]:
+    """Every licence that ``block`` states, by its template that saves most.
+
+    Start and end in the block, licence, share of bytes saved, template words that are missing and words that were added.
+    """
+    block = block.translate(_LOWER)
+    places = [m.span() for m in _WORD.finditer(block)]
+    said = [block[a:b] for a, b in places]
+    # Only the words are compressed, so that neither wrapping nor comment marks count.
+    line = " ".join(said)
+    data, named = line.encode(), [t for t in _templates(full) if t[1].search(line)]
+    if not named:
+        return []
     alone = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data))
-    ranked = sorted((len(c.compress(data)), name, k) for k, (name, _, _, c) in enumerate(_compressors()))
-    for size, name, k in ranked:
-        _, needed, wording, _ = _compressors()[k]
-        if size >= alone:
-            return None
-        if not needed.issubset(said):
+    found: dict[str, tuple[int, int, str, float, list[str], list[str]]] = {}
+    for size, k in sorted((len(t[4].compress(data)), k) for k, t in enumerate(named)):
+        licence, name, wording, title, _ = named[k]
+        if size >= alone or licence in found:
             continue
         same = [b for b in SequenceMatcher(None, wording, said, autojunk=False).get_matching_blocks() if b.size]
         if sum(b.size for b in same) < SAME_WORDS * len(wording):
             continue
+        first, last = same[0].b, same[-1].b + same[-1].size
+        if not full:
+            # The name may end in words that the template lacks.
+            stated = " ".join(said[first:last + 2])
+            if not (at := name.search(stated)):
+                continue
+            last = max(last, first + 1 + stated.count(" ", 0, at.end()))
+        start, end = places[first][0], places[last - 1][1]
+        if title and not _is_title(block, start, end):
+            continue
         kept = {b.a + i for b in same for i in range(b.size)}
-        inside = range(same[0].b, same[-1].b + same[-1].size)
         used = {b.b + i for b in same for i in range(b.size)}
-        return name, 1 - size / alone, [w for i, w in enumerate(wording) if i not in kept], [said[i] for i in inside if i not in used]
-    return None
+        end += block[end:end + 1] in (".", "!", "?")
+        found[licence] = start, end, licence, 1 - size / alone, [w for i, w in enumerate(wording) if i not in kept], [said[i] for i in range(first, last) if i not in used]
+    return sorted(found.values())
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
@@ -102,19 +185,19 @@ def licence_notices(docs: DataFrame) -> DataFrame:
 
     ``doc_id``, ``start`` and ``end`` (characters), ``licence``, ``saved`` (the
     share of the compressed size that the template saves), and the wording's
-    differences, ``missing`` and ``added``. Texts that are null, empty or
-    mention no licence give no rows; repeated rows repeat theirs. Equal savings
-    go to the licence that comes first by name.
+    differences, ``missing`` and ``added``. A sentence that offers several
+    licences has a row for each, and so have the title and the text of one
+    licence. Texts that are null, empty or mention no licence give no rows;
+    repeated rows repeat theirs.
     """
 
     def make():
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for start, end in blocks(text or ""):
-                    found = match(text[start:end])
-                    if found:
-                        rows.append((doc_id, start, end, *found))
+                for start, end, full in blocks(text or ""):
+                    for first, last, *found in matches(text[start:end], full):
+                        rows.append((doc_id, start + first, start + last, *found))
             kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string())]
             columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
             return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "start", "end", "licence", "saved", "missing", "added"])

@@ -256,6 +256,49 @@ def test_licences_are_told_apart_by_their_wording(spark, docs, empty):
     assert licences.licence_notices(docs).count() == licences.licence_notices(empty).count() == 0
 
 
+GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+GNU = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+NAMES = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+@pytest.mark.parametrize("text, names", [
+    (GRANT, ["MIT"]), (GNU, ["GPL-3.0"]), (GNU.replace("General", "Lesser General").replace("version 3", "version 2.1"), ["LGPL-2.1"]),
+    (BSD, ["BSD-2-Clause"]), (BSD + NAMES, ["BSD-3-Clause"]), (ISC, ["ISC"]),
+    ("MIT License\n\nCopyright (c) 2020", ["MIT"]), ("## License\n\nMIT\n", ["MIT"]), ("The MIT License is short.", []),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]), ("SPDX-License-Identifier: GPL-3.0-only OR Apache-2.0", ["Apache-2.0", "GPL-3.0"]),
+    ("Licensed under the Apache License, Version 2.0 or MIT license", ["Apache-2.0", "MIT"]),
+    ("Licensed under the GPL v3.", ["GPL-3.0"]),
+])
+def test_wrapped_texts_titles_tags_and_choices_of_licences(text, names):
+    text = f"Some words |\n\n{text}"
+    assert sorted(found[2] for start, end, full in licences.blocks(text) for found in licences.matches(text[start:end], full)) == names
+
+
 def test_every_participant_gets_a_view(spark):
     # Made-up chat turns.
     rows = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello <|end|>"), (1, 3, "ann", None), (1, 3, "ann", None), (2, None, None, "?"), (None, 0, "eve", "x"), (3, 300, "ann", "late")]
