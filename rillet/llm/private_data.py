@@ -78,39 +78,64 @@ LOOK_ALIKES = str.maketrans(
 LOOK_ALIKES |= {c: c - 0xFEE0 for c in range(0xFF01, 0xFF5F)}
 _LOOK_ALIKE = re.compile("[" + "".join(map(chr, LOOK_ALIKES)) + "]")
 
-SPOKEN = {
-    "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
-    "plus": "+", "dot": ".", "point": ".",
-}
-_DIGIT_WORD = "zero|one|two|three|four|five|six|seven|eight|nine"
-# At least seven spoken digits in a row, with "plus" before and "dot" between them.
-_SPOKEN = re.compile(rf"\b(?:plus[ ,-]+)?(?:{_DIGIT_WORD})(?:[ ,-]+(?:(?:dot|point)[ ,-]+)?(?:{_DIGIT_WORD})){{6,}}\b", re.I)
-_SPOKEN_WORD = re.compile("|".join(SPOKEN), re.I)
+SPOKEN = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
+_DIGIT = "zero|one|two|three|four|five|six|seven|eight|nine"
+# The space between two spelled digits belongs to the first, so that the digits stand side by side.
+_SPOKEN = re.compile(rf"\b(?:({_DIGIT})\b(?:[ ,-]+(?=(?:{_DIGIT})\b))?|(plus)[ ,-]+(?=[0-9]|(?:{_DIGIT})\b))", re.I)
+_SPOKEN_DOT = re.compile(rf"(?:(?<=[0-9])|{'|'.join(f'(?<={word})' for word in _DIGIT.split('|'))})[ ,-]+(?:dot|point)[ ,-]+(?=[0-9]|(?:{_DIGIT})\b)", re.I)
 _BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(?:(at)|dot)[ ]?[\])}>][ ]?", re.I)
-_WORDS = re.compile(r"(?<=[A-Za-z0-9]) (at) [A-Za-z0-9-]{1,63}(?: (dot) [A-Za-z0-9-]{1,63}){1,8}\b", re.I)
-_DOT = re.compile(r" dot ", re.I)
+_DOT = re.compile(r"(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
+# "at" is a frequent word, so it only counts before a domain that has a written-out dot.
+_AT = re.compile(r"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}(?: dot | ?[\[({<] ?dot ?[\])}>] ?)[A-Za-z0-9])", re.I)
+
+
+def _spoken(text: str) -> list[tuple[int, int, str]]:
+    """The rewrites of all spelled digits, of "plus" before a number and of "dot" or "point" within one."""
+    lower = text.lower()
+    found = [(m.start(), m.end(), ".") for m in _SPOKEN_DOT.finditer(text)] if "dot" in lower or "point" in lower else []
+    for m in _SPOKEN.finditer(text):
+        start = m.start()
+        # A word of a plain address is no digit.
+        if text[start - 1:start] in (".", "-", "@") and "@" in text[max(0, start - 255):start].split()[-1]:
+            continue
+        if start > 1 and text[start - 1] == " " and text[start - 2] in ".!?":
+            # No number goes on in the next sentence.
+            found.append((start - 1, start, "\n"))
+        found.append((start, m.end(), SPOKEN[(m[1] or m[2]).lower()]))
+    return found
 
 
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
-    """Source spans and the single character that each stands for."""
+    """Source spans and the single character that each stands for, without spelled digits."""
     found = [] if text.isascii() else [(m.start(), m.end(), m[0].translate(LOOK_ALIKES)) for m in _LOOK_ALIKE.finditer(text)]
     found += [(m.start(), m.end(), "@" if m[1] else ".") for m in _BRACKETED.finditer(text)]
-    for m in _WORDS.finditer(text):
-        found.append((m.start(1) - 1, m.end(1) + 1, "@"))
-        found += [(d.start(), d.end(), ".") for d in _DOT.finditer(text, m.end(1), m.end())]
-    for m in _SPOKEN.finditer(text):
-        words = list(_SPOKEN_WORD.finditer(text, m.start(), m.end()))
-        # The space up to the next word belongs to a word, so that the digits stand side by side.
-        ends = [w.start() for w in words[1:]] + [m.end()]
-        found += [(w.start(), end, SPOKEN[w[0].lower()]) for w, end in zip(words, ends, strict=True)]
-    return sorted(found)
+    if "dot" not in text.lower():
+        return found
+    found += [(m.start(), m.end(), "@") for m in _AT.finditer(text)]
+    return found + [(m.start(), m.end(), ".") for m in _DOT.finditer(text)]
 
 
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
-    """Matches of the normalised text, as spans of the source text."""
-    rewrites = _rewrites(text)
-    if not rewrites:
-        return []
+    """Matches of the normalised text, as spans of the source text.
+
+    Spelled digits are read as digits in a second copy only, since a word such
+    as "one" after a number may be no part of it. Of two matches of a kind, one
+    inside the other, the longer counts.
+    """
+    rewrites, spoken = _rewrites(text), _spoken(text)
+    found = _rewritten_spans(text, sorted(rewrites)) if rewrites else []
+    if spoken:
+        found += _rewritten_spans(text, sorted(rewrites + spoken))
+    found = sorted(set(found), key=lambda s: (s[0], s[1], -s[2]))
+    kept: list[tuple[str, int, int]] = []
+    for span in found:
+        if not (kept and kept[-1][0] == span[0] and span[2] <= kept[-1][2]):
+            kept.append(span)
+    return kept
+
+
+def _rewritten_spans(text: str, rewrites: list[tuple[int, int, str]]) -> list[tuple[str, int, int]]:
+    """Matches in a copy of the text with the ``rewrites`` made, as spans of the source text."""
     pieces, places, sources, length, at = [], [0], [(0, False)], 0, 0
     for start, end, new in rewrites:
         if start < at:

@@ -237,11 +237,23 @@ def test_plain_private_data_equals_the_patterns():
     ("call plus four four two zero seven nine four six zero nine five eight now", "phone", "plus four four two zero seven nine four six zero nine five eight"),
     ("card ４１１１ 1111 1111 1111.", "card", "４１１１ 1111 1111 1111"),
     ("аnna@example.com", "email", "аnna@example.com"),
+    ("host one two seven dot zero dot zero dot one is up", "ip", "one two seven dot zero dot zero dot one"),
+    ("host 192 dot 168 dot 1 dot 7 is up", "ip", "192 dot 168 dot 1 dot 7"),
+    ("call +44 20 seven nine four six 0958 now", "phone", "+44 20 seven nine four six 0958"),
+    ("write jane@example dot com today", "email", "jane@example dot com"),
+    ("write jane dot doe at example dot com today", "email", "jane dot doe at example dot com"),
+    ("card ４１１１ 1111 1111 1111 one more", "card", "４１１１ 1111 1111 1111"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, span):
     assert [(k, text[a:b]) for k, a, b in private_data.all_spans(text)[1]] == [(kind, span)]
 
 
+def test_words_that_are_no_disguise():
+    # Made-up address and number.
+    for text in ["One of us has two dogs.", "Call +44 20 7946 0958. One of us is in.", "jane@example.one two", "see section one point two", "he looked at one dot"]:
+        assert private_data.all_spans(text)[1] == []
+
+
 def test_private_data_of_odd_rows(docs, empty):
     assert private_data.private_data(docs).where("spans = ''").count() == len(TEXTS)
     assert private_data.private_data(empty).count() == 0
