@@ -324,6 +324,22 @@ def test_every_participant_gets_a_view(spark):
     assert chat.perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+@pytest.mark.parametrize("rows_per_chunk", ["250000", "100"])
+def test_no_view_grows_with_repeated_or_missing_turn_numbers(spark, rows_per_chunk):
+    # Made-up chat turns: many dialogues that lost their id, and one that lost its turn numbers.
+    rows = [(None, i % 4, "ann" if i % 2 else "bob", f"t{i:04}") for i in range(1000)] + [(1, None, "ann", f"t{i:04}") for i in range(600)]
+    spark.conf.set("spark.rillet.scan.rowsPerChunk", rows_per_chunk)
+    try:
+        got = chat.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    finally:
+        spark.conf.unset("spark.rillet.scan.rowsPerChunk")
+    assert max(r.n_turns for r in got) == chat.PART_TURNS
+    for conv, part, who in [(None, 0, "ann"), (None, 0, "bob"), (1, -1, "ann")]:
+        view = sorted((r for r in got if (r.conv_id, r.part, r.assistant) == (conv, part, who)), key=lambda r: r.piece)
+        said = re.findall(r"t[0-9]{4}", "".join(r.text for r in view))
+        assert said == [x for _, _, _, x in sorted((r for r in rows if r[0] == conv), key=lambda r: (r[1] or 0, r[2], r[3]))]
+
+
 def test_the_pipeline_keeps_clean_documents_and_columns(spark, docs):
     folder = data_dir("odd")
     columns = docs.columns
