@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from functools import lru_cache
+from sys import getsizeof
 
 import regex
 from tokenizers import Tokenizer
@@ -25,6 +26,9 @@ ASCII_WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re
 #: texts with others go through the tokenizer's own normaliser.
 STABLE = regex.compile(r"[\x00-\u0557\u2010-\u205E\u20A0-\u20BE\u3041-\u3096\u4E00-\u9FD5]*")
 
+#: Bytes that a dictionary takes for an entry, beside key and value.
+_ENTRY = 100
+
 
 @lru_cache(maxsize=1)
 def byte_symbols() -> list[str]:
@@ -39,22 +43,23 @@ def byte_symbols() -> list[str]:
 
 
 class Remembered(dict):
-    """Results by key, computed when first asked for.
+    """Results by key, computed when first asked for, in about ``limit`` bytes.
 
-    It holds twice ``half`` results at most: when it is full, those that were
-    not asked for since it was last half full go.
+    When half of that is used, the results that were not asked for since the
+    last such moment go.
     """
 
-    def __init__(self, compute, half: int = 250_000):
+    def __init__(self, compute, limit: int = 32 << 20):
         super().__init__()
-        self.compute, self.half, self.older = compute, half, {}
+        self.compute, self.half, self.used, self.older = compute, limit // 2, 0, {}
 
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= self.half:
-            self.older = dict(self)
+        self.used += getsizeof(key) + getsizeof(value) + _ENTRY
+        if self.used > self.half:
+            self.older, self.used = dict(self), 0
             self.clear()
         self[key] = value
         return value
