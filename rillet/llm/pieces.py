@@ -28,7 +28,8 @@ from rillet.llm.words import Remembered
 SPACE = "▁"
 #: No piece holds a line feed, or a space after another character, so these runs are encoded one by one.
 _RUN = re.compile(r" *[^ \n]+| +|\n")
-_START = -1
+#: Bytes that a worker may use for the ids of runs it has met, and as many for tested pairs.
+_MEMORY = 64 << 20
 
 
 class PieceCodec:
@@ -40,36 +41,63 @@ class PieceCodec:
         self.spelled = {i: model.id_to_piece(i).replace(SPACE, " ") for i in ids}
         if any(" " in text.lstrip(" ") or ("\n" in text and len(text) > 1) for text in self.spelled.values()):
             raise ValueError("the model has pieces that reach over a space or a line feed")
+        self.ids = {text: i for i, text in self.spelled.items()}
         self.cost = {text: -model.get_score(i) for i, text in self.spelled.items()}
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.automaton = ahocorasick.Automaton()
+        self.made, self.automaton = {}, ahocorasick.Automaton()
         for i, text in self.spelled.items():
+            try:
+                self.made[i] = self.last_merge(i)
+            except ValueError:
+                continue
             self.automaton.add_word(text, (i, len(text)))
         self.automaton.make_automaton()
         # Characters without a piece never merge; they become bytes.
         known = "".join(re.escape(text) for text in self.spelled.values() if len(text) == 1)
         self.known_or_not = re.compile(f"([{known}]+)|[^{known}]+")
-        self.fits = Remembered(lambda pair: self.apart(pair >> 32, pair & 0xFFFFFFFF))
-        self.remembered = Remembered(lambda run: struct.pack(f"<{len(ids := self.encode_run(run))}i", *ids))
+        self.fits = Remembered(lambda pair: self.apart(pair >> 32, pair & 0xFFFFFFFF), _MEMORY)
+        self.remembered = Remembered(lambda run: struct.pack(f"<{len(ids := self.encode_run(run))}i", *ids), _MEMORY)
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text, by merging the best pair, of equal ones the leftmost, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
+    def last_merge(self, token: int) -> tuple[float, int, int] | None:
+        """Cost and parts of the merge that makes a token out of its own text; None for a single character.
+
+        The best pair is merged first, of equal ones the leftmost. A piece
+        that does not come out of its own text this way raises ``ValueError``.
+        """
+        parts = list(self.spelled[token])
+        if len(parts) == 1:
+            return None
+        while True:
             cost, at = min((self.cost.get(a + b, np.inf), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if cost == np.inf:
-                break
+                raise ValueError(f"piece {token} is never made")
+            if len(parts) == 2:
+                return cost, self.ids[parts[0]], self.ids[parts[1]]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
 
     def apart(self, left: int, right: int) -> bool:
-        """Whether two tokens come out again when their joint text is merged; ``left`` may be the start of a run.
+        """Whether two tokens come out again when their joint text is merged.
 
-        Merges in one place never change the order of those in another, so a
-        row of tokens comes out of its whole text if each two neighbours do.
+        Undo the merges of both sides from the latest to the first. At every
+        moment the tokens that touch at the border must not have been a pair
+        that merges before the next event on either side. A row of tokens comes
+        out of its whole text if each two neighbours do.
         """
-        tokens = [self.spelled[i] for i in (left, right) if i in self.spelled]
-        return self.merged("".join(tokens)) == tokens
+        until, spelled, cost, made = np.inf, self.spelled, self.cost, self.made
+        left_made, right_made = made[left], made[right]
+        while True:
+            joint = cost.get(spelled[left] + spelled[right])
+            if joint is not None and joint < until:
+                return False
+            if left_made is None and right_made is None:
+                return True
+            # Of equal pairs the left one merges first, so a tie goes to the left side's past.
+            if right_made is None or (left_made is not None and left_made[0] > right_made[0]):
+                until, left = left_made[0], left_made[2]
+                left_made = made[left]
+            else:
+                until, right = np.nextafter(right_made[0], np.inf), right_made[1]
+                right_made = made[right]
 
     def encode_run(self, run: str) -> list[int]:
         ids: list[int] = []
@@ -78,22 +106,26 @@ class PieceCodec:
         return ids
 
     def _backwards(self, text: str) -> list[int]:
-        # last[n] is the last token of the first n characters, length[n] how many characters it spells.
-        last, length, fits = [_START & 0xFFFFFFFF] + [_START] * len(text), [0] * (len(text) + 1), self.fits
+        if (whole := self.ids.get(text)) in self.made:
+            return [whole]
+        # last[n] is the last token of the text up to character n, length[n] how many characters it spells.
+        last, length, fits, found = [0] * len(text), [0] * len(text), self.fits, -1
         for end, (token, size) in self.automaton.iter(text):
-            end += 1
-            if last[end] < 0 and fits[last[end - size] << 32 | token]:
-                last[end], length[end] = token, size
-        ids, at = [], len(text)
-        while at:
+            if end != found and (end < size or fits[last[end - size] << 32 | token]):
+                last[end], length[end], found = token, size, end
+        ids, at = [], len(text) - 1
+        while at >= 0:
             ids.append(last[at])
             at -= length[at]
         return ids[::-1]
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text, without an end id."""
-        runs = _RUN.findall(" " + text.replace(SPACE, " ")) if text else []
-        return np.frombuffer(b"".join(map(self.remembered.__getitem__, runs)), "<i4")
+        return self.encode_spelled(" " + text) if text else np.empty(0, "<i4")
+
+    def encode_spelled(self, text: str) -> np.ndarray:
+        """The ids of a text as it is, without a space put before it."""
+        return np.frombuffer(b"".join(map(self.remembered.__getitem__, _RUN.findall(text.replace(SPACE, " ")))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return self.processor.decode(ids.tolist())

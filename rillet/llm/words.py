@@ -46,18 +46,18 @@ class Remembered(dict):
     """Results by key, computed when first asked for, in about ``limit`` bytes.
 
     When half of that is used, the results that were not asked for since the
-    last such moment go.
+    last such moment go. ``size`` tells the bytes of a result.
     """
 
-    def __init__(self, compute, limit: int = 32 << 20):
+    def __init__(self, compute, limit: int = 32 << 20, size=getsizeof):
         super().__init__()
-        self.compute, self.half, self.used, self.older = compute, limit // 2, 0, {}
+        self.compute, self.size, self.half, self.used, self.older = compute, size, limit // 2, 0, {}
 
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        self.used += getsizeof(key) + getsizeof(value) + _ENTRY
+        self.used += getsizeof(key) + self.size(value) + _ENTRY
         if self.used > self.half:
             self.older, self.used = dict(self), 0
             self.clear()
