@@ -99,31 +99,34 @@ def classify_json(messages: DataFrame) -> DataFrame:
 
     A payload is valid when it is one JSON object whose ``id`` is a JSON
     string, ``ts`` a JSON integer and ``temp`` a JSON number, none of them
-    null or quoted. The payload is parsed once into a VARIANT, whose stored
-    type of each field decides validity; key order, extra keys and white
-    space do not matter.
+    null or quoted. The stored type of each parsed field decides validity; key
+    order, extra keys and white space do not matter.
     """
-    # The parser ignores what follows a value. Inside an array with a 1 after it, the payload must
-    # be a whole value for the 1 to be the second and last element.
-    both = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(",1]")))
-    alone = (F.try_variant_get(both, "$[1]", "int") == 1) & F.try_variant_get(both, "$[2]", "variant").isNull()
-    v = F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
-    id_type = F.schema_of_variant(F.try_variant_get(v, "$.id", "variant"))
-    ts_type = F.schema_of_variant(F.try_variant_get(v, "$.ts", "variant"))
-    temp_type = F.schema_of_variant(F.try_variant_get(v, "$.temp", "variant"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    ts_ok = ts_type.isin(*_INTEGER_TYPES)
-    temp_ok = temp_type.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | temp_type.startswith("DECIMAL")
-    valid = F.coalesce(v.isNotNull() & is_object & (id_type == "STRING") & ts_ok & temp_ok, F.lit(False))
-    ts = F.try_variant_get(v, "$.ts", "bigint")
-    return (
-        messages.withColumn("valid", valid)
-        .withColumn("id", F.when(F.col("valid"), F.try_variant_get(v, "$.id", "string")))
-        .withColumn("ts", F.when(F.col("valid"), ts))
-        .withColumn("temp", F.when(F.col("valid"), F.try_variant_get(v, "$.temp", "double")))
-        .withColumn("rt", F.when(F.col("valid") & F.col("ts").between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS),
-                                 F.timestamp_millis(F.col("ts"))))
-    )
+
+    def parse(payload: Column) -> Column:
+        # The parser ignores what follows a value. So the payload is put into an array and into an object, each with
+        # a 1 after it. A payload can close one of them itself, but not both.
+        in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",1]")))
+        in_object = F.try_parse_json(F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}')))
+        return F.struct(in_array.alias("a"), in_object.alias("o"))
+
+    def read(parsed: Column) -> Column:
+        def field(path: str, kind: str = "variant") -> Column:
+            return F.try_variant_get(parsed["a"], f"$[0]{path}", kind)
+
+        alone = (F.try_variant_get(parsed["a"], "$[1]", "int") == 1) & (F.try_variant_get(parsed["o"], "$.end", "int") == 1)
+        id_type, ts_type, temp_type = (F.schema_of_variant(field(f".{name}")) for name in ("id", "ts", "temp"))
+        number = temp_type.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | temp_type.startswith("DECIMAL")
+        valid = alone & F.schema_of_variant(field("")).startswith("OBJECT") & (id_type == "STRING") & ts_type.isin(*_INTEGER_TYPES) & number
+        return F.struct(F.coalesce(valid, F.lit(False)).alias("valid"), field(".id", "string").alias("id"),
+                        field(".ts", "bigint").alias("ts"), field(".temp", "double").alias("temp"))
+
+    # As a generated row, the parsed payload is computed once however often its fields are used.
+    decoded = F.inline(F.transform(F.transform(F.array("payload"), parse), read))
+    rows = messages.select("*", decoded)
+    kept = {c: F.when(F.col("valid"), F.col(c)) for c in ("id", "ts", "temp")}
+    return rows.withColumns(kept).withColumn(
+        "rt", F.when(F.col("ts").between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(F.col("ts"))))
 
 
 def json_readings(reading_json: DataFrame) -> DataFrame:

@@ -30,6 +30,13 @@ def test_numbers_at_the_limits(spark):
     assert {r.id for r in got} == {"a", "d"}
 
 
+def test_a_json_message_cannot_close_what_it_is_parsed_in(spark):
+    reading = '{"id":"a","ts":1,"temp":2}'
+    bodies = [reading, reading + ",1]]", reading + ',"end":1}', reading + "}", reading + "]", f"[{reading}]", f" {reading}\n", None, ""]
+    rows = feeds.classify_json(spark.createDataFrame(list(enumerate(bodies)), "n int, payload string"))
+    assert sorted(r.n for r in rows.where("valid").collect()) == [0, 6]
+
+
 def test_a_json_message_is_one_object(spark):
     good = '{"id": "x", "ts": 1000, "temp": 2.5}'
     payloads = [good, good + good, good + " more", good + "," + good, good + "],[1", "[" + good + "]", f" {good}\n", good.replace("1000", str(-(2**63)))]
