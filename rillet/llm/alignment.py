@@ -6,8 +6,7 @@ that spell the same bytes. Within a group, tokens whose byte ranges overlap are
 linked. The links of the whole corpus then show which ids belong together.
 
 No token of either tokenizer reaches from another character over a following
-space or line feed, so a text is aligned word by word and a task remembers the
-words it has met.
+space, so a long text is aligned in blocks that end before a space.
 """
 
 from __future__ import annotations
@@ -15,40 +14,29 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from rillet.llm import pieces
 from rillet.llm.batches import documents, map_slices, tokenizer_file
-from rillet.llm.words import Remembered, byte_symbols
+from rillet.llm.pieces import SPACE, model_file
+from rillet.llm.words import byte_symbols
 from rillet.session import materialize
 
-#: White space and the characters up to the next space or line feed that follows one.
-_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: Characters aligned at a time, up to the next space that follows another character.
+BLOCK_CHARS = 1 << 16
+_CUT = re.compile(r"(?<=\S) ")
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 #: How byte-level vocabularies cut a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Id pairs whose corpus counts every task gets; rarer ones are looked up by a join.
 COMMON_PAIRS = 1 << 18
-_MEMORY = 96 << 20
-
-
-def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
-    """Positions of the tokens that share a byte, for two lists of ends over the same bytes."""
-    i = j = 0
-    while i < len(ends_a) and j < len(ends_b):
-        yield i, j
-        a, b = ends_a[i], ends_b[j]
-        i += a <= b
-        j += b <= a
 
 
 class Aligner:
@@ -61,42 +49,69 @@ class Aligner:
         special = {token["content"] for token in file["added_tokens"]}
         # In these files ids rise in the order of the merges. Special tokens are left out: their strings are plain text.
         ranks = {bytes(map(to_byte.__getitem__, token)): i for token, i in file["model"]["vocab"].items() if token not in special}
-        self.bytes_bpe = tiktoken.Encoding("aligned", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.size_a = {i: len(token) for token, i in ranks.items()}
-        self.pieces = pieces.codec(piece_path)
-        self.spelled_b = {i: text.encode() for i, text in self.pieces.spelled.items()} | {i: bytes([b]) for b, i in enumerate(self.pieces.byte_ids)}
-        self.words = Remembered(self.align_word, _MEMORY, lambda parts: 200 + sum(map(sys.getsizeof, parts[3:])))
-
-    def align(self, word: str) -> Iterator[tuple[list[int], list[int], list[tuple[int, int]]]]:
-        """Groups of ids that spell the same bytes, with the linked id pairs of each."""
-        ids_a, ids_b = self.bytes_bpe.encode_ordinary(word), self.pieces.encode_spelled(word).tolist()
-        ends_a = list(accumulate(map(self.size_a.__getitem__, ids_a)))
-        ends_b = list(accumulate(len(self.spelled_b[i]) for i in ids_b))
-        after_a = {end: i for i, end in enumerate(ends_a, 1)}
-        after_b = {end: i for i, end in enumerate(ends_b, 1)}
-        a = b = 0
-        for end in sorted(after_a.keys() & after_b.keys()):
-            next_a, next_b = after_a[end], after_b[end]
-            group_a, group_b = ids_a[a:next_a], ids_b[b:next_b]
-            yield group_a, group_b, [(group_a[i], group_b[j]) for i, j in overlaps(ends_a[a:next_a], ends_b[b:next_b])]
-            a, b = next_a, next_b
-
-    def align_word(self, word: str) -> tuple[int, int, int, str, bytes]:
-        """Numbers of A tokens, B tokens and groups, the groups as text, and the links as 64-bit numbers."""
-        groups = list(self.align(word))
-        text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b, _ in groups)
-        links = np.array([pair for *_, linked in groups for pair in linked], "<u4")[:, ::-1].tobytes()
-        return sum(len(a) for a, _, _ in groups), sum(len(b) for _, b, _ in groups), len(groups), text, links
+        self.words_bpe = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.whole_bpe = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.pieces = model = SentencePieceProcessor(model_file=piece_path)
+        sizes_a = {i: len(token) for token, i in ranks.items()}
+        self.sizes_a = np.array([sizes_a.get(i, 0) for i in range(max(sizes_a) + 1)])
+        # A byte piece spells one byte, any other its characters, with a space for the one that stands for it.
+        self.sizes_b = np.array([1 if model.is_byte(i) else len(model.id_to_piece(i).replace(SPACE, " ").encode()) for i in range(len(model))])
+        # An id as text: of A within and at the end of its part of a group, then the same of B.
+        n_a, n_b = len(self.sizes_a), len(self.sizes_b)
+        self.names = [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for mark in marks for i in range(n)]
+
+    def encode_a(self, text: str) -> list[int]:
+        ids, start = [], 0
+        # The split pattern overflows its stack on very long white space. That is one word, less a last character before other text.
+        for run in _LONG_SPACE.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            ids += self.words_bpe.encode_ordinary(text[start:run.start()]) + self.whole_bpe.encode_ordinary(text[run.start():stop])
+            start = stop
+        return ids + self.words_bpe.encode_ordinary(text[start:])
+
+    def align(self, block: str) -> tuple[int, int, int, str, np.ndarray]:
+        """Numbers of A tokens, B tokens and groups of a space and the block, the groups as text, and the links.
+
+        Groups look like ``a1,a2|b1;``. A link is the id of A times 2^32 plus that of B.
+        """
+        ids_a, ids_b = np.array(self.encode_a(" " + block)), np.array(self.pieces.encode(block))
+        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        after_a, after_b = ({end: i for i, end in enumerate(ends.tolist(), 1)} for ends in (ends_a, ends_b))
+        common = sorted(after_a.keys() & after_b.keys())
+        cuts_a, cuts_b = (np.array(list(map(after.__getitem__, common))) for after in (after_a, after_b))
+
+        # Each group's ids of A, then those of B; the last id of each part has another mark behind it.
+        codes_a, codes_b = ids_a.copy(), ids_b + 2 * len(self.sizes_a)
+        codes_a[cuts_a - 1] += len(self.sizes_a)
+        codes_b[cuts_b - 1] += len(self.sizes_b)
+        sizes_a, sizes_b = np.diff(cuts_a, prepend=0), np.diff(cuts_b, prepend=0)
+        codes = np.empty(len(ids_a) + len(ids_b), np.int64)
+        codes[np.arange(len(ids_a)) + np.repeat(cuts_b - sizes_b, sizes_a)] = codes_a
+        codes[np.arange(len(ids_b)) + np.repeat(cuts_a, sizes_b)] = codes_b
+
+        # Between two neighbouring ends of any token lie bytes of just one token of A and one of B: these are linked.
+        ends = np.union1d(ends_a, ends_b)
+        links = (ids_a[np.searchsorted(ends_a, ends)] << 32) + ids_b[np.searchsorted(ends_b, ends)]
+        return len(ids_a), len(ids_b), len(common), "".join(map(self.names.__getitem__, codes.tolist())), links
 
     def align_text(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """The same for a space and the text; nothing for an empty text and for one that B spells differently."""
+        """The same for a whole text, with a digest of the groups.
+
+        All are zero or empty for an empty text and for one that B spells differently.
+        """
         # B writes a space for the character that stands for one inside its pieces.
-        if not text or pieces.SPACE in text:
-            return 0, 0, 0, "", np.empty(0, "<i8")
-        parts = list(map(self.words.__getitem__, _WORD.findall(" " + text)))
-        n_a, n_b, n_groups = (sum(map(itemgetter(k), parts)) for k in range(3))
-        groups = hashlib.sha256(";".join(map(itemgetter(3), parts)).encode()).hexdigest()
-        return n_a, n_b, n_groups, groups, np.frombuffer(b"".join(map(itemgetter(4), parts)), "<i8")
+        if not text or SPACE in text:
+            return 0, 0, 0, "", np.empty(0, np.int64)
+        parts, digest, start = [], hashlib.sha256(), 0
+        while start is not None:
+            cut = _CUT.search(text, start + BLOCK_CHARS)
+            *counts, groups, links = self.align(text[start:cut.start() if cut else None])
+            parts.append((*counts, links))
+            digest.update((groups if cut else groups[:-1]).encode())
+            # The tokenizers put the space of the cut before the next block themselves.
+            start = cut.end() if cut else None
+        *counts, links = zip(*parts)
+        return *map(sum, counts), digest.hexdigest(), np.concatenate(links)
 
 
 @lru_cache(maxsize=1)
@@ -181,7 +196,7 @@ def align_tokens(docs: DataFrame, byte_path: str | None = None, piece_path: str
     row, also repeated ones and those with a null ``doc_id``; an empty table
     gives an empty result. Other columns are not read.
     """
-    aligned = materialize(align_documents(docs, tokenizer_file(byte_path, "byte_bpe_50k.json"), pieces.model_file(piece_path)))
+    aligned = materialize(align_documents(docs, tokenizer_file(byte_path, "byte_bpe_50k.json"), model_file(piece_path)))
     counted = materialize(linked_pairs(aligned))
     common = counted.orderBy(F.desc("count"), "pair").limit(common_pairs).toArrow().sort_by("pair")
     scored = materialize(look_up(aligned, common))

@@ -126,6 +126,16 @@ def test_alignment_equals_brute_force(docs, common):
     assert tuples(alignment.align_tokens(docs, common_pairs=common)) == align_by_hand(TEXTS)
 
 
+def test_texts_are_aligned_in_blocks(monkeypatch):
+    both = alignment.Aligner(os.path.join(FOLDER, "byte_bpe_50k.json"), MODEL)
+    texts = [text for _, text in TEXTS if text]
+    whole = [both.align_text(text) for text in texts]
+    monkeypatch.setattr(alignment, "BLOCK_CHARS", 5)
+    for text, expected in zip(texts, whole):
+        got = both.align_text(text)
+        assert got[:4] == expected[:4] and got[4].tolist() == expected[4].tolist()
+
+
 def test_random_texts_align_as_by_hand(spark):
     pick = random.Random(5)
     texts = [(i, "".join(pick.choice("aabcdehinorst     \n\n\t.,'é9한😀\r\x85 \x1c-s") for _ in range(60))) for i in range(1500)]
