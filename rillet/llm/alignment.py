@@ -6,7 +6,8 @@ that spell the same bytes. Within a group, tokens whose byte ranges overlap are
 linked. The links of the whole corpus then show which ids belong together.
 
 No token of either tokenizer reaches from another character over a following
-space, so a long text is aligned in blocks that end before a space.
+space or line feed, so texts are cut there. The words that a task has not met
+before are aligned together, as one text.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from rillet.llm.pieces import SPACE, model_file
 from rillet.llm.words import byte_symbols
 from rillet.session import materialize
 
-#: Characters aligned at a time, up to the next space that follows another character.
-BLOCK_CHARS = 1 << 16
-_CUT = re.compile(r"(?<=\S) ")
+#: White space and what follows, up to the next space or line feed after another character.
+_WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+#: Bytes that a worker may use for words it has met, and about how many one takes beside its text and links.
+_MEMORY = 128 << 20
+_ENTRY = 350
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 #: How byte-level vocabularies cut a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -59,6 +62,7 @@ class Aligner:
         # An id as text: of A within and at the end of its part of a group, then the same of B.
         n_a, n_b = len(self.sizes_a), len(self.sizes_b)
         self.names = [f"{i}{mark}" for n, marks in ((n_a, ",|"), (n_b, ",;")) for mark in marks for i in range(n)]
+        self.known, self.used = {}, 0
 
     def encode_a(self, text: str) -> list[int]:
         ids, start = [], 0
@@ -69,12 +73,15 @@ class Aligner:
             start = stop
         return ids + self.words_bpe.encode_ordinary(text[start:])
 
-    def align(self, block: str) -> tuple[int, int, int, str, np.ndarray]:
-        """Numbers of A tokens, B tokens and groups of a space and the block, the groups as text, and the links.
+    def align(self, words: list[str]) -> Iterator[tuple[int, str, bytes]]:
+        """Per word the number of A tokens, the groups as text, and the links.
 
-        Groups look like ``a1,a2|b1;``. A link is the id of A times 2^32 plus that of B.
+        Groups look like ``a1,a2|b1;``. A link is the id of A times 2^32 plus that
+        of B. Every word starts with white space, and only the last may end with it.
         """
-        ids_a, ids_b = np.array(self.encode_a(" " + block)), np.array(self.pieces.encode(block))
+        # B puts a space before a text, so a full stop comes before the first word.
+        text = "." + "".join(words)
+        ids_a, ids_b = np.array(self.encode_a(" " + text)), np.array(self.pieces.encode(text))
         ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
         after_a, after_b = ({end: i for i, end in enumerate(ends.tolist(), 1)} for ends in (ends_a, ends_b))
         common = sorted(after_a.keys() & after_b.keys())
@@ -92,26 +99,40 @@ class Aligner:
         # Between two neighbouring ends of any token lie bytes of just one token of A and one of B: these are linked.
         ends = np.union1d(ends_a, ends_b)
         links = (ids_a[np.searchsorted(ends_a, ends)] << 32) + ids_b[np.searchsorted(ends_b, ends)]
-        return len(ids_a), len(ids_b), len(common), "".join(map(self.names.__getitem__, codes.tolist())), links
+        names, links = list(map(self.names.__getitem__, codes.tolist())), links.tobytes()
 
-    def align_text(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """The same for a whole text, with a digest of the groups.
+        borders = np.cumsum([len(" ."), *(len(word.encode()) for word in words)])
+        at_a, at_b, at_link = (np.searchsorted(e, borders, "right").tolist() for e in (ends_a, ends_b, ends))
+        for k in range(len(words)):
+            yield at_a[k + 1] - at_a[k], "".join(names[at_a[k] + at_b[k]:at_a[k + 1] + at_b[k + 1]]), links[8 * at_link[k]:8 * at_link[k + 1]]
+
+    def learn(self, words: set[str]) -> None:
+        """Align the words and remember them."""
+        inner = [word for word in words if not word[-1].isspace()]
+        for group in [inner, *([word] for word in words if word[-1].isspace())]:
+            for word, found in zip(group, self.align(group) if group else ()):
+                self.known[word] = found
+                self.used += _ENTRY + len(found[1]) + len(found[2])
+
+    def align_texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """Numbers of A tokens, B tokens and groups of a space and each text, a digest of the groups, and the links.
 
         All are zero or empty for an empty text and for one that B spells differently.
         """
+        if self.used > _MEMORY:
+            self.known, self.used = {}, 0
         # B writes a space for the character that stands for one inside its pieces.
-        if not text or SPACE in text:
-            return 0, 0, 0, "", np.empty(0, np.int64)
-        parts, digest, start = [], hashlib.sha256(), 0
-        while start is not None:
-            cut = _CUT.search(text, start + BLOCK_CHARS)
-            *counts, groups, links = self.align(text[start:cut.start() if cut else None])
-            parts.append((*counts, links))
-            digest.update((groups if cut else groups[:-1]).encode())
-            # The tokenizers put the space of the cut before the next block themselves.
-            start = cut.end() if cut else None
-        *counts, links = zip(*parts)
-        return *map(sum, counts), digest.hexdigest(), np.concatenate(links)
+        cut = [_WORD.findall(" " + text) if text and SPACE not in text else [] for text in texts]
+        self.learn(set().union(*cut).difference(self.known))
+        for words in cut:
+            if not words:
+                yield 0, 0, 0, "", np.empty(0, np.int64)
+                continue
+            n_a, groups, links = zip(*map(self.known.__getitem__, words))
+            groups, links, n_a = "".join(groups), np.frombuffer(b"".join(links), np.int64), sum(n_a)
+            # A group has one link less than tokens.
+            n_groups = groups.count(";")
+            yield n_a, len(links) + n_groups - n_a, n_groups, hashlib.sha256(groups[:-1].encode()).hexdigest(), links
 
 
 @lru_cache(maxsize=1)
@@ -131,8 +152,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
         both = aligner(byte_path, piece_path)
 
         def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = [both.align_text(text.as_py()) for text in batch.column("text")]
-            n_a, n_b, n_groups, groups, links = zip(*rows)
+            n_a, n_b, n_groups, groups, links = zip(*both.align_texts(batch.column("text").to_pylist()))
             pairs, times = zip(*(np.unique(each, return_counts=True) for each in links))
             sizes = list(map(len, pairs))
             columns = [pa.array(c, pa.int64()) for c in (n_a, n_b, n_groups, list(map(len, links)))]

@@ -126,13 +126,13 @@ def test_alignment_equals_brute_force(docs, common):
     assert tuples(alignment.align_tokens(docs, common_pairs=common)) == align_by_hand(TEXTS)
 
 
-def test_texts_are_aligned_in_blocks(monkeypatch):
-    both = alignment.Aligner(os.path.join(FOLDER, "byte_bpe_50k.json"), MODEL)
-    texts = [text for _, text in TEXTS if text]
-    whole = [both.align_text(text) for text in texts]
-    monkeypatch.setattr(alignment, "BLOCK_CHARS", 5)
-    for text, expected in zip(texts, whole):
-        got = both.align_text(text)
+def test_words_are_aligned_together_as_alone(monkeypatch):
+    paths = os.path.join(FOLDER, "byte_bpe_50k.json"), MODEL
+    texts = [text for _, text in TEXTS]
+    together, alone = alignment.Aligner(*paths), alignment.Aligner(*paths)
+    monkeypatch.setattr(alignment, "_MEMORY", 0)
+    for text, expected in zip(texts, together.align_texts(texts)):
+        (got,) = alone.align_texts([text])
         assert got[:4] == expected[:4] and got[4].tolist() == expected[4].tolist()
 
 
