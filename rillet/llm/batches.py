@@ -47,6 +47,8 @@ def map_slices(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Recor
         for batch in batches:
             for part in slices(batch, column):
                 yield step(part)
+        # Python workers live on after a task; give back what its batches took.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

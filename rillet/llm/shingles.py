@@ -27,8 +27,9 @@ _LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LETTER[65:91] = _LETTER[97:123]
 _WORD = np.zeros(256, np.uint8)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
-_UP = _DOWN = np.ones(1, np.uint64)
 _BY_PLACE, _BY_WORD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Bytes of a text that are hashed at a time.
+_BLOCK = 1 << 16
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -36,13 +37,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of an odd number and of its inverse, modulo 2**64."""
-    global _UP, _DOWN
-    if len(_UP) <= n:
-        inverse = np.uint64(pow(int(_BY_PLACE), -1, 1 << 64))
-        _UP, _DOWN = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * n, x)])) for x in (_BY_PLACE, inverse))
-    return _UP, _DOWN
+def _powers(x: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number modulo 2**64."""
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, x, np.uint64)]))
+
+
+_INVERSE = pow(int(_BY_PLACE), -1, 1 << 64)
+_UP, _DOWN = _powers(int(_BY_PLACE), _BLOCK), _powers(_INVERSE, _BLOCK)
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -53,11 +54,18 @@ def word_hashes(data: bytes) -> np.ndarray:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     if not len(edges):
         return np.empty(0, np.uint64)
-    up, down = _powers(len(codes))
+    # The power of a place is that of its block times that within the block.
+    blocks = -(-len(codes) // _BLOCK)
+    up, down = (_powers(pow(int(x), _BLOCK, 1 << 64), blocks) for x in (_BY_PLACE, _INVERSE))
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(_LETTER[codes] * up[:len(codes)], out=sums[1:])
+    for k in range(blocks):
+        part = _LETTER[codes[k * _BLOCK:(k + 1) * _BLOCK]]
+        part *= _UP[:len(part)]
+        part *= up[k]
+        part[0] += sums[k * _BLOCK]
+        np.cumsum(part, out=sums[k * _BLOCK + 1:k * _BLOCK + 1 + len(part)])
     starts = edges[::2]
-    return mix((sums[edges[1::2]] - sums[starts]) * down[starts])
+    return mix((sums[edges[1::2]] - sums[starts]) * _DOWN[starts % _BLOCK] * down[starts // _BLOCK])
 
 
 def shingle_hashes(words: np.ndarray) -> np.ndarray:
