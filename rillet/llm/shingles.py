@@ -62,7 +62,7 @@ def word_hashes(data: bytes) -> np.ndarray:
         part = _LETTER[codes[k * _BLOCK:(k + 1) * _BLOCK]]
         part *= _UP[:len(part)]
         part *= up[k]
-        part[0] += sums[k * _BLOCK]
+        part[:1] += sums[k * _BLOCK]
         np.cumsum(part, out=sums[k * _BLOCK + 1:k * _BLOCK + 1 + len(part)])
     starts = edges[::2]
     return mix((sums[edges[1::2]] - sums[starts]) * _DOWN[starts % _BLOCK] * down[starts // _BLOCK])
