@@ -48,8 +48,8 @@ def word_count_to_table(counts: KeyedTable, target: KeyedTable) -> Callable[[Dat
 
 
 def split_readings(messages: DataFrame, threshold: float = 30.0) -> DataFrame:
-    """Feed lines parsed into readings and labelled ``high`` or ``low``."""
-    readings = feeds.classify_lines(messages).where(F.col("reason").isNull()).select(*feeds.READING_COLUMNS)
+    """Feed lines parsed into readings, each message once, and labelled ``high`` or ``low``."""
+    readings = feeds.parse_readings(messages)
     tagged = split_high_low(readings, "temp", threshold)
     return labelled({"high": tagged.where(F.col("label") == "high").drop("label"),
                      "low": tagged.where(F.col("label") == "low").drop("label")})
