@@ -7,24 +7,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of every file under ``path``, with the file it came from.
+    """One row per line of every file under ``path``: ``file_name``, ``line_no`` (from 1) and ``line``.
 
-    Lines are numbered within their file by reading each file whole and
-    splitting it, so the order of lines is known; each file must fit in a
-    task's memory. Columns: ``file_name``, ``line_no`` (from 1), ``line``.
+    A large file is read in several tasks. Lines are numbered within each split
+    of a file, and the lines of the splits before it are added. Lines end with a
+    line feed; a carriage return before it stays. An empty file has no lines.
     """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    return whole.select(
-        "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", "\\n\\z", ""), "\\n", -1)).alias("_i", "line"),
-    ).select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    # Within a split, ids rise in the order of the lines.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    sizes = lines.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("file_name", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("file_name", "_split").orderBy("_id"))
+    return lines.withColumn("_in_split", number).join(sizes, ["file_name", "_split"]).select(
+        "file_name", (F.col("_before") + F.col("_in_split")).alias("line_no"), "line")
 
 
 def stream_lines_bounded(spark: SparkSession, path: str) -> DataFrame:
