@@ -49,8 +49,8 @@ class BpeCodec:
             if symbols.issuperset(token.removesuffix(self.suffix)) and self._reachable(i):
                 self.automaton.add_word(spelled, (i, len(spelled)))
         self.automaton.make_automaton()
-        self.fits = Remembered(lambda pair: self.compatible(pair >> 32, pair & 0xFFFFFFFF))
-        self.remembered = Remembered(lambda word: struct.pack(f"<{len(ids := self.encode_word(word))}I", *ids))
+        self.fits = Remembered(lambda pair: self.compatible(pair >> 32, pair & 0xFFFFFFFF), 48 << 20)
+        self.remembered = Remembered(lambda word: struct.pack(f"<{len(ids := self.encode_word(word))}I", *ids), 96 << 20)
 
     def _spelled(self, token: str) -> str:
         if self.suffix and token.endswith(self.suffix):

@@ -129,7 +129,7 @@ class LibraryEncoder:
     def __init__(self, path: str):
         self.splitter = WordSplitter(path)
         self.model = self.splitter.tokenizer.model
-        self.remembered = Remembered(self._word)
+        self.remembered = Remembered(self._word, 96 << 20)
 
     def _word(self, word: str) -> bytes:
         special = self.splitter.special.get(word)
