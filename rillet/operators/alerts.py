@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Agg, running
+from rillet.operators.scan import Agg, resolve_rows_per_chunk, running, with_chunks
 from rillet.session import materialize, ship_package
 
 
@@ -65,10 +67,11 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
 
     Batch form: a row with a drop, or one that comes ``horizon`` or more after
     its predecessor, always (re-)arms, whatever came before. Those rows cut a
-    key into independent segments. The sorted times of each are replayed one
-    after the other, so a segment may be of any length. Its last timer fires
-    when the next segment starts at or after it is due, or when there is no
-    next segment.
+    key into independent segments, whose sorted times are replayed one after
+    the other. Its last timer fires when the next segment starts at or after
+    it is due, or when there is no next segment. A segment of more than
+    ``rows_per_chunk`` rows, as of a sensor stuck on one value, is cut into
+    chunks that are replayed in parallel, see :func:`_long_timers`.
     """
     h = int(round(horizon_seconds * 1_000_000))
     framed = running(df, [key], order, [Agg("_pv", "prev", F.col(value)), Agg("_pt", "prev", F.col(time))],
@@ -85,9 +88,17 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
     numbered = running(starts, [key], order, [Agg("_seg", "sum", F.col("_cut"))], rows_per_chunk)
     numbered = materialize(numbered.select(key, "_seg", "_t", "_cut"))
     ship_package(df.sparkSession)
-    in_order = numbered.select(key, "_seg", "_t").repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t")
+    limit = resolve_rows_per_chunk(df, rows_per_chunk)
+    times, segment = numbered.select(key, "_seg", "_t"), F.struct(key, "_seg")
+    long = materialize(times.groupBy(segment.alias("_s")).count().where(F.col("count") > limit).select("_s"))
+    some_long = not long.isEmpty()
+    short = times.join(long, segment == F.col("_s"), "left_anti") if some_long else times
+    in_order = short.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t")
     kind = df.schema[key].dataType.simpleString()
     timers = in_order.mapInArrow(_replay(key, h), f"`{key}` {kind}, _seg bigint, _due bigint, _pending boolean")
+    if some_long:
+        timers = timers.union(_long_timers(times.join(long, segment == F.col("_s"), "left_semi"), key, h, limit))
+    timers = materialize(timers)
     following = numbered.where("_cut = 1").select(key, (F.col("_seg") - 1).alias("_seg"), F.col("_t").alias("_next"))
     pending = timers.where("_pending").join(following, [key, "_seg"], "left").where("_next IS NULL OR _next >= _due")
     return timers.where("NOT _pending").select(key, "_due").unionByName(pending.select(key, "_due")).select(
@@ -95,6 +106,70 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
     )
 
 
+def _long_timers(times: DataFrame, key: str, horizon: int, rows_per_chunk: int) -> DataFrame:
+    """Timers of long segments, as :func:`_replay` gives them, with the chunks of a segment replayed in parallel.
+
+    What a chunk does depends only on when the timer that comes in is due.
+    Each chunk first states when the timer that goes out is due, for every
+    case of the one that comes in. Going through these short summaries gives
+    each chunk its incoming timer, and then all chunks can be replayed.
+    """
+    # A time counts once: a timer armed at it is due later.
+    segments = times.select(F.struct(key, "_seg").alias("_s"), "_t").distinct()
+    chunks = with_chunks(segments, ["_s"], ["_t"], rows_per_chunk)
+    # Numbers serve as keys of the grouped functions, which then need not know the type of ``key``.
+    numbers = materialize(chunks.select("_s").distinct().withColumn("_no", F.monotonically_increasing_id()))
+    chunks = materialize(chunks.join(numbers, "_s").select("_no", "__chunk", "_t"))
+
+    def summarise(chunk: pd.DataFrame) -> pd.DataFrame:
+        enters, leaves = timer_cases(np.sort(chunk["_t"].to_numpy()), horizon)
+        return pd.DataFrame({"_no": chunk["_no"].iloc[0], "__chunk": chunk["__chunk"].iloc[0], "_enter": enters, "_leave": leaves})
+
+    def follow(cases: pd.DataFrame) -> pd.DataFrame:
+        due, incoming = None, []
+        for number, case in cases.sort_values(["__chunk", "_enter"]).groupby("__chunk"):
+            incoming.append((number, due))
+            at = 0 if due is None else int(np.searchsorted(case["_enter"], due))
+            due = int(case["_leave"].iloc[at]) if at < len(case) else due
+        rows = [(cases["_no"].iloc[0], number, came, None) for number, came in incoming]
+        rows.append((cases["_no"].iloc[0], None, None, due))
+        return pd.DataFrame(rows, columns=["_no", "__chunk", "_in", "_last"]).astype("Int64")
+
+    def fire(chunk: pd.DataFrame) -> pd.DataFrame:
+        t, due, fired = np.sort(chunk["_t"].to_numpy()), chunk["_in"].iloc[0], []
+        due = t[0] + horizon if pd.isna(due) else int(due)
+        while (at := int(np.searchsorted(t, due))) < len(t):
+            fired.append(due)
+            due = t[at] + horizon
+        return pd.DataFrame({"_no": chunk["_no"].iloc[0], "_due": np.array(fired, "int64")})
+
+    cases = chunks.groupBy("_no", "__chunk").applyInPandas(summarise, "_no bigint, __chunk bigint, _enter bigint, _leave bigint")
+    known = materialize(cases.groupBy("_no").applyInPandas(follow, "_no bigint, __chunk bigint, _in bigint, _last bigint"))
+    entered = chunks.join(known.where("__chunk IS NOT NULL").drop("_last"), ["_no", "__chunk"])
+    fired = entered.groupBy("_no", "__chunk").applyInPandas(fire, "_no bigint, _due bigint").withColumn("_pending", F.lit(False))
+    last = known.where("__chunk IS NULL").select("_no", F.col("_last").alias("_due"), F.lit(True).alias("_pending"))
+    return fired.union(last).join(numbers, "_no").select(F.col("_s")[key].alias(key), "_s._seg", "_due", "_pending")
+
+
+def timer_cases(times: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+    """When the timer leaving a chunk is due, by when the one that enters it is due.
+
+    ``times`` are distinct and in order. A timer that enters due up to
+    ``enters[i]``, and after the entry before, makes the one that leaves due at
+    ``leaves[i]``. A timer due after the last entry passes through unchanged.
+    """
+    following = np.searchsorted(times, times + horizon)
+    # The last row that re-arms the timer, starting from each row: steps are doubled until none is left.
+    last = np.where(following < len(times), following, np.arange(len(times)))
+    while not np.array_equal(further := last[last], last):
+        last = further
+    # The timer that enters was armed before the first row, so it is due less than a horizon after it.
+    reached = min(len(times), int(np.searchsorted(times, times[0] + horizon)) + 1)
+    leaves = times[last[:reached]] + horizon
+    ends = np.flatnonzero(np.append(leaves[1:] != leaves[:-1], True))
+    return times[ends], leaves[ends]
+
+
 def _replay(name: str, horizon: int):
     """Timers of sorted ``(key, segment, time)`` rows: those that fire within a segment, and its pending last one."""
 

@@ -94,7 +94,7 @@ def _combine(kind: str, carry: Column, local: Column) -> Column:
     return F.coalesce(carry, local)
 
 
-def _with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk: int) -> DataFrame:
+def with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk: int) -> DataFrame:
     """Add ``__chunk``: about ``rows_per_chunk`` rows that follow each other in the order of key and ``order``.
 
     The bounds come from a sample, which another plan would draw differently,
@@ -128,7 +128,8 @@ def running(
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
-    ``order`` must be a total order within the key (unique per row). With no
+    ``order`` must be a total order within the key (unique per row); sums,
+    maxima and minima also take descending columns. With no
     keys the whole input is one ordered sequence, always cut into chunks, so
     a global prefix value never runs in a single task. The input is read
     several times, so it is written first unless the caller says it already is.
@@ -143,18 +144,17 @@ def running(
         values = {a.name: _local(a, ordered)["v"] if a.kind == "prev" else _local(a, ordered) for a in aggs}
         return df.withColumns(values).drop("__kid")
 
-    chunked = _with_chunks(df, ["__kid"], order, rows_per_chunk)
+    chunked = with_chunks(df, ["__kid"], order, rows_per_chunk)
     ordered = Window.partitionBy("__kid", "__chunk").orderBy(*order)
     scanned = chunked.withColumns({f"__local_{a.name}": _local(a, ordered) for a in aggs})
 
     # Totals per chunk of the keys that span several, folded over earlier chunks into a carry-in.
-    order_struct = F.struct(*order)
     totals = []
     for a in aggs:
         if a.kind == "first":
-            totals.append(F.min_by(a.expr, order_struct).alias(f"__tot_{a.name}"))
+            totals.append(F.min_by(a.expr, F.struct(*order)).alias(f"__tot_{a.name}"))
         elif a.kind == "prev":
-            totals.append(F.max_by(F.struct(a.expr.alias("v")), order_struct).alias(f"__tot_{a.name}"))
+            totals.append(F.max_by(F.struct(a.expr.alias("v")), F.struct(*order)).alias(f"__tot_{a.name}"))
         else:
             totals.append(getattr(F, a.kind)(a.expr).alias(f"__tot_{a.name}"))
     spans = chunked.groupBy("__kid").agg(F.min("__chunk").alias("__from"), F.max("__chunk").alias("__to"))

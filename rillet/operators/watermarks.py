@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Agg, running
+from rillet.session import materialize
 
 
 def _minus_us(ts: Column, micros: int) -> Column:
@@ -68,31 +69,37 @@ def watermark_bounded(df: DataFrame, time: str, order: Sequence[str], delay_seco
     )
 
 
-def watermark_min_of_feeds(df: DataFrame, time: str, order: Sequence[str], feed: str, feeds: Sequence,
+def watermark_min_of_feeds(df: DataFrame, time: str, order: Sequence[str], feed: str,
                            delay_seconds: float = 2.0, rows_per_chunk: int | None = None) -> DataFrame:
     """Watermark of several feeds merged: the slowest feed holds it back.
 
     ``feed_watermark`` is the row's own feed's highest time so far less the
-    delay; ``combined`` is the least current feed watermark over ``feeds``,
-    null until every feed has had a row. One running maximum per feed is
-    carried along the global order, so the cost grows with the number of
-    feeds (message-queue partitions), not with the data per feed.
+    delay; ``combined`` is the least current watermark of all feeds of ``df``,
+    null until every feed has had a row.
+
+    A feed's current maximum is the one that its next rise leaves behind, and
+    later rises leave higher ones behind. So the least maximum at a row is the
+    least one left behind by any rise after it, or at the end of the input: a
+    minimum over the rows that follow, whatever the number of feeds.
     """
-    d = _us(delay_seconds)
-    feeds = list(feeds)
-    aggs = [Agg(f"_m{i}", "max", F.when(F.col(feed) == F.lit(f), F.col(time))) for i, f in enumerate(feeds)]
-    out = running(df, [], order, aggs, rows_per_chunk)
-    own = F.lit(None).cast("timestamp")
-    for i, f in enumerate(feeds):
-        own = F.when(F.col(feed) == F.lit(f), F.col(f"_m{i}")).otherwise(own)
-    every = F.lit(True)
-    for i in range(len(feeds)):
-        every = every & F.col(f"_m{i}").isNotNull()
-    least = F.least(*[F.col(f"_m{i}") for i in range(len(feeds))]) if len(feeds) > 1 else F.col("_m0")
+    d, never = _us(delay_seconds), -(1 << 63)
+    df = materialize(df)
+    per_feed = df.groupBy(feed).agg(F.coalesce(F.unix_micros(F.max(time)), F.lit(never)).alias("_last"))
+    at_end = per_feed.agg(F.min("_last")).first()[0]
+    own = running(
+        df, [feed], order,
+        [Agg("_max", "max", F.col(time)), Agg("_max_before", "max", F.col(time), exclusive=True)],
+        rows_per_chunk, checkpoint=False,
+    )
+    rises = F.col("_max_before").isNull() & F.col("_max").isNotNull() | (F.col("_max") > F.col("_max_before"))
+    left = F.when(rises, F.coalesce(F.unix_micros("_max_before"), F.lit(never)))
+    out = running(own.withColumn("_left", left), [], [F.col(c).desc() for c in order],
+                  [Agg("_least", "min", F.col("_left"), exclusive=True)], rows_per_chunk)
+    least = F.least(F.col("_least"), F.lit(at_end).cast("bigint"))
     return (
-        out.withColumn("feed_watermark", _minus_us(own, d))
-        .withColumn("combined", F.when(every, _minus_us(least, d)))
-        .drop(*[f"_m{i}" for i in range(len(feeds))])
+        out.withColumn("feed_watermark", _minus_us(F.col("_max"), d))
+        .withColumn("combined", F.when(least > never, F.timestamp_micros(least - d)))
+        .drop("_max", "_max_before", "_left", "_least")
     )
 
 

@@ -9,8 +9,11 @@ windows. Sessions and count windows number rows with the skew-safe scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from pyspark.sql import types as T
 from rillet.session import ship_package
 from rillet.operators.scan import Agg, row_frames, running
 
+#: Result rows of a user's window function that are passed on together.
+OUTPUT_ROWS = 10_000
+
 
 def time_window(df: DataFrame, key: Sequence[str], time: str, size: str, slide: str | None = None,
                 offset: str | None = None) -> DataFrame:
@@ -48,30 +54,30 @@ def window_count(df: DataFrame, key: Sequence[str], time: str, size: str, slide:
     return window_aggregate(df, key, time, size, [F.count(F.lit(1)).alias("count")], slide, offset)
 
 
-def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float, order: Sequence[str] | None = None,
+def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float,
              rows_per_chunk: int | None = None) -> DataFrame:
     """Count per session: a new session starts when a row comes more than
     ``gap_seconds`` after the previous row of its key; rows exactly ``gap``
     apart stay together. A session spans ``[first, last + gap)``.
 
-    The previous time comes from a skew-safe ``lag``, the session number from
-    a running count of session starts, and the sessions from a grouped
-    aggregate, so no key is ever sorted in a single task.
+    Rows of a key in one time slot as long as the gap always share a session,
+    so they are first reduced to one row per slot. Only those are put in order:
+    the end of the slot before comes from a skew-safe ``lag``, the session
+    number from a running count of session starts.
     """
-    order = list(order or [time])
     gap_us = int(round(gap_seconds * 1_000_000))
-    with_prev = running(df, key, order, [Agg("_prev", "prev", F.col(time))], rows_per_chunk)
-    starts = with_prev.withColumn(
-        "_new",
-        (F.col("_prev").isNull() | (F.unix_micros(time) - F.unix_micros("_prev") > gap_us)).cast("bigint"),
-    )
-    numbered = running(starts, key, order, [Agg("_session", "sum", F.col("_new"))], rows_per_chunk)
-    return (
-        numbered.groupBy(*key, "_session")
-        .agg(F.min(time).alias("session_start"), F.max(time).alias("_last"), F.count(F.lit(1)).alias("count"))
-        .select(*key, "session_start",
-                F.timestamp_micros(F.unix_micros("_last") + F.lit(gap_us)).alias("session_end"), "count")
+    at = F.unix_micros(time)
+    slots = df.groupBy(*key, (at - F.pmod(at, F.lit(max(gap_us, 1)))).alias("_slot")).agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
+    with_prev = running(slots, key, ["_slot"], [Agg("_prev", "prev", F.col("_last"))], rows_per_chunk)
+    starts = with_prev.withColumn("_new", (F.col("_prev").isNull() | (F.col("_first") - F.col("_prev") > gap_us)).cast("bigint"))
+    numbered = running(starts, key, ["_slot"], [Agg("_session", "sum", F.col("_new"))], rows_per_chunk)
+    return numbered.groupBy(*key, "_session").agg(
+        F.timestamp_micros(F.min("_first")).alias("session_start"),
+        F.timestamp_micros(F.max("_last") + F.lit(gap_us)).alias("session_end"),
+        F.sum("_rows").alias("count"),
+    ).drop("_session")
 
 
 def count_tumble(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, size: int = 5,
@@ -103,34 +109,33 @@ def count_slide(df: DataFrame, key: Sequence[str], order: Sequence[str], value:
 
 
 def window_apply(df: DataFrame, key: Sequence[str], time: str, size: str,
-                 fn: Callable[[tuple, pd.DataFrame], list[tuple]], schema: T.StructType | str) -> DataFrame:
-    """Hand every row of each ``(key, window)`` to ``fn(group_key, rows)``.
+                 fn: Callable[[tuple, Iterator[pd.DataFrame]], Iterable[tuple]], schema: T.StructType | str) -> DataFrame:
+    """Hand every row of each ``(key, window)`` to ``fn(group_key, parts)``.
 
     ``fn`` gets the grouping values ``(*key, window_start, window_end)`` and
-    a pandas frame of the window's rows, and returns an iterable of output
-    rows (tuples in the order of ``schema``). The
-    rows of a window are gathered natively into one array (a window holds
-    one key's rows of one time span), then ``mapInPandas`` calls ``fn`` for
-    every window of an Arrow batch, so there is no per-group task overhead.
+    the window's rows as an iterator of pandas frames, so a window may be
+    larger than the memory of a task. It returns an iterable of output rows
+    (tuples in the order of ``schema``), which are passed on as they come.
     """
     ship_package(df.sparkSession)
-    row_cols = [c for c in df.columns if c not in key]
-    assigned = time_window(df, key, time, size)
-    gathered = assigned.groupBy(*key, "window_start", "window_end").agg(
-        F.collect_list(F.struct(*[F.col(c) for c in row_cols])).alias("__rows")
-    )
-    group_cols = [*key, "window_start", "window_end"]
     names = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fieldNames()
 
-    def run(batches):
-        for pdf in batches:
-            sizes = pdf["__rows"].map(len).to_numpy()
-            flat = pd.DataFrame.from_records(
-                [r for rows in pdf["__rows"] for r in rows], columns=row_cols
-            ) if sizes.sum() else pd.DataFrame(columns=row_cols)
-            ends = sizes.cumsum()
-            keys = list(zip(*[pdf[c] for c in group_cols]))
-            out_rows = [row for k, n, e in zip(keys, sizes, ends) for row in fn(k, flat.iloc[e - n:e])]
-            yield pd.DataFrame.from_records(out_rows, columns=names)
-
-    return gathered.mapInPandas(run, schema)
+    group = [*key, "window_start", "window_end"]
+    in_order = time_window(df, key, time, size).repartition(*group).sortWithinPartitions(*group)
+
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+        """Each window's rows, in as many parts as there are batches with some of them."""
+        for batch in batches:
+            number = batch.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
+            starts = np.flatnonzero(np.diff(number, prepend=-1))
+            values, rest = zip(*(batch[c].iloc[starts] for c in group), strict=True), batch.drop(columns=group)
+            for value, start, end in zip(values, starts, [*starts[1:], len(batch)], strict=True):
+                yield value, rest.iloc[start:end]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        windows = groupby(parts(batches), key=itemgetter(0))
+        rows = chain.from_iterable(fn(value, map(itemgetter(1), same)) for value, same in windows)
+        while block := list(islice(rows, OUTPUT_ROWS)):
+            yield pd.DataFrame.from_records(block, columns=names)
+
+    return in_order.mapInPandas(run, schema)

@@ -150,19 +150,10 @@ def watermark_bounded(spark: SparkSession, tables_dir: str, delay_seconds: float
 
 
 def watermark_min_of_feeds(spark: SparkSession, tables_dir: str, delay_seconds: float = 2.0) -> DataFrame:
-    """Per-feed watermarks and the combined one that the slowest feed holds back.
-
-    The set of feeds (message-queue partitions) is read from the data; it is
-    small metadata, one value per partition.
-    """
+    """Per-feed watermarks and the combined one that the slowest feed holds back."""
     from rillet.operators import watermarks as wm
 
-    r = readings(spark, tables_dir)
-    feed_ids = sorted(row.feed for row in r.select("feed").distinct().collect())
-    if not feed_ids:
-        none = F.lit(None).cast("timestamp")
-        return r.select("feed", "msg_offset", "rt", none.alias("feed_watermark"), none.alias("combined"))
-    out = wm.watermark_min_of_feeds(r, "rt", ARRIVAL, "feed", feed_ids, delay_seconds)
+    out = wm.watermark_min_of_feeds(readings(spark, tables_dir), "rt", ARRIVAL, "feed", delay_seconds)
     return out.select("feed", "msg_offset", "rt", "feed_watermark", "combined")
 
 
@@ -309,7 +300,7 @@ def processing_time_session(spark: SparkSession, tables_dir: str, gap_seconds: f
     """Readings per sensor per burst of arrivals closed by ``gap`` of silence."""
     from rillet.operators.windows import sessions
 
-    return sessions(readings(spark, tables_dir), ["id"], "arrived_at", gap_seconds, ARRIVAL)
+    return sessions(readings(spark, tables_dir), ["id"], "arrived_at", gap_seconds)
 
 
 def count_tumble_window(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:
@@ -327,9 +318,9 @@ def count_slide_window(spark: SparkSession, tables_dir: str, size: int = 5, slid
     return count_slide(readings(spark, tables_dir), ["id"], ARRIVAL, "temp", size, slide)
 
 
-def _count_rows(key, rows):
+def _count_rows(key, parts):
     """The window function of :func:`window_apply_count`: one row with the number of readings."""
-    return [(*key, len(rows))]
+    return [(*key, sum(map(len, parts)))]
 
 
 def window_apply_count(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
@@ -369,7 +360,7 @@ def event_time_session_count(spark: SparkSession, tables_dir: str, gap_seconds:
     """Readings per sensor per event-time session closed by ``gap`` without readings."""
     from rillet.operators.windows import sessions
 
-    return sessions(readings(spark, tables_dir), ["id"], "rt", gap_seconds, ["rt", *ARRIVAL])
+    return sessions(readings(spark, tables_dir), ["id"], "rt", gap_seconds)
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

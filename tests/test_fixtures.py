@@ -5,7 +5,9 @@ per chunk, so even these tiny inputs go through the chunk-and-stitch path.
 """
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def test_offset_and_session_windows(spark):
     assert [(int(r.window_start.timestamp() - T0.timestamp()), int(r.window_end.timestamp() - T0.timestamp()))
             for r in got] == [(96, 101), (101, 106)]
     sess = readings(spark, [(100, 1.0), (110, 1.0), (121, 1.0)])
-    out = windows.sessions(sess, ["id"], "rt", 10.0, ["rt", *ORDER], rows_per_chunk=1).orderBy("session_start")
+    out = windows.sessions(sess, ["id"], "rt", 10.0, rows_per_chunk=1).orderBy("session_start")
     assert [(int(r.session_start.timestamp() - T0.timestamp()), int(r.session_end.timestamp() - T0.timestamp()),
              r["count"]) for r in out.collect()] == [(100, 120, 2), (121, 131, 1)]
 
@@ -111,7 +113,7 @@ def test_min_of_feeds(spark):
             for i, t in enumerate([100, 101, 107, 108])]
     df = spark.createDataFrame(rows, "id string, ts bigint, temp double, rt timestamp, arrived_at timestamp, "
                                      "feed int, msg_offset bigint")
-    out = watermarks.watermark_min_of_feeds(df, "rt", ORDER, "feed", [0, 1], 2.0, rows_per_chunk=1)
+    out = watermarks.watermark_min_of_feeds(df, "rt", ORDER, "feed", 2.0, rows_per_chunk=1)
     combined = [None if r.combined is None else int(r.combined.timestamp() - T0.timestamp())
                 for r in out.orderBy("msg_offset").collect()]
     assert combined == [None, 98, 99, 105]
@@ -182,14 +184,14 @@ def test_json_rules(spark):
 def test_hot_key_is_split_and_results_stay_exact(spark):
     from pyspark.sql import Window
 
-    from rillet.operators.scan import Agg, _with_chunks, running
+    from rillet.operators.scan import Agg, with_chunks, running
 
     # Made-up readings: key "hot" holds a third of all rows, the rest are spread thin.
     rows = [("hot" if i % 3 == 0 else f"k{i % 97}", i, float((i * 37) % 101), T0 + dt.timedelta(seconds=i), 0, i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "id string, ts bigint, temp double, arrived_at timestamp, feed int, "
                                      "msg_offset bigint")
-    assert _with_chunks(df, ["id"], ORDER, 100).where("id = 'hot'").select("__chunk").distinct().count() >= 10
+    assert with_chunks(df, ["id"], ORDER, 100).where("id = 'hot'").select("__chunk").distinct().count() >= 10
     got = running(df, ["id"], ORDER, [Agg("n", "sum", F.lit(1).cast("bigint")), Agg("m", "max", F.col("temp")),
                                       Agg("p", "prev", F.col("temp"))], rows_per_chunk=100)
     w = Window.partitionBy("id").orderBy(*ORDER)
@@ -201,23 +203,23 @@ def test_hot_key_is_split_and_results_stay_exact(spark):
 
 
 def test_null_key_is_split_like_any_other(spark):
-    from rillet.operators.scan import Agg, _with_chunks, running
+    from rillet.operators.scan import Agg, with_chunks, running
 
     # Made-up rows whose key is null for half of them.
     rows = [(None if i % 2 else "a", T0 + dt.timedelta(seconds=i), 0, i) for i in range(400)]
     df = spark.createDataFrame(rows, "id string, arrived_at timestamp, feed int, msg_offset bigint")
     keyed = df.withColumn("__kid", F.struct("id"))
-    assert _with_chunks(keyed, ["__kid"], ORDER, 50).where("id IS NULL").select("__chunk").distinct().count() >= 4
+    assert with_chunks(keyed, ["__kid"], ORDER, 50).where("id IS NULL").select("__chunk").distinct().count() >= 4
     got = running(df, ["id"], ORDER, [Agg("n", "sum", F.lit(1).cast("bigint"))], rows_per_chunk=50)
     assert sorted(r.n for r in got.where("id IS NULL").collect()) == list(range(1, 201))
 
 
 def test_chunks_stay_even_on_skewed_and_tied_values(spark):
-    from rillet.operators.scan import _with_chunks
+    from rillet.operators.scan import with_chunks
 
     # Made-up rows: most share one value, and one lies far off.
     rows = [("s", 10**12 if i == 0 else 7 if i % 10 else i, i) for i in range(4000)]
-    chunks = _with_chunks(spark.createDataFrame(rows, "id string, at bigint, n bigint"), ["id"], ["at", "n"], 400)
+    chunks = with_chunks(spark.createDataFrame(rows, "id string, at bigint, n bigint"), ["id"], ["at", "n"], 400)
     sizes = [r["count"] for r in chunks.groupBy("__chunk").count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 800
 
@@ -234,3 +236,76 @@ def test_counts_of_a_frequent_word_come_in_blocks(spark, monkeypatch):
     tokens = spark.createDataFrame([("a",)] * 9 + [("b",)] * 4, "word string")
     got = sorted((r.word, r["count"]) for r in words.count_pairs(tokens).collect())
     assert got == [("a", n) for n in range(1, 10)] + [("b", n) for n in range(1, 5)]
+
+
+@pytest.mark.parametrize("step", [1, 7])
+def test_long_segments_fire_as_a_replay_in_one_go(spark, step):
+    """A stuck sensor, and one whose value only rises, over many chunks; ties in time and uneven steps."""
+    pick = random.Random(step)
+    times = {"stuck": [], "rising": [], None: []}
+    for name, at in times.items():
+        now = 0
+        for _ in range(400):
+            now += pick.choice([0, step, 2 * step, 900_000])
+            at.append(now)
+    rows = [(name, float(i if name == "rising" else 5), T0 + dt.timedelta(microseconds=t), 0, i) for name, at in times.items() for i, t in enumerate(at)]
+    df = spark.createDataFrame(rows, "id string, temp double, arrived_at timestamp, feed int, msg_offset long")
+    expected = []
+    for name, at in times.items():
+        due = at[0] + 5_000_000
+        for t in at:
+            if t >= due:
+                expected.append((name, due))
+                due = t + 5_000_000
+        expected.append((name, due))
+    out = alerts.no_drop_alert(df, "id", "temp", "arrived_at", ORDER, 5.0, rows_per_chunk=37)
+    found = [tuple(r) for r in out.selectExpr("id", f"unix_micros(alert_at) - {int(T0.timestamp()) * 1_000_000}").collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_chunks_state_the_timer_that_leaves_them():
+    pick = random.Random(3)
+    for _ in range(200):
+        t = np.unique([pick.randrange(60) for _ in range(pick.randrange(1, 30))])
+        enters, leaves = alerts.timer_cases(t, 7)
+        for due in range(t[0] - 3, t[0] + 8):
+            out = due
+            for x in t:
+                out = x + 7 if x >= out else out
+            at = np.searchsorted(enters, due)
+            assert out == (leaves[at] if at < len(leaves) else due)
+
+
+def test_many_feeds_hold_the_watermark_back(spark):
+    """The least of all feeds' highest times, compared with a row-by-row count over 150 feeds."""
+    pick = random.Random(4)
+    rows = [(f, None if pick.random() < 0.1 else pick.randrange(1000)) for _ in range(5) for f in pick.sample(range(150), 150)]
+    df = spark.createDataFrame([(f, t, n) for n, (f, t) in enumerate(rows)], "feed int, t long, msg_offset long")
+    df = df.selectExpr("feed", "timestamp_seconds(t) AS rt", "timestamp_seconds(msg_offset) AS arrived_at", "msg_offset")
+    highest, expected = {}, {}
+    for n, (f, t) in enumerate(rows):
+        if t is not None:
+            highest[f] = max(highest.get(f, t), t)
+        expected[n] = min(highest.values()) - 2 if len(highest) == 150 else None
+    out = watermarks.watermark_min_of_feeds(df, "rt", ORDER, "feed", 2.0, rows_per_chunk=50)
+    assert {r[0]: r[1] for r in out.selectExpr("msg_offset", "unix_seconds(combined)").collect()} == expected
+
+
+def test_a_window_reaches_the_function_in_parts(spark):
+    """A window of more rows than an Arrow batch comes as several frames, and the function may stop early."""
+    df = spark.range(2500).selectExpr("IF(id % 5 = 0, NULL, 'a') AS id", "timestamp_seconds(id DIV 2000 * 60) AS at", "id AS n")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "300")
+    try:
+        def parts(key, frames):
+            sizes = [len(f) for f in frames]
+            return [(key[0], len(sizes) > 1, sum(sizes))]
+
+        out = windows.window_apply(df, ["id"], "at", "1 minute", parts, "id string, several boolean, count long").collect()
+        first = windows.window_apply(df, ["id"], "at", "1 minute", lambda key, frames: [(len(next(frames)) > 0,)], "some boolean").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.id or "", r["count"]) for r in out) == [("", 100), ("", 400), ("a", 400), ("a", 1600)]
+    assert all(r.several for r in out if r["count"] > 600)
+    assert len(first) == 4
