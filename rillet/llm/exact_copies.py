@@ -90,11 +90,12 @@ def exact_copies(docs: DataFrame, id_bits: int = 64) -> DataFrame:
         F.transform("chunks", lambda c: c["id"]).alias("ids"),
         F.when(F.col("unsure"), F.transform("chunks", lambda c: c["digest"])).alias("digests"),
     )
-    best = F.max(F.struct("points", F.col("doc_id").isNotNull(), (-F.col("doc_id")).alias("before"), F.col("row"))).alias("best")
+    # The inverted bits of an id are in descending order, also for the smallest 64-bit one.
+    best = F.max(F.struct("points", F.col("doc_id").isNotNull(), F.bitwise_not("doc_id").alias("before"), F.col("row"))).alias("best")
     groups = listed.groupBy("ids", "digests").agg(F.count("*").alias("group_size"), best)
     same = F.col("r.ids").eqNullSafe(F.col("g.ids")) & F.col("r.digests").eqNullSafe(F.col("g.digests"))
     return listed.alias("r").join(groups.alias("g"), same).select(
-        "r.doc_id", (-F.col("g.best.before")).alias("keep_id"), "g.group_size", (F.col("r.row") == F.col("g.best.row")).alias("kept"), "r.text_sha256"
+        "r.doc_id", F.bitwise_not("g.best.before").alias("keep_id"), "g.group_size", (F.col("r.row") == F.col("g.best.row")).alias("kept"), "r.text_sha256"
     )
 
 
