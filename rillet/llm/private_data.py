@@ -83,20 +83,25 @@ _DIGIT = "zero|one|two|three|four|five|six|seven|eight|nine"
 # The space between two spelled digits belongs to the first, so that the digits stand side by side.
 _SPOKEN = re.compile(rf"\b(?:({_DIGIT})\b(?:[ ,-]+(?=(?:{_DIGIT})\b))?|(plus)[ ,-]+(?=[0-9]|(?:{_DIGIT})\b))", re.I)
 _SPOKEN_DOT = re.compile(rf"(?:(?<=[0-9])|{'|'.join(f'(?<={word})' for word in _DIGIT.split('|'))})[ ,-]+(?:dot|point)[ ,-]+(?=[0-9]|(?:{_DIGIT})\b)", re.I)
+_SPACE = re.compile(r"\s+")
 _BRACKETED = re.compile(r"[ ]?[\[({<][ ]?(?:(at)|dot)[ ]?[\])}>][ ]?", re.I)
 _DOT = re.compile(r"(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
 # "at" is a frequent word, so it only counts before a domain that has a written-out dot.
-_AT = re.compile(r"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}(?: dot | ?[\[({<] ?dot ?[\])}>] ?)[A-Za-z0-9])", re.I)
+_AT = re.compile(r"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+(?: dot | ?[\[({<] ?dot ?[\])}>] ?)[A-Za-z0-9])", re.I)
 
 
 def _spoken(text: str) -> list[tuple[int, int, str]]:
     """The rewrites of all spelled digits, of "plus" before a number and of "dot" or "point" within one."""
     lower = text.lower()
     found = [(m.start(), m.end(), ".") for m in _SPOKEN_DOT.finditer(text)] if "dot" in lower or "point" in lower else []
+    seen, in_address = 0, False
     for m in _SPOKEN.finditer(text):
         start = m.start()
+        # Whether the unbroken characters before the word hold an "@", carried on from match to match.
+        *broken, tail = _SPACE.split(text[seen:start])
+        seen, in_address = start, "@" in tail or (in_address and not broken)
         # A word of a plain address is no digit.
-        if text[start - 1:start] in (".", "-", "@") and "@" in text[max(0, start - 255):start].split()[-1]:
+        if in_address and text[start - 1] in ".-@":
             continue
         if start > 1 and text[start - 1] == " " and text[start - 2] in ".!?":
             # No number goes on in the next sentence.
@@ -166,9 +171,13 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
 def all_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Plain spans, and those that only show, or only show in full, once disguises are undone."""
     plain = plain_spans(text)
+    ends = {kind: ([s for k, s, _ in plain if k == kind], [e for k, _, e in plain if k == kind]) for kind in KINDS}
     added = []
     for kind, start, end in disguised_spans(text):
-        if not any(k == kind and s <= start and end <= e for k, s, e in plain):
+        # Plain spans of a kind don't overlap, so only the last one that starts by then can hold this one.
+        starts, stops = ends[kind]
+        at = bisect_right(starts, start) - 1
+        if at < 0 or stops[at] < end:
             added.append((kind, start, end))
     return plain, added
 
