@@ -9,6 +9,7 @@ longer, inflected or unseen words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.batches import documents, held_out, map_slices
 from rillet.llm.ngrams import blocks
-from rillet.session import ship_package
+from rillet.session import materialize, ship_package
 
 SIZES = range(3, 6)
 BITS = 18
@@ -48,42 +49,55 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit(examples: list[np.ndarray], toxic: np.ndarray, share: float, rounds: int = 300, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit on the distinct n-grams of each example; ``share`` is the share of toxic texts in all labelled rows."""
-    size = 1 << BITS
-    weights, bias = np.zeros(size, np.float32), float(np.log((share + 1e-6) / (1 - share + 1e-6)))
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    if n.min() == 0:
-        return ToxicityModel(weights, bias)
-    counts = [sum((np.bincount(x, minlength=size) for x, y in zip(examples, toxic, strict=True) if y == kind), np.zeros(size)) for kind in (False, True)]
+def telling(counts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams whose shares differ by more than chance explains, and their log-count ratios.
+
+    ``counts`` has the number of clean and of toxic examples with each n-gram, ``n`` that of all examples.
+    """
     clean, bad = counts[0] / n[0], counts[1] / n[1]
     ratio = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
-    # Keep the n-grams whose shares differ by more than chance explains.
-    pooled = counts[0] + counts[1]
-    pooled = pooled / n.sum()
+    pooled = counts.sum(axis=0) / n.sum()
     error = np.sqrt(pooled * (1 - pooled) * (1 / n[0] + 1 / n[1])) + 1e-9
     kept = np.flatnonzero(np.abs(bad - clean) > DEVIATIONS * error)
-    if not len(kept):
-        return ToxicityModel(weights, bias)
-    slot = np.full(size, -1)
-    slot[kept] = np.arange(len(kept))
-    features = [f[f >= 0] for f in (slot[x] for x in examples)]
+    return kept, ratio[kept]
+
+
+def fit(features: list[np.ndarray], toxic: np.ndarray, scale: np.ndarray, rounds: int = 300, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights and bias of a regression on the places in ``scale`` of the n-grams that each example has."""
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     column = np.concatenate(features)
-    scale = ratio[kept]
     value, target = scale[column], toxic.astype(float)
     # Both classes weigh the same, however many examples each has.
-    importance = np.where(toxic, 0.5 / n[1], 0.5 / n[0])
+    importance = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
     # Adam, over the weights and, last, the bias.
-    w, mean, spread = np.zeros((3, len(kept) + 1))
+    w, mean, spread = np.zeros((3, len(scale) + 1))
     for t in range(1, rounds + 1):
         z = np.bincount(row, w[column] * value, len(features)) + w[-1]
         slip = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - target) * importance
-        gradient = np.append(np.bincount(column, slip[row] * value, len(kept)) + penalty * w[:-1], slip.sum())
+        gradient = np.append(np.bincount(column, slip[row] * value, len(scale)) + penalty * w[:-1], slip.sum())
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
         w -= 0.02 * mean / (1 - 0.9**t) / (np.sqrt(spread / (1 - 0.999**t)) + 1e-9)
-    weights[kept] = w[:-1] * scale
-    return ToxicityModel(weights, float(w[-1]))
+    return w[:-1] * scale, float(w[-1])
+
+
+def gram_counts(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many clean and toxic examples have each n-gram, and how many there are; counted in the tasks."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the examples themselves.
+        found = np.zeros((2, (1 << BITS) + 1), np.int64)
+        for batch in batches:
+            for toxic, grams in zip(batch.column("toxic").to_pylist(), batch.column("grams"), strict=True):
+                found[toxic, np.frombuffer(grams.as_buffer(), "<u4")] += 1
+                found[toxic, -1] += 1
+        used = np.flatnonzero(found.any(axis=0))
+        yield pa.record_batch([pa.array(used), pa.array(found[0, used]), pa.array(found[1, used])], ["gram", "clean", "bad"])
+
+    # At most one row for each of the 2**18 hashes.
+    sums = rows.mapInArrow(count, "gram long, clean long, bad long").groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("bad").alias("bad")).toArrow()
+    counts = np.zeros((2, (1 << BITS) + 1))
+    counts[:, sums.column("gram").to_numpy()] = sums.column("clean").to_numpy(), sums.column("bad").to_numpy()
+    return counts[:, :-1], counts[:, -1]
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
@@ -92,7 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Toxicity
     They are the ones with the smallest hashes among all documents with a label
     that are not held out. Rows with a null id or label, or a label other than
     0 and 1, are left out. Without examples of both classes every text gets the
-    share of toxic labels as its score.
+    share of toxic labels as its score. The n-grams are counted in the tasks;
+    of the texts only the telling ones come to the driver.
     """
     ship_package(docs.sparkSession)
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
@@ -112,9 +127,25 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> Toxicity
 
         return step
 
-    rows = map_slices(texts.select("toxic", "text"), "text", make, "toxic int, grams binary").toArrow()
-    examples = [np.frombuffer(x.as_buffer(), "<u4") for x in rows.column("grams")]
-    return fit(examples, rows.column("toxic").to_numpy().astype(bool), share or 0.0)
+    rows = materialize(map_slices(texts.select("toxic", "text"), "text", make, "toxic int, grams binary"))
+    share = share or 0.0
+    model = ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+    counts, n = gram_counts(rows)
+    kept, scale = telling(counts, n) if n.min() else ([], None)
+    if not len(kept):
+        return model
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.full(1 << BITS, -1, np.int32)
+        place[kept] = np.arange(len(kept))
+        for batch in batches:
+            found = (place[np.frombuffer(grams.as_buffer(), "<u4")] for grams in batch.column("grams"))
+            yield pa.record_batch([batch.column("toxic"), pa.array([f[f >= 0].tobytes() for f in found], pa.binary())], ["toxic", "grams"])
+
+    examples = rows.mapInArrow(select, "toxic int, grams binary").toArrow()
+    features = [np.frombuffer(x.as_buffer(), np.int32) for x in examples.column("grams")]
+    model.weights[kept], model.bias = fit(features, examples.column("toxic").to_numpy().astype(bool), scale)
+    return model
 
 
 def scorer(spark: SparkSession, model: ToxicityModel):
