@@ -2,9 +2,9 @@
 
 A block of text that repeats a template compresses to almost nothing when the
 compressor has the template as its dictionary. Each candidate block is
-compressed with the templates of every licence that it names; those that save
-bytes are likely stated there. They are confirmed by the exact differences in
-wording, since licences often differ in one word or number only.
+compressed with every template, and those that save enough bytes go on, the
+best first. They are confirmed by the exact differences in wording, since
+licences often differ in one word or number only.
 """
 
 from __future__ import annotations
@@ -49,14 +49,20 @@ NOTICES: list[tuple[str, str, list[str]]] = [
     ("BSD-3-Clause", "bsd 3|(?:3|three) clause bsd", ["Licensed under the BSD 3-Clause License.", "Released under the 3-clause BSD license.", "BSD 3-Clause License"]),
     ("BSD-2-Clause", "bsd 2|(?:2|two) clause bsd", ["Licensed under the BSD 2-Clause License.", "Released under the 2-clause BSD license.", "BSD 2-Clause License"]),
     ("MPL-2.0", _version("(?:mozilla public|mpl)", "2"), ["Licensed under the Mozilla Public License, version 2.0.", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"]),
-    *((f"CC-{short.upper()}-4.0", rf"(?:{short.replace('-', ' ')}|{name.lower().replace('-', ' ')}(?: {short.replace('-', ' ')})?) 4 0", [
-        f"Licensed under CC {short.upper()} 4.0.",
-        f"This work is licensed under a Creative Commons {name} ({short.upper()}) 4.0 International License.",
-        f"Creative Commons {name} 4.0 International",
-    ]) for short, name in [
+    *((f"CC-{short.upper()}-{number}.0", rf"(?:{short.replace('-', ' ')}|{name.lower().replace('-', ' ')}(?: {short.replace('-', ' ')})?) {number} 0", [
+        f"Licensed under CC {short.upper()} {number}.0.",
+        f"This work is licensed under a Creative Commons {name} ({short.upper()}) {number}.0 {reach} License.",
+        f"Creative Commons {name} {number}.0 {reach}",
+    ]) for number, reach in [(3, "Unported"), (4, "International")] for short, name in [
         ("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial"), ("by-nd", "Attribution-NoDerivatives"),
         ("by-nc-sa", "Attribution-NonCommercial-ShareAlike"), ("by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
     ]),
+    ("BSL-1.0", _version("boost software", "1"), ["Distributed under the Boost Software License, Version 1.0.", "Boost Software License Version 1.0"]),
+    *((f"EPL-{number}.0", _version("(?:eclipse public|epl)", number), [
+        f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v{number}.0.",
+        f"Licensed under the Eclipse Public License, version {number}.0.",
+        f"Eclipse Public License Version {number}.0",
+    ]) for number in "12"),
     ("CC0-1.0", "cc0 1 0", ["Released into the public domain under CC0 1.0."]),
     ("Unlicense", "free and unencumbered software|unlicense", ["This is free and unencumbered software released into the public domain."]),
 ]
@@ -89,28 +95,38 @@ _WORD = re.compile(r"[a-z]+[0-9]*|[0-9]+")
 _STOP = re.compile(r"(?<!\bv)[.!?](?=\s)|\n[ \t\r*#/;%-]*\n", re.I)
 _LINE_END = re.compile(r"\n")
 #: What a title may have besides the names of licences.
-_TITLE_WORD = re.compile(r"the|gnu|licen[cs]es?|cc|creative|commons|international|public|version|clause|or|and|later|either|january|february|june|november|[0-9]+")
+_TITLE_WORD = re.compile(r"the|gnu|licen[cs]es?|cc|creative|commons|international|unported|public|version|clause|or|and|later|either|january|february|june|november|[0-9]+")
 #: Characters that a block reaches to either side of the words that hint at a licence, when no sentence ends before.
-REACH = 400
+REACH = 1000
 #: Characters that the text of a licence may take up to the end of its conditions.
-FULL_REACH = 2400
+FULL_REACH = 6000
 #: Share of a template's words that a block must have, in order.
 SAME_WORDS = 0.75
 
-Template = tuple[str, re.Pattern, list[str], bool, zstandard.ZstdCompressor]
+#: Share of the bytes that a template saves on its own words, which it must save on a block.
+#: Low, as unrelated words in the same block compress a little worse with a dictionary.
+SAVED = 0.1
+
+Template = tuple[str, re.Pattern, list[str], bool, zstandard.ZstdCompressor, float]
+
+
+def _size_alone(data: bytes) -> int:
+    return len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data))
 
 
 @lru_cache(maxsize=2)
 def _templates(full: bool) -> list[Template]:
-    """Licence, pattern of its name, words, whether they are a bare title, and a compressor that knows them."""
+    """Licence, pattern of its name, words, whether they are a bare title, a compressor that knows them, and the bytes that it must save."""
     made = []
     for licence, name, wordings in FULL_TEXTS if full else NOTICES:
         for wording in wordings if full else [*wordings, f"Licensed under {licence}.", f"License: {licence}", f"SPDX-License-Identifier: {licence}"]:
             words = _WORD.findall(wording.lower())
-            dictionary = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            data = " ".join(words).encode()
+            dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(level=3)
             compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False, write_dict_id=False)
             title = not full and not re.search(r"under|subject|software|SPDX", wording)
-            made.append((licence, re.compile(rf"(?:{name})" if full else rf"\b(?:{name})\b"), words, title, compressor))
+            made.append((licence, re.compile(rf"(?:{name})" if full else rf"\b(?:{name})\b"), words, title, compressor, SAVED * (_size_alone(data) - len(compressor.compress(data)))))
     return made
 
 
@@ -151,14 +167,13 @@ def matches(block: str, full: bool = False) -> list[tuple[int, int, str, float,
     said = [block[a:b] for a, b in places]
     # Only the words are compressed, so that neither wrapping nor comment marks count.
     line = " ".join(said)
-    data, named = line.encode(), [t for t in _templates(full) if t[1].search(line)]
-    if not named:
-        return []
-    alone = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data))
+    data = line.encode()
+    alone = _size_alone(data)
     found: dict[str, tuple[int, int, str, float, list[str], list[str]]] = {}
-    for size, k in sorted((len(t[4].compress(data)), k) for k, t in enumerate(named)):
-        licence, name, wording, title, _ = named[k]
-        if size >= alone or licence in found:
+    saving = ((alone - len(t[4].compress(data)), k) for k, t in enumerate(_templates(full)))
+    for saved, k in sorted(((saved, k) for saved, k in saving if saved > 0), key=lambda s: (-s[0], s[1])):
+        licence, name, wording, title, _, needed = _templates(full)[k]
+        if saved < needed or licence in found or not name.search(line):
             continue
         same = [b for b in SequenceMatcher(None, wording, said, autojunk=False).get_matching_blocks() if b.size]
         if sum(b.size for b in same) < SAME_WORDS * len(wording):
@@ -176,7 +191,7 @@ def matches(block: str, full: bool = False) -> list[tuple[int, int, str, float,
         kept = {b.a + i for b in same for i in range(b.size)}
         used = {b.b + i for b in same for i in range(b.size)}
         end += block[end:end + 1] in (".", "!", "?")
-        found[licence] = start, end, licence, 1 - size / alone, [w for i, w in enumerate(wording) if i not in kept], [said[i] for i in range(first, last) if i not in used]
+        found[licence] = start, end, licence, saved / alone, [w for i, w in enumerate(wording) if i not in kept], [said[i] for i in range(first, last) if i not in used]
     return sorted(found.values())
 
 

@@ -350,3 +350,43 @@ def test_the_pipeline_keeps_clean_documents_and_columns(spark, docs):
     ids = sorted((r.doc_id for r in kept.collect()), key=str)
     assert ids == [1, 11, 6, 7, 9, None]
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_the_smallest_id_can_stay(spark):
+    low = -(1 << 63)
+    rows = spark.createDataFrame([(low, "same text"), (5, "same  text"), (low, "other"), (7, "other")], "doc_id long, text string")
+    assert tuples(exact_copies.exact_copies(rows).select("doc_id", "keep_id", "kept")) == sorted([(low, 5, False), (5, 5, True), (low, low, True), (7, low, False)], key=repr)
+
+
+def test_a_disguise_among_many_plain_addresses():
+    """Made-up addresses; spans are compared with the plain ones in one pass."""
+    plain, added = private_data.all_spans("jane at example dot com " + " ".join(f"a{i}@ex{i}.org" for i in range(20_000)))
+    assert (len(plain), added) == (20_000, [("email", 0, 23)])
+
+
+def test_compression_decides_which_templates_are_confirmed(monkeypatch):
+    notice = "Licensed under the Apache License, Version 2.0 or MIT license."
+    assert {m[2] for m in licences.matches(notice)} == {"Apache-2.0", "MIT"}
+    monkeypatch.setattr(licences, "_size_alone", lambda data: 0)
+    assert licences.matches(notice) == []
+
+
+@pytest.mark.parametrize("text, name", [
+    ("Distributed under the Boost Software License, Version 1.0. (See the file.)", "BSL-1.0"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0.", "EPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("a word " * 100 + "and it is licensed under the Apache License, Version 2.0.", "Apache-2.0"),
+])
+def test_more_licences_and_long_sentences(text, name):
+    assert [m[2] for start, end, full in licences.blocks(text) for m in licences.matches(text[start:end], full)] == [name]
+
+
+def test_gram_counts_equal_a_plain_count(spark):
+    texts = [("you fool", 1), ("a fool's day", 0), ("", 0), ("day by day", 1), ("day by day", 1)]
+    grams = [(toxic, bytearray(toxicity.present(text).astype("<u4").tobytes())) for text, toxic in texts]
+    counts, n = toxicity.gram_counts(spark.createDataFrame(grams, "toxic int, grams binary"))
+    for kind in (0, 1):
+        expected = np.zeros(1 << toxicity.BITS)
+        for text, toxic in texts:
+            expected[toxicity.present(text)] += toxic == kind
+        assert (counts[kind] == expected).all() and n[kind] == (2, 3)[kind]
