@@ -26,14 +26,23 @@ JSON_ERROR_COLUMNS = ["feed", "msg_offset", "arrived_at", "payload"]
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
 _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
+#: Messages whose copies one task collapses.
+MESSAGES_PER_TASK = 500_000
 
-def dedupe_messages(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+
+def dedupe_messages(df: DataFrame, keys: list[str] | None = None, feed: DataFrame | None = None) -> DataFrame:
     """One row per message: redelivered copies are identical, so any copy serves.
 
-    This is an aggregate on the message identity with a map-side partial step,
-    so copies within a partition collapse before the shuffle.
+    ``feed`` is the stored table that ``df`` was decoded from. Its number of
+    rows sets the number of partitions, so that a task collapses about
+    ``MESSAGES_PER_TASK`` messages, and holds as many afterwards, however
+    large the feed is.
     """
-    return df.dropDuplicates(keys or MESSAGE_KEY)
+    keys = keys or MESSAGE_KEY
+    if feed is not None:
+        tasks = -(-feed.count() // MESSAGES_PER_TASK)
+        df = df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+    return df.dropDuplicates(keys)
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
@@ -49,22 +58,22 @@ def classify_lines(messages: DataFrame) -> DataFrame:
     and ``temp`` a decimal number or exactly ``NaN``, each after trimming
     spaces, tabs and carriage returns. Extra fields are ignored.
     """
-    fields = F.split(F.col("line"), ",", -1)
-    ts = parse_long(F.get(fields, 1))
-    temp = parse_double(F.get(fields, 2))
+
+    def parse(fields: Column) -> Column:
+        return F.struct(F.size(fields).alias("_fields"), F.get(fields, 0).alias("id"), parse_long(F.get(fields, 1)).alias("ts"),
+                        parse_double(F.get(fields, 2)).alias("temp"))
+
+    # As a generated row, the fields are parsed once however often they are used.
+    decoded = F.inline(F.transform(F.transform(F.array("line"), lambda line: F.split(line, ",", -1)), parse))
     reason = (
         F.when(F.col("line").isNull(), F.lit("null_line"))
-        .when(F.size(fields) < 3, F.lit("too_few_fields"))
-        .when(ts.isNull(), F.lit("bad_ts"))
-        .when(temp.isNull(), F.lit("bad_temp"))
-    )
-    return (
-        messages.withColumn("reason", reason)
-        .withColumn("id", F.when(F.col("reason").isNull(), F.get(fields, 0)))
-        .withColumn("ts", F.when(F.col("reason").isNull(), ts))
-        .withColumn("temp", F.when(F.col("reason").isNull(), temp))
-        .withColumn("rt", seconds_to_timestamp(F.col("ts")))
+        .when(F.col("_fields") < 3, F.lit("too_few_fields"))
+        .when(F.col("ts").isNull(), F.lit("bad_ts"))
+        .when(F.col("temp").isNull(), F.lit("bad_temp"))
     )
+    kept = [F.when(F.col("reason").isNull(), F.col(c)).alias(c) for c in ("id", "ts", "temp")]
+    rows = messages.select("*", decoded).withColumn("reason", reason).select(*messages.columns, "reason", *kept)
+    return rows.withColumn("rt", seconds_to_timestamp(F.col("ts")))
 
 
 def parse_readings(reading_lines: DataFrame, only: Column | None = None) -> DataFrame:
@@ -73,7 +82,7 @@ def parse_readings(reading_lines: DataFrame, only: Column | None = None) -> Data
     Copies of a message are identical, so lines are parsed, filtered by the
     condition ``only`` and dropped before the copies are collapsed.
     """
-    return dedupe_messages(_valid(reading_lines, only).select(*READING_COLUMNS))
+    return dedupe_messages(_valid(reading_lines, only).select(*READING_COLUMNS), feed=reading_lines)
 
 
 def _valid(reading_lines: DataFrame, only: Column | None) -> DataFrame:
@@ -88,7 +97,7 @@ def reading_parse_errors(reading_lines: DataFrame) -> DataFrame:
 
 def with_lines(reading_lines: DataFrame, only: Column | None = None) -> DataFrame:
     """Readings decoded together with their raw line (for pass-through outputs)."""
-    return dedupe_messages(_valid(reading_lines, only).select(*READING_COLUMNS, "line"))
+    return dedupe_messages(_valid(reading_lines, only).select(*READING_COLUMNS, "line"), feed=reading_lines)
 
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -131,7 +140,7 @@ def classify_json(messages: DataFrame) -> DataFrame:
 
 def json_readings(reading_json: DataFrame) -> DataFrame:
     """Typed readings of the JSON feed; ``ts`` stays in epoch milliseconds."""
-    return dedupe_messages(classify_json(reading_json).where(F.col("valid")).select(*READING_COLUMNS))
+    return dedupe_messages(classify_json(reading_json).where(F.col("valid")).select(*READING_COLUMNS), feed=reading_json)
 
 
 def json_reading_errors(reading_json: DataFrame) -> DataFrame:

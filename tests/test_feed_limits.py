@@ -93,3 +93,16 @@ def test_sensor_filter_runs_before_the_shuffle(spark, tmp_path):
     write_feed(tmp_path / "reading_lines.parquet", [(1, NOON, "a,1,1.0")])
     plan = readings.readings(spark, str(tmp_path), F.col("id") == "a")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Filter")
+
+
+def test_tasks_grow_with_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(feeds, "MESSAGES_PER_TASK", 10)
+    rows = lines(spark, *[f"a,{i},1" for i in range(1000)])
+    got = feeds.parse_readings(rows.union(rows))
+    assert got.count() == 1000
+    assert got.select(F.spark_partition_id()).distinct().count() > 100
+
+
+def test_a_line_is_split_once(spark):
+    rows = feeds.classify_lines(lines(spark, "a,5,1.5")).where("reason IS NULL")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
