@@ -29,9 +29,12 @@ def split_deliveries(batch: DataFrame, seen: DataFrame, feed: Sequence[str] = ("
     """
     feed = list(feed)
     columns = batch.columns
-    messages = batch.dropDuplicates([*feed, offset]).select(
+    messages = batch.select(
         *feed, F.floor(F.col(offset) / block).alias("block"), F.col(offset).alias("low"), F.col(offset).alias("high"), F.struct(*columns).alias("message"))
-    both = messages.unionByName(seen, allowMissingColumns=True)
+    # Two partitions for each block's worth of messages: a task gets few blocks, however large the batch is.
+    tasks = max(2 * -(-batch.count() // block), batch.sparkSession.sparkContext.defaultParallelism)
+    both = messages.unionByName(seen, allowMissingColumns=True).repartition(tasks, *feed, "block")
+    # A second copy finds its offset reached by the first.
     by_offset = Window.partitionBy(*feed, "block").orderBy("low", F.col("message").isNotNull())
     earlier = by_offset.rowsBetween(Window.unboundedPreceding, -1)
     both = materialize(both.withColumn("reach", F.max("high").over(earlier)))

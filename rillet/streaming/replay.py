@@ -233,6 +233,9 @@ class ReplayStream:
         before = self.progress.latest(before=batch_id).first()
         if self.time == "rt":
             rows = self._in_time(rows, before and before.newest, batch_id)
+        else:
+            # Read three times below, and parsed once.
+            rows = materialize(rows)
         waiting = self.held.latest(before=batch_id).unionByName(rows)
         newest = waiting.agg(F.max(F.unix_micros(self.time))).first()[0]
         newest = max((t for t in (newest, before and before.newest) if t is not None), default=None)

@@ -51,6 +51,14 @@ def test_ranges_of_offsets_tell_new_messages_from_copies(spark):
     assert sorted((r.low, r.high) for r in seen.collect()) == [(-1, -1), (3, 9), (10, 10), (20, 21)]
 
 
+def test_blocks_of_a_large_batch_are_dealt_over_many_tasks(spark):
+    seen = spark.createDataFrame([], "feed int, block long, low long, high long")
+    batch = spark.range(1000).selectExpr("1 AS feed", "id AS msg_offset", "'x' AS line")
+    fresh, _ = split_deliveries(batch.union(batch), seen, block=10)
+    assert fresh.count() == 1000
+    assert len(fresh.inputFiles()) > 50
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_hot_spells_equal_the_batch_form(spark, table):
     src, out = data_dir(table), tempfile.mkdtemp(prefix="hot-")
