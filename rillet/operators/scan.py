@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.session import materialize
+from rillet.session import materialize, tasks_for
 
 # Rows per window partition of a hot key; larger keys are split into chunks.
 DEFAULT_ROWS_PER_CHUNK = 250_000
@@ -105,8 +105,8 @@ def with_chunks(df: DataFrame, keys: list[str], order: list[str], rows_per_chunk
     return materialize(placed.withColumn("__chunk", F.spark_partition_id().cast("bigint")))
 
 
-def _any_hot(df: DataFrame, rows_per_chunk: int) -> bool:
-    if df.count() <= rows_per_chunk:
+def _any_hot(df: DataFrame, rows: int, rows_per_chunk: int) -> bool:
+    if rows <= rows_per_chunk:
         return False
     return not df.groupBy("__kid").count().where(F.col("count") > rows_per_chunk).isEmpty()
 
@@ -125,6 +125,7 @@ def running(
     aggs: Sequence[Agg],
     rows_per_chunk: int | None = None,
     checkpoint: bool = True,
+    go_on: bool = False,
 ) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to each row.
 
@@ -133,20 +134,31 @@ def running(
     keys the whole input is one ordered sequence, always cut into chunks, so
     a global prefix value never runs in a single task. The input is read
     several times, so it is written first unless the caller says it already is.
+    With ``go_on``, a next call with the same keys and order scans the rows as
+    they were dealt here, and aggregates may use the values of this call.
     """
     keys, order = list(keys), list(order)
     rows_per_chunk = resolve_rows_per_chunk(df, rows_per_chunk)
-    if checkpoint:
+    if "__kid" not in df.columns:
+        if checkpoint:
+            df = materialize(df)
+        df = df.withColumn("__kid", F.struct(*keys) if keys else F.lit(0))
+        rows = df.count()
+        if keys and not _any_hot(df, rows, rows_per_chunk):
+            df = df.repartition(tasks_for(df, rows), "__kid")
+        else:
+            df = with_chunks(df, ["__kid"], order, rows_per_chunk)
+    elif "__chunk" in df.columns:
         df = materialize(df)
-    df = df.withColumn("__kid", F.struct(*keys) if keys else F.lit(0))
-    if keys and not _any_hot(df, rows_per_chunk):
+    dealt = ["__kid", "__chunk"]
+    if "__chunk" not in df.columns:
         ordered = Window.partitionBy("__kid").orderBy(*order)
         values = {a.name: _local(a, ordered)["v"] if a.kind == "prev" else _local(a, ordered) for a in aggs}
-        return df.withColumns(values).drop("__kid")
+        return df.withColumns(values).drop(*([] if go_on else dealt))
 
-    chunked = with_chunks(df, ["__kid"], order, rows_per_chunk)
-    ordered = Window.partitionBy("__kid", "__chunk").orderBy(*order)
-    scanned = chunked.withColumns({f"__local_{a.name}": _local(a, ordered) for a in aggs})
+    chunked = df
+    ordered = Window.partitionBy(*dealt).orderBy(*order)
+    scanned = chunked.repartition(tasks_for(chunked, chunked.count()), *dealt).withColumns({f"__local_{a.name}": _local(a, ordered) for a in aggs})
 
     # Totals per chunk of the keys that span several, folded over earlier chunks into a carry-in.
     totals = []
@@ -175,7 +187,7 @@ def running(
         else:
             value = _combine(a.kind, F.col(f"__carry_{a.name}"), F.col(f"__local_{a.name}"))
         out = out.withColumn(a.name, value)
-    drop = ["__kid", "__chunk"] + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
+    drop = ([] if go_on else dealt) + [f"__local_{a.name}" for a in aggs] + [f"__carry_{a.name}" for a in aggs]
     return out.drop(*drop)
 
 

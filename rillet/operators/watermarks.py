@@ -49,17 +49,18 @@ def watermark_ascending(df: DataFrame, time: str, order: Sequence[str],
 
 
 def watermark_bounded(df: DataFrame, time: str, order: Sequence[str], delay_seconds: float = 2.0,
-                      rows_per_chunk: int | None = None) -> DataFrame:
+                      rows_per_chunk: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Bounded-disorder watermark: highest time so far less ``delay``.
 
     ``watermark_before`` leaves the row out, ``watermark`` includes it, and
     ``behind`` is true when the row's time is below ``watermark_before``.
+    Without ``checkpoint``, ``df`` is read several times as it is.
     """
     d = _us(delay_seconds)
     out = running(
         df, [], order,
         [Agg("_max", "max", F.col(time)), Agg("_max_before", "max", F.col(time), exclusive=True)],
-        rows_per_chunk,
+        rows_per_chunk, checkpoint,
     )
     return (
         out.withColumn("watermark_before", _minus_us(F.col("_max_before"), d))

@@ -52,6 +52,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+#: Rows that one task sorts or groups.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(df, rows: int, per_task: int | None = None) -> int:
+    """Partitions to deal ``rows`` rows over, so that what a task holds doesn't grow with the input."""
+    return max(-(-rows // (per_task or ROWS_PER_TASK)), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def materialize(df):
     """Cut the lineage of ``df`` by writing it as a Parquet table in the shared folder.
 

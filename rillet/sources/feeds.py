@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.text import parse_double, parse_long
+from rillet.session import tasks_for
 
 MESSAGE_KEY = ["feed", "msg_offset"]
 ARRIVAL_ORDER = ["arrived_at", "feed", "msg_offset"]
@@ -30,6 +31,11 @@ _MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 MESSAGES_PER_TASK = 500_000
 
 
+def message_tasks(feed: DataFrame) -> int:
+    """Partitions over which jobs deal the messages of the stored table ``feed``."""
+    return tasks_for(feed, feed.count(), MESSAGES_PER_TASK)
+
+
 def dedupe_messages(df: DataFrame, keys: list[str] | None = None, feed: DataFrame | None = None) -> DataFrame:
     """One row per message: redelivered copies are identical, so any copy serves.
 
@@ -40,8 +46,7 @@ def dedupe_messages(df: DataFrame, keys: list[str] | None = None, feed: DataFram
     """
     keys = keys or MESSAGE_KEY
     if feed is not None:
-        tasks = -(-feed.count() // MESSAGES_PER_TASK)
-        df = df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys)
+        df = df.repartition(message_tasks(feed), *keys)
     return df.dropDuplicates(keys)
 
 

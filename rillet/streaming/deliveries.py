@@ -21,18 +21,19 @@ BLOCK = 1 << 18
 
 
 def split_deliveries(batch: DataFrame, seen: DataFrame, feed: Sequence[str] = ("feed",), offset: str = "msg_offset",
-                     block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+                     block: int = BLOCK, rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The messages of ``batch`` that are in no range of ``seen``, each once, and the ranges with them added.
 
     Ranges have the ``feed`` columns and ``block``, ``low`` and ``high``. Copies
-    of a message are equal, so any of them serves.
+    of a message are equal, so any of them serves. ``rows`` is the size of the
+    batch, if it is known.
     """
     feed = list(feed)
     columns = batch.columns
     messages = batch.select(
         *feed, F.floor(F.col(offset) / block).alias("block"), F.col(offset).alias("low"), F.col(offset).alias("high"), F.struct(*columns).alias("message"))
     # Two partitions for each block's worth of messages: a task gets few blocks, however large the batch is.
-    tasks = max(2 * -(-batch.count() // block), batch.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(2 * -(-(batch.count() if rows is None else rows) // block), batch.sparkSession.sparkContext.defaultParallelism)
     both = messages.unionByName(seen, allowMissingColumns=True).repartition(tasks, *feed, "block")
     # A second copy finds its offset reached by the first.
     by_offset = Window.partitionBy(*feed, "block").orderBy("low", F.col("message").isNotNull())
@@ -46,17 +47,18 @@ def split_deliveries(batch: DataFrame, seen: DataFrame, feed: Sequence[str] = ("
 
 
 def each_once(spark: SparkSession, out_dir: str, handle: Callable[[DataFrame, int], None], feed: str = "feed int",
-              ) -> Callable[[DataFrame, int], None]:
+              decode: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that hands ``handle`` each message only the first time it comes.
 
     The ranges seen are kept under ``out_dir/seen``; ``feed`` declares the
-    columns that name a feed.
+    columns that name a feed. ``decode`` turns messages into what ``handle``
+    gets, one row for each; it runs once, before copies are told apart.
     """
     names = [column.split()[0] for column in feed.split(",")]
     seen = BatchParts(spark, f"{out_dir}/seen", f"{feed}, block long, low long, high long")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        fresh, ranges = split_deliveries(batch, seen.latest(before=batch_id), names)
+        fresh, ranges = split_deliveries(decode(batch) if decode else batch, seen.latest(before=batch_id), names, rows=batch.count())
         handle(fresh, batch_id)
         seen.write(ranges, batch_id)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from rillet.operators.watermarks import watermark_bounded
-from rillet.session import materialize, ship_package
+from rillet.session import materialize, ship_package, tasks_for
 from rillet.sources import feeds
 from rillet.streaming.deliveries import each_once
 from rillet.streaming.jobs import start
@@ -134,12 +135,24 @@ def _fields(ddl: str) -> str:
     return ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in T.StructType.fromDDL(ddl).fields)
 
 
-def advance(ready: DataFrame, keys: DataFrame, logic: KeyedLogic, key: str, time: str, order: Sequence[str], until: int | None) -> DataFrame:
+def _values(column: pa.Array) -> list:
+    """The column as a list. Most rows have no old state, so only values that are there are converted."""
+    if not column.null_count:
+        return column.to_pylist()
+    values = [None] * len(column)
+    for at, value in zip(np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)).tolist(), column.drop_null().to_pylist()):
+        values[at] = value
+    return values
+
+
+def advance(ready: DataFrame, keys: DataFrame, logic: KeyedLogic, key: str, time: str, order: Sequence[str], until: int | None,
+            tasks: int | None = None) -> DataFrame:
     """Hand the ``ready`` rows to the logic, then fire the timers due before ``until`` (all of them if None).
 
     ``keys`` holds what the logic left of each key before: ``name``, ``value``
     and ``timers``. The result has rows with ``emitted`` output and rows with
-    what is left of each key now.
+    what is left of each key now. Keys are dealt over ``tasks`` partitions, or
+    as the session says.
     """
     ship_package(ready.sparkSession)
     kind = ready.schema[key].dataType.simpleString()
@@ -170,7 +183,7 @@ def advance(ready: DataFrame, keys: DataFrame, logic: KeyedLogic, key: str, time
                 rows.append((None, state.name, state.value, sorted(state.timers)))
 
         for batch in batches:
-            for name, at, value, timers, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+            for name, at, value, timers, *columns in zip(*map(_values, batch.columns)):
                 if state is None or name != state.name:
                     leave()
                     state = Key(name)
@@ -193,7 +206,8 @@ def advance(ready: DataFrame, keys: DataFrame, logic: KeyedLogic, key: str, time
     old = keys.select("name", F.lit(None).cast("bigint").alias("at"), "value", "timers")
     new = ready.select(F.col(key).alias("name"), F.unix_micros(time).alias("at"), *order, *(F.col(c).alias(f"_{c}") for c in logic.COLUMNS))
     # What is left of a key has no time and sorts before its rows.
-    both = old.unionByName(new, allowMissingColumns=True).repartition("name").sortWithinPartitions("name", "at", *order)
+    both = old.unionByName(new, allowMissingColumns=True)
+    both = (both.repartition(tasks, "name") if tasks else both.repartition("name")).sortWithinPartitions("name", "at", *order)
     return both.select("name", "at", "value", "timers", *(f"_{c}" for c in logic.COLUMNS)).mapInArrow(run, schema)
 
 
@@ -224,25 +238,27 @@ class ReplayStream:
 
     def start(self, messages: DataFrame):
         """Start or resume the job on a stream of raw feed messages; returns its query."""
-        step = each_once(self.spark, self.out_dir, self._step)
+        step = each_once(self.spark, self.out_dir, self._step, decode=self._decode)
         writer = messages.writeStream.foreachBatch(step).option("checkpointLocation", f"{self.out_dir}/checkpoint").trigger(availableNow=True)
         return start(writer, self.spark)
 
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        return feeds.classify_lines(messages).select(*feeds.READING_COLUMNS, "reason")
+
     def _step(self, messages: DataFrame, batch_id: int) -> None:
-        rows = feeds.classify_lines(messages).where("reason IS NULL AND rt IS NOT NULL").select(*feeds.READING_COLUMNS)
+        rows = messages.where("reason IS NULL AND rt IS NOT NULL").select(*feeds.READING_COLUMNS)
         before = self.progress.latest(before=batch_id).first()
         if self.time == "rt":
             rows = self._in_time(rows, before and before.newest, batch_id)
-        else:
-            # Read three times below, and parsed once.
-            rows = materialize(rows)
         waiting = self.held.latest(before=batch_id).unionByName(rows)
         newest = waiting.agg(F.max(F.unix_micros(self.time))).first()[0]
         newest = max((t for t in (newest, before and before.newest) if t is not None), default=None)
         # Rows before this time are complete; by arrival, all that have come are.
         until = None if newest is None else newest - self.delay + (self.time != "rt")
         ready = F.unix_micros(self.time) < until if until is not None else F.lit(False)
-        self.steps.write(advance(waiting.where(ready), self._keys(batch_id), self.logic, "id", self.time, feeds.ARRIVAL_ORDER, until or -(1 << 62)), batch_id)
+        tasks = tasks_for(waiting, waiting.count())
+        left = advance(waiting.where(ready), self._keys(batch_id), self.logic, "id", self.time, feeds.ARRIVAL_ORDER, until or -(1 << 62), tasks)
+        self.steps.write(left, batch_id)
         self.held.write(waiting.where(~ready), batch_id)
         self.progress.write(self.spark.createDataFrame([(newest,)], "newest long"), batch_id)
 
@@ -251,7 +267,7 @@ class ReplayStream:
 
     def _in_time(self, rows: DataFrame, newest: int | None, batch_id: int) -> DataFrame:
         """Put readings behind the watermark aside and return the others."""
-        marked = materialize(watermark_bounded(rows, self.time, feeds.ARRIVAL_ORDER, self.delay_seconds))
+        marked = materialize(watermark_bounded(rows, self.time, feeds.ARRIVAL_ORDER, self.delay_seconds, checkpoint=False))
         late = F.col("behind") if newest is None else F.col("behind") | (F.unix_micros(self.time) < newest - self.delay)
         self.behind.write(marked.where(late).select(*rows.columns), batch_id)
         return marked.where(~late).select(*rows.columns)
