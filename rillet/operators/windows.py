@@ -3,8 +3,9 @@ count windows over a key's rows in order.
 
 Time windows are ``[start, end)``, aligned to the epoch (plus an optional
 offset) and only emitted when they hold a row. They group by
-``(key, window)`` with partial aggregation, so a hot key is spread over its
-windows. Sessions and count windows number rows with the skew-safe scan.
+``(key, window)``, so a hot key is spread over its windows. There can be about
+as many windows as rows: ``tasks`` says over how many partitions they are
+dealt, otherwise the session's setting holds for any size of input. Sessions and count windows number rows with the skew-safe scan.
 """
 
 from __future__ import annotations
@@ -40,22 +41,23 @@ def time_window(df: DataFrame, key: Sequence[str], time: str, size: str, slide:
 
 
 def window_aggregate(df: DataFrame, key: Sequence[str], time: str, size: str, aggs: Sequence[Column],
-                     slide: str | None = None, offset: str | None = None) -> DataFrame:
+                     slide: str | None = None, offset: str | None = None, tasks: int | None = None) -> DataFrame:
     """``aggs`` per key and window; the window bounds are returned as columns."""
     w = F.window(F.col(time), size, slide or size, offset) if offset else F.window(F.col(time), size, slide or size)
-    res = df.groupBy(*key, w.alias("_w")).agg(*aggs)
+    placed = df.withColumn("_w", w)
+    res = (placed.repartition(tasks, *key, "_w") if tasks else placed).groupBy(*key, "_w").agg(*aggs)
     rest = [c for c in res.columns if c not in key and c != "_w"]
     return res.select(*key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *rest)
 
 
 def window_count(df: DataFrame, key: Sequence[str], time: str, size: str, slide: str | None = None,
-                 offset: str | None = None) -> DataFrame:
+                 offset: str | None = None, tasks: int | None = None) -> DataFrame:
     """Number of rows per key and window (tumbling, sliding or offset)."""
-    return window_aggregate(df, key, time, size, [F.count(F.lit(1)).alias("count")], slide, offset)
+    return window_aggregate(df, key, time, size, [F.count(F.lit(1)).alias("count")], slide, offset, tasks)
 
 
 def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float,
-             rows_per_chunk: int | None = None) -> DataFrame:
+             rows_per_chunk: int | None = None, tasks: int | None = None) -> DataFrame:
     """Count per session: a new session starts when a row comes more than
     ``gap_seconds`` after the previous row of its key; rows exactly ``gap``
     apart stay together. A session spans ``[first, last + gap)``.
@@ -67,13 +69,14 @@ def sessions(df: DataFrame, key: Sequence[str], time: str, gap_seconds: float,
     """
     gap_us = int(round(gap_seconds * 1_000_000))
     at = F.unix_micros(time)
-    slots = df.groupBy(*key, (at - F.pmod(at, F.lit(max(gap_us, 1)))).alias("_slot")).agg(
+    placed = df.withColumn("_slot", at - F.pmod(at, F.lit(max(gap_us, 1))))
+    slots = (placed.repartition(tasks, *key, "_slot") if tasks else placed).groupBy(*key, "_slot").agg(
         F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("_rows")
     )
-    with_prev = running(slots, key, ["_slot"], [Agg("_prev", "prev", F.col("_last"))], rows_per_chunk)
+    with_prev = running(slots, key, ["_slot"], [Agg("_prev", "prev", F.col("_last"))], rows_per_chunk, go_on=True)
     starts = with_prev.withColumn("_new", (F.col("_prev").isNull() | (F.col("_first") - F.col("_prev") > gap_us)).cast("bigint"))
     numbered = running(starts, key, ["_slot"], [Agg("_session", "sum", F.col("_new"))], rows_per_chunk)
-    return numbered.groupBy(*key, "_session").agg(
+    return (numbered.repartition(tasks, *key, "_session") if tasks else numbered).groupBy(*key, "_session").agg(
         F.timestamp_micros(F.min("_first")).alias("session_start"),
         F.timestamp_micros(F.max("_last") + F.lit(gap_us)).alias("session_end"),
         F.sum("_rows").alias("count"),

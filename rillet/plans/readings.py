@@ -24,6 +24,10 @@ def readings(spark: SparkSession, tables_dir: str, only: Column | None = None) -
     return feeds.parse_readings(read_table(spark, tables_dir, "reading_lines"), only)
 
 
+def _tasks(spark: SparkSession, tables_dir: str) -> int:
+    return feeds.message_tasks(read_table(spark, tables_dir, "reading_lines"))
+
+
 def parse_readings(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Typed readings of the CSV feed; invalid lines are written to the quarantine table instead."""
     reading_parse_errors(spark, tables_dir, quarantine_dir)
@@ -293,7 +297,7 @@ def processing_time_slide(spark: SparkSession, tables_dir: str, size: str = "6 s
     """Readings per sensor per sliding window of arrival time."""
     from rillet.operators.windows import window_count
 
-    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, slide)
+    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, slide, tasks=_tasks(spark, tables_dir))
 
 
 def processing_time_session(spark: SparkSession, tables_dir: str, gap_seconds: float = 5.0) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet import session
+from rillet.plans import readings
 from rillet.sources import feeds
 from rillet.sources.tables import READING_LINES
 from rillet.streaming.deliveries import each_once
@@ -29,6 +30,13 @@ def dealt(df):
     return df.select(F.spark_partition_id()).distinct().count()
 
 
+@pytest.mark.parametrize("job", [
+    readings.processing_time_slide,
+])
+def test_windows(spark, feed, job):
+    assert dealt(job(spark, feed)) > 30
+
+
 def test_messages_are_decoded_before_copies_are_told_apart(spark, tmp_path):
     rows = spark.createDataFrame([(1, 0, NOON, None, "a,5,1.5"), (1, 0, NOON, None, "a,5,1.5"), (2, 0, NOON, None, "bad")], READING_LINES)
     got = []
