@@ -44,14 +44,18 @@ class SensorBoard:
         message = ["feed", "msg_offset", "arrived_at"]
         both = lines.select(F.lit("csv").alias("source"), *message, F.col("line").alias("body")).unionByName(
             payloads.select(F.lit("json").alias("source"), *message, F.col("payload").alias("body")))
-        step = each_once(self.spark, self.out_dir, self._step, "source string, feed int")
+        step = each_once(self.spark, self.out_dir, self._step, "source string, feed int", self._decode)
         writer = both.writeStream.foreachBatch(step).option("checkpointLocation", f"{self.out_dir}/checkpoint").trigger(availableNow=True)
         return start(writer, self.spark)
 
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        csv = feeds.classify_lines(messages.where("source = 'csv'").withColumnRenamed("body", "line")).withColumn("valid", F.col("reason").isNull())
+        json = feeds.classify_json(messages.where("source = 'json'").withColumnRenamed("body", "payload"))
+        columns = [*KEY, *feeds.ARRIVAL_ORDER, "temp", "valid"]
+        return csv.select(*columns).unionByName(json.select(*columns))
+
     def _step(self, messages: DataFrame, batch_id: int) -> None:
-        csv = feeds.classify_lines(messages.where("source = 'csv'").withColumnRenamed("body", "line")).where("reason IS NULL")
-        json = feeds.classify_json(messages.where("source = 'json'").withColumnRenamed("body", "payload")).where("valid")
-        readings = feeds.union_feeds(csv.select(*feeds.READING_COLUMNS), json.select(*feeds.READING_COLUMNS))
+        readings = messages.where("valid").drop("valid")
         self.table.upsert(self._merged(self._reduced(readings), self.table.read(before=batch_id + 1)), version=batch_id + 1)
 
     def _changes(self, before: Column, now: Column) -> tuple[Column, Column]:
@@ -63,7 +67,7 @@ class SensorBoard:
     def _reduced(self, readings: DataFrame) -> DataFrame:
         """The values of a micro-batch per sensor, with its first reading."""
         now = F.struct("arrived_at", "feed", "msg_offset", "temp")
-        rows = running(readings.select(*KEY, now.alias("now"), *feeds.ARRIVAL_ORDER), KEY, feeds.ARRIVAL_ORDER, [Agg("before", "prev", F.col("now"))])
+        rows = running(readings.select(*KEY, now.alias("now"), *feeds.ARRIVAL_ORDER), KEY, feeds.ARRIVAL_ORDER, [Agg("before", "prev", F.col("now"))], checkpoint=False)
         jumps, pauses = self._changes(F.col("before"), F.col("now"))
         rows = materialize(rows.select(*KEY, "now", jumps.alias("jumps"), pauses.alias("pauses")))
         sums = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("ct"), F.sum("jumps").alias("jumps"), F.sum("pauses").alias("pauses"), F.min("now").alias("first"))

@@ -9,6 +9,7 @@ from rillet import session
 from rillet.plans import readings
 from rillet.sources import feeds
 from rillet.sources.tables import READING_LINES
+from rillet.streaming.board import SensorBoard
 from rillet.streaming.deliveries import each_once
 from rillet.streaming.replay import HotSpell, ReplayStream
 
@@ -43,3 +44,10 @@ def test_messages_are_decoded_before_copies_are_told_apart(spark, tmp_path):
     job = ReplayStream(spark, str(tmp_path), HotSpell())
     each_once(spark, str(tmp_path), lambda fresh, _: got.extend(fresh.collect()), decode=job._decode)(rows, 0)
     assert sorted((r.msg_offset, r.id, r.reason) for r in got) == [(1, "a", None), (2, None, "too_few_fields")]
+
+
+def test_the_board_decodes_both_feeds_at_once(spark, tmp_path):
+    rows = spark.createDataFrame([("csv", 0, 1, NOON, "a,5,1.5"), ("json", 0, 1, NOON, '{"id":"b","ts":1,"temp":2}'), ("json", 0, 2, NOON, "{")],
+                                 "source string, feed int, msg_offset long, arrived_at timestamp, body string")
+    got = SensorBoard(spark, str(tmp_path))._decode(rows).collect()
+    assert sorted((r.source, r.msg_offset, r.valid) for r in got) == [("csv", 1, True), ("json", 1, True), ("json", 2, False)]
