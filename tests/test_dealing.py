@@ -9,6 +9,7 @@ from rillet import session
 from rillet.plans import readings
 from rillet.sources import feeds
 from rillet.sources.tables import READING_LINES
+from rillet.streaming import jobs
 from rillet.streaming.board import SensorBoard
 from rillet.streaming.deliveries import each_once
 from rillet.streaming.replay import HotSpell, ReplayStream
@@ -38,6 +39,11 @@ def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
 
 
+def test_final_counts_of_a_stream(spark, feed, tmp_path):
+    readings.classified(spark, feed).write.parquet(f"{tmp_path}/tagged")
+    assert dealt(jobs.final_counts(spark, f"{tmp_path}/tagged")) > 30
+
+
 def test_messages_are_decoded_before_copies_are_told_apart(spark, tmp_path):
     rows = spark.createDataFrame([(1, 0, NOON, None, "a,5,1.5"), (1, 0, NOON, None, "a,5,1.5"), (2, 0, NOON, None, "bad")], READING_LINES)
     got = []
