@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Agg, resolve_rows_per_chunk, running, with_chunks
-from rillet.session import materialize, ship_package
+from rillet.session import materialize, ship_package, tasks_for
 
 
 def jump_alert(df: DataFrame, key: Sequence[str], value: str, order: Sequence[str], threshold: float = 10.0,
@@ -68,14 +68,15 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
     Batch form: a row with a drop, or one that comes ``horizon`` or more after
     its predecessor, always (re-)arms, whatever came before. Those rows cut a
     key into independent segments, whose sorted times are replayed one after
-    the other. Its last timer fires when the next segment starts at or after
-    it is due, or when there is no next segment. A segment of more than
+    the other. The last timer of a segment fires when the next segment starts
+    at or after it is due, or when there is none; so the time at which the next
+    one starts comes at the end of the segment's own times. A segment of more than
     ``rows_per_chunk`` rows, as of a sensor stuck on one value, is cut into
     chunks that are replayed in parallel, see :func:`_long_timers`.
     """
     h = int(round(horizon_seconds * 1_000_000))
     framed = running(df, [key], order, [Agg("_pv", "prev", F.col(value)), Agg("_pt", "prev", F.col(time))],
-                     rows_per_chunk)
+                     rows_per_chunk, go_on=True)
     t = F.unix_micros(F.col(time))
     starts = framed.withColumn(
         "_cut",
@@ -89,25 +90,31 @@ def no_drop_alert(df: DataFrame, key: str, value: str, time: str, order: Sequenc
     numbered = materialize(numbered.select(key, "_seg", "_t", "_cut"))
     ship_package(df.sparkSession)
     limit = resolve_rows_per_chunk(df, rows_per_chunk)
-    times, segment = numbered.select(key, "_seg", "_t"), F.struct(key, "_seg")
-    long = materialize(times.groupBy(segment.alias("_s")).count().where(F.col("count") > limit).select("_s"))
+    segment, tasks = F.struct(key, "_seg"), tasks_for(numbered, numbered.count())
+    # A segment has one cut, its first row.
+    more = numbered.where("_cut = 0").repartition(tasks, key, "_seg").groupBy(key, "_seg").count()
+    long = materialize(more.where(F.col("count") >= limit).select(segment.alias("_s")))
+    own, ended = F.struct("_seg", F.lit(False).alias("_end")), F.struct((F.col("_seg") - 1).alias("_seg"), F.lit(True).alias("_end"))
+    times = numbered.select(key, F.inline(F.when(F.col("_cut") == 1, F.array(own, ended)).otherwise(F.array(own))), "_t")
     some_long = not long.isEmpty()
-    short = times.join(long, segment == F.col("_s"), "left_anti") if some_long else times
-    in_order = short.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t")
+    short = times.join(F.broadcast(long), segment == F.col("_s"), "left_anti") if some_long else times
+    in_order = short.repartition(tasks, key, "_seg").sortWithinPartitions(key, "_seg", "_end", "_t")
     kind = df.schema[key].dataType.simpleString()
-    timers = in_order.mapInArrow(_replay(key, h), f"`{key}` {kind}, _seg bigint, _due bigint, _pending boolean")
+    fired = in_order.mapInArrow(_replay(key, h), f"`{key}` {kind}, _due bigint")
     if some_long:
-        timers = timers.union(_long_timers(times.join(long, segment == F.col("_s"), "left_semi"), key, h, limit))
-    timers = materialize(timers)
-    following = numbered.where("_cut = 1").select(key, (F.col("_seg") - 1).alias("_seg"), F.col("_t").alias("_next"))
-    pending = timers.where("_pending").join(following, [key, "_seg"], "left").where("_next IS NULL OR _next >= _due")
-    return timers.where("NOT _pending").select(key, "_due").unionByName(pending.select(key, "_due")).select(
-        F.col(key).alias("id"), F.timestamp_micros("_due").alias("alert_at")
+        within = times.join(F.broadcast(long), segment == F.col("_s"), "left_semi")
+        timers = materialize(_long_timers(within.where("NOT _end").drop("_end"), key, h, limit))
+        following = within.where("_end").select(key, "_seg", F.col("_t").alias("_next"))
+        last = timers.where("_pending").join(following, [key, "_seg"], "left").where("_next IS NULL OR _next >= _due")
+        fired = fired.union(timers.where("NOT _pending").select(key, "_due")).union(last.select(key, "_due"))
+    return fired.select(        F.col(key).alias("id"), F.timestamp_micros("_due").alias("alert_at")
     )
 
 
 def _long_timers(times: DataFrame, key: str, horizon: int, rows_per_chunk: int) -> DataFrame:
-    """Timers of long segments, as :func:`_replay` gives them, with the chunks of a segment replayed in parallel.
+    """Timers of long segments, with the chunks of a segment replayed in parallel.
+
+    ``_pending`` is true for the last one of a segment, which fires unless the next segment starts before it is due.
 
     What a chunk does depends only on when the timer that comes in is due.
     Each chunk first states when the timer that goes out is due, for every
@@ -171,28 +178,28 @@ def timer_cases(times: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _replay(name: str, horizon: int):
-    """Timers of sorted ``(key, segment, time)`` rows: those that fire within a segment, and its pending last one."""
+    """Timers that fire, from sorted rows of key, segment, whether the row ends the segment, and time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, due, kind = None, 0, None
+        segment, due, kind = None, None, None
         for batch in batches:
             kind, fired = batch.schema.field(0).type, []
-            for key, number, time in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for key, number, end, time in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if segment != (key, number):
-                    if segment:
-                        fired.append((*segment, due, True))
-                    segment, due = (key, number), time + horizon
+                    if due is not None:
+                        fired.append((segment[0], due))
+                    segment, due = (key, number), None if end else time + horizon
                 elif time >= due:
-                    fired.append((*segment, due, False))
-                    due = time + horizon
+                    fired.append((key, due))
+                    due = None if end else time + horizon
+                elif end:
+                    due = None
             if fired:
                 yield table(fired, kind)
-        if segment:
-            yield table([(*segment, due, True)], kind)
+        if due is not None:
+            yield table([(segment[0], due)], kind)
 
     def table(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-        types = [kind, pa.int64(), pa.int64(), pa.bool_()]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                               [name, "_seg", "_due", "_pending"])
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [kind, pa.int64()], strict=True)], [name, "_due"])
 
     return run

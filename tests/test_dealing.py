@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet import session
 from rillet.plans import readings
+from rillet.operators.alerts import no_drop_alert
 from rillet.sources import feeds
 from rillet.sources.tables import READING_LINES
 from rillet.streaming import jobs
@@ -44,6 +45,12 @@ def test_final_counts_of_a_stream(spark, feed, tmp_path):
     assert dealt(jobs.final_counts(spark, f"{tmp_path}/tagged")) > 30
 
 
+def test_timers_of_short_segments_need_no_join(spark, feed):
+    alerts = no_drop_alert(readings.readings(spark, feed), "id", "temp", "arrived_at", feeds.ARRIVAL_ORDER)
+    assert alerts.count() == 600
+    assert "Join" not in alerts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_messages_are_decoded_before_copies_are_told_apart(spark, tmp_path):
     rows = spark.createDataFrame([(1, 0, NOON, None, "a,5,1.5"), (1, 0, NOON, None, "a,5,1.5"), (2, 0, NOON, None, "bad")], READING_LINES)
     got = []
