@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.scan import Agg, running
-from rillet.session import materialize
+from rillet.session import materialize, tasks_for
 
 
 def _minus_us(ts: Column, micros: int) -> Column:
@@ -153,14 +153,15 @@ def lateness_firings(classified: DataFrame, key: Sequence[str], order: Sequence[
     """
     from pyspark.sql import Window
 
-    counted = classified.where(F.col("class") != "too_late")
     groups = [*key, "window_start", "window_end"]
+    counted = materialize(classified.where(F.col("class") != "too_late").select(*dict.fromkeys([*groups, *order]), "class"))
+    counted = counted.repartition(tasks_for(counted, counted.count()), *groups)
     on_time = counted.groupBy(*groups).agg(
         F.sum(F.when(F.col("class") == "on_time", 1).otherwise(0)).cast("bigint").alias("_on")
     )
     firing0 = on_time.where(F.col("_on") > 0).select(*groups, F.lit(0).cast("bigint").alias("firing"),
                                                      F.col("_on").alias("count"))
-    w = Window.partitionBy(*key, "window_start").orderBy(*[F.col(c) for c in order])
+    w = Window.partitionBy(*groups).orderBy(*[F.col(c) for c in order])
     late = (
         counted.where(F.col("class") == "late_update")
         .withColumn("firing", F.row_number().over(w).cast("bigint"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillet import session
 from rillet.plans import readings
 from rillet.operators.alerts import no_drop_alert
+from rillet.operators.watermarks import lateness_firings
 from rillet.sources import feeds
 from rillet.sources.tables import READING_LINES
 from rillet.streaming import jobs
@@ -40,6 +41,10 @@ def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
 
 
+def test_firings(spark, feed):
+    assert dealt(lateness_firings(readings.classified(spark, feed), ["id"], feeds.ARRIVAL_ORDER)) > 30
+
+
 def test_final_counts_of_a_stream(spark, feed, tmp_path):
     readings.classified(spark, feed).write.parquet(f"{tmp_path}/tagged")
     assert dealt(jobs.final_counts(spark, f"{tmp_path}/tagged")) > 30
