@@ -340,7 +340,7 @@ def event_time_tumble_count(spark: SparkSession, tables_dir: str, size: str = "5
     """Readings per sensor per tumbling window of event time (nothing dropped)."""
     from rillet.operators.windows import window_count
 
-    return window_count(readings(spark, tables_dir), ["id"], "rt", size)
+    return window_count(readings(spark, tables_dir), ["id"], "rt", size, tasks=_tasks(spark, tables_dir))
 
 
 def event_time_tumble_sum(spark: SparkSession, tables_dir: str, size: str = "5 seconds") -> DataFrame:
@@ -349,7 +349,7 @@ def event_time_tumble_sum(spark: SparkSession, tables_dir: str, size: str = "5 s
 
     first_ts = F.min_by("ts", F.struct(*[F.col(c) for c in ARRIVAL]))
     return window_aggregate(readings(spark, tables_dir), ["id"], "rt", size,
-                            [first_ts.alias("ts"), F.sum("temp").alias("sum_temp")])
+                            [first_ts.alias("ts"), F.sum("temp").alias("sum_temp")], tasks=_tasks(spark, tables_dir))
 
 
 def event_time_slide_count(spark: SparkSession, tables_dir: str, size: str = "6 seconds",
@@ -357,7 +357,7 @@ def event_time_slide_count(spark: SparkSession, tables_dir: str, size: str = "6
     """Readings per sensor per sliding event-time window."""
     from rillet.operators.windows import window_count
 
-    return window_count(readings(spark, tables_dir), ["id"], "rt", size, slide)
+    return window_count(readings(spark, tables_dir), ["id"], "rt", size, slide, tasks=_tasks(spark, tables_dir))
 
 
 def event_time_session_count(spark: SparkSession, tables_dir: str, gap_seconds: float = 10.0) -> DataFrame:
