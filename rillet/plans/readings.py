@@ -281,7 +281,7 @@ def processing_time_tumble(spark: SparkSession, tables_dir: str, size: str = "5
     """Readings per sensor per tumbling window of arrival time."""
     from rillet.operators.windows import window_count
 
-    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size)
+    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, tasks=_tasks(spark, tables_dir))
 
 
 def processing_time_tumble_offset(spark: SparkSession, tables_dir: str, size: str = "5 seconds",

@@ -37,6 +37,7 @@ def dealt(df):
 @pytest.mark.parametrize("job", [
     readings.processing_time_slide,
     readings.event_time_tumble_count,
+    readings.processing_time_tumble,
 ])
 def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
