@@ -289,7 +289,7 @@ def processing_time_tumble_offset(spark: SparkSession, tables_dir: str, size: st
     """Readings per sensor per arrival-time window shifted by ``offset``."""
     from rillet.operators.windows import window_count
 
-    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, offset=offset)
+    return window_count(readings(spark, tables_dir), ["id"], "arrived_at", size, offset=offset, tasks=_tasks(spark, tables_dir))
 
 
 def processing_time_slide(spark: SparkSession, tables_dir: str, size: str = "6 seconds",

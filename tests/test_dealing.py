@@ -38,6 +38,7 @@ def dealt(df):
     readings.processing_time_slide,
     readings.event_time_tumble_count,
     readings.processing_time_tumble,
+    readings.processing_time_tumble_offset,
 ])
 def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
