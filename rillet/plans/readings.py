@@ -304,7 +304,7 @@ def processing_time_session(spark: SparkSession, tables_dir: str, gap_seconds: f
     """Readings per sensor per burst of arrivals closed by ``gap`` of silence."""
     from rillet.operators.windows import sessions
 
-    return sessions(readings(spark, tables_dir), ["id"], "arrived_at", gap_seconds)
+    return sessions(readings(spark, tables_dir), ["id"], "arrived_at", gap_seconds, tasks=_tasks(spark, tables_dir))
 
 
 def count_tumble_window(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:

@@ -39,6 +39,7 @@ def dealt(df):
     readings.event_time_tumble_count,
     readings.processing_time_tumble,
     readings.processing_time_tumble_offset,
+    readings.processing_time_session,
 ])
 def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
