@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators.scan import Agg, running
 from rillet.operators.watermarks import classify_lateness
 from rillet.plans.readings import ARRIVAL, READINGS_SQL, readings
-from rillet.session import materialize
+from rillet.session import materialize, tasks_for
 
 DELAYS = (0, 1, 2, 5, 10, 30, 60, 600, 3600)
 
@@ -60,13 +60,16 @@ def temperature_band_history(spark: SparkSession, tables_dir: str, high: float =
     band = F.when(number & (F.col("temp") > high), "high").when(number & (F.col("temp") > low), "medium").otherwise("low")
     order = ["rt", *ARRIVAL]
     banded = readings(spark, tables_dir).where(F.col("rt").isNotNull()).withColumn("band", band)
-    compared = running(banded, ["id"], order, [Agg("before", "prev", F.col("band"))])
+    compared = running(banded, ["id"], order, [Agg("before", "prev", F.col("band"))], go_on=True)
     changed = compared.withColumn("change", (~F.col("band").eqNullSafe(F.col("before"))).cast("bigint"))
     numbered = running(changed, ["id"], order, [Agg("stay_no", "sum", F.col("change"))])
-    stays = materialize(numbered.groupBy("id", "stay_no").agg(
+    numbered = materialize(numbered.select("id", "stay_no", "band", "rt"))
+    # There can be about as many stays as readings.
+    tasks = tasks_for(numbered, numbered.count())
+    stays = materialize(numbered.repartition(tasks, "id", "stay_no").groupBy("id", "stay_no").agg(
         F.first("band").alias("band"), F.min("rt").alias("entered_at"), F.count("*").alias("readings")))
     following = stays.select("id", (F.col("stay_no") - 1).alias("stay_no"), F.col("entered_at").alias("left_at"))
-    return stays.join(following, ["id", "stay_no"], "left").select(
+    return stays.repartition(tasks, "id", "stay_no").join(following, ["id", "stay_no"], "left").select(
         "id", "stay_no", "band", "entered_at", "left_at", "readings")
 
 

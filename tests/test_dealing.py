@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet import session
-from rillet.plans import readings
+from rillet.plans import readings, reports
 from rillet.operators.alerts import no_drop_alert
 from rillet.operators.watermarks import lateness_firings
 from rillet.sources import feeds
@@ -45,6 +45,12 @@ def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
 
 
+def test_stays_in_a_band(spark, feed):
+    got = reports.temperature_band_history(spark, feed)
+    assert got.count() == 600
+    assert dealt(got) > 30
+
+
 def test_firings(spark, feed):
     assert dealt(lateness_firings(readings.classified(spark, feed), ["id"], feeds.ARRIVAL_ORDER)) > 30
 
