@@ -67,7 +67,9 @@ def count_per_instant_index_upsert(spark: SparkSession, tables_dir: str, out_dir
     schema = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("id", T.StringType()),
                            T.StructField("ts", T.LongType()), T.StructField("ct", T.LongType())])
     index = KeyedTable(spark, out_dir or fresh_dir(spark, "instant_index"), ["doc_id"], schema)
-    counts = readings(spark, tables_dir).groupBy("id", "ts").agg(F.count(F.lit(1)).alias("ct"))
+    # There can be about as many instants as readings.
+    tasks = feeds.message_tasks(read_table(spark, tables_dir, "reading_lines"))
+    counts = readings(spark, tables_dir).repartition(tasks, "id", "ts").groupBy("id", "ts").agg(F.count(F.lit(1)).alias("ct"))
     docs = counts.withColumn("doc_id", F.concat_ws("_", F.col("id"), F.col("ts").cast("string")))
     return index.upsert(docs)
 

@@ -128,10 +128,11 @@ class KeyedTable:
         """
         names = [f.name for f in self.schema.fields]
         new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        current = self.read(before=version)
-        merged = current.join(new.select(*self.key), self.key, "left_anti").select(*names).unionByName(new)
+        versions = self._versions()
+        merged = new
+        if self.seed is not None or any(version is None or v < version for v in versions):
+            merged = self.read(before=version).join(new.select(*self.key), self.key, "left_anti").select(*names).unionByName(new)
         if version is None:
-            versions = self._versions()
             version = (versions[-1] + 1) if versions else 1
         merged.write.mode("overwrite").parquet(f"{self.folder}/v={version:012d}")
         return self.read()

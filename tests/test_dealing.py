@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet import session
-from rillet.plans import readings, reports
+from rillet.plans import outputs, readings, reports
 from rillet.operators.alerts import no_drop_alert
 from rillet.operators.watermarks import lateness_firings
 from rillet.sources import feeds
@@ -51,6 +51,10 @@ def test_stays_in_a_band(spark, feed):
     assert dealt(got) > 30
 
 
+def test_counts_per_instant(spark, feed):
+    assert len(outputs.count_per_instant_index_upsert(spark, feed).inputFiles()) > 30
+
+
 def test_firings(spark, feed):
     assert dealt(lateness_firings(readings.classified(spark, feed), ["id"], feeds.ARRIVAL_ORDER)) > 30
 
