@@ -364,7 +364,7 @@ def event_time_session_count(spark: SparkSession, tables_dir: str, gap_seconds:
     """Readings per sensor per event-time session closed by ``gap`` without readings."""
     from rillet.operators.windows import sessions
 
-    return sessions(readings(spark, tables_dir), ["id"], "rt", gap_seconds)
+    return sessions(readings(spark, tables_dir), ["id"], "rt", gap_seconds, tasks=_tasks(spark, tables_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

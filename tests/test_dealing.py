@@ -40,6 +40,7 @@ def dealt(df):
     readings.processing_time_tumble,
     readings.processing_time_tumble_offset,
     readings.processing_time_session,
+    readings.event_time_session_count,
 ])
 def test_windows(spark, feed, job):
     assert dealt(job(spark, feed)) > 30
